@@ -56,8 +56,13 @@ def skew_join(
 
 
 def orphan_rows(child: DataFrame, parent: DataFrame, key: str) -> DataFrame:
-    """Child rows whose non-NULL key names no parent row (foreign-key violations)."""
-    return child.where(F.col(key).isNotNull()).join(parent.select(key).distinct(), key, "left_anti")
+    """Child rows whose non-NULL key names no parent row (foreign-key violations).
+
+    Hot child keys are spread like in ``skew_join``; the parent side is reduced to its
+    distinct keys first.
+    """
+    children = child.where(F.col(key).isNotNull())
+    return skew_join(children, parent.select(key).distinct(), key, "left_anti")
 
 
 def childless_rows(parent: DataFrame, child: DataFrame, key: str) -> DataFrame:
