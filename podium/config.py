@@ -62,8 +62,9 @@ STREAM_WATERMARK = "10 minutes"
 STREAM_TRIGGER = "30 seconds"
 LATE_AFTER_SECONDS = 600
 
-# A key holding at least this share of a join's fact rows is joined by broadcasting its
-# dimension rows; the share also bounds how many keys can be hot (at most 1 / share).
-HOT_KEY_SHARE = 0.01
-# A dimension is broadcast whole only when it has at most this many rows.
+# A join key holding more fact rows than this is cut into pieces of about this size, so
+# no task joins more than that many rows of one key. At most MAX_HOT_KEYS keys are cut.
+HOT_KEY_ROWS = 2_000_000
+MAX_HOT_KEYS = 1_000
+# A dimension is broadcast whole only when a proven bound on its rows is at most this.
 BROADCAST_MAX_ROWS = 1_000_000

@@ -1,27 +1,53 @@
 """Equi-joins between a fact table and a dimension, safe against hot keys.
 
 A single key (a team placeholder athlete, a test producer) can own a large share of
-the fact rows. A plain sort-merge join sends all of them to one task. ``skew_join``
-finds such keys with one pass over the fact key column (``freqItems``, whose answer is
-bounded by ``1 / share`` keys) and spreads each of their rows over all shuffle
-partitions by a salt, replicating only the matching dimension rows. Cold keys keep the
-ordinary join. The dimension must be unique on the key.
+the fact rows, and a plain sort-merge join sends all of them to one task. Two guards:
+
+* ``join_dimension`` broadcasts the dimension when a proven upper bound on its row
+  count (for example the row count of the raw table it was cleaned from) is small; the
+  fact rows then never shuffle, so hot keys cost nothing.
+* ``skew_join`` otherwise counts rows per key in one pass over the fact key column,
+  and splits every key holding more than ``hot_rows`` rows into ``ceil(rows /
+  hot_rows)`` pieces by a salt, replicating only that key's dimension row once per
+  piece. No task receives more than about ``hot_rows`` rows of one key.
+
+The dimension must be unique on the key.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import math
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from podium.config import HOT_KEY_SHARE
+from podium.config import BROADCAST_MAX_ROWS, HOT_KEY_ROWS, MAX_HOT_KEYS
+
+
+def hot_key_splits(
+    facts: DataFrame, key: str, hot_rows: int = HOT_KEY_ROWS, max_keys: int = MAX_HOT_KEYS
+) -> dict:
+    """Keys holding more than ``hot_rows`` rows, mapped to the number of pieces to cut them in.
 
+    One aggregate over the key column (combined map-side); at most ``max_keys`` keys,
+    the largest first, reach the driver.
+    """
+    counts = (
+        facts.where(F.col(key).isNotNull())
+        .groupBy(key)
+        .agg(F.count(F.lit(1)).alias("_rows"))
+        .where(F.col("_rows") > hot_rows)
+        .orderBy(F.col("_rows").desc())
+        .limit(max_keys)
+        .collect()
+    )
+    return {r[key]: math.ceil(r["_rows"] / hot_rows) for r in counts}
 
-def hot_keys(facts: DataFrame, key: str, share: float = HOT_KEY_SHARE) -> list:
-    """Keys that may hold at least ``share`` of the rows: a superset, at most ``1/share`` keys."""
-    found = facts.select(key).where(F.col(key).isNotNull()).stat.freqItems([key], support=share).first()
-    return sorted(v for v in (found[0] if found else []) if v is not None)
+
+def _pieces(key: str, splits: Mapping) -> Column:
+    table = F.create_map(*[F.lit(x) for k, n in splits.items() for x in (k, n)])
+    return F.coalesce(F.try_element_at(table, F.col(key)), F.lit(1))
 
 
 def skew_join(
@@ -29,44 +55,50 @@ def skew_join(
     dim: DataFrame,
     key: str,
     how: str = "inner",
-    hot: Sequence | None = None,
-    share: float = HOT_KEY_SHARE,
-    spread: int | None = None,
+    splits: Mapping | None = None,
+    hot_rows: int = HOT_KEY_ROWS,
+    salt_columns: Sequence[str] | None = None,
 ) -> DataFrame:
-    """Join ``facts`` to a dimension unique on ``key``, spreading hot keys over ``spread`` tasks.
+    """Join ``facts`` to a dimension unique on ``key``, cutting hot keys into pieces.
 
-    ``hot`` may name the hot keys up front; otherwise they are detected. ``spread``
-    defaults to the session's shuffle partition count, so even a key holding every row
-    is divided as evenly as an unskewed input. The replicated dimension rows number at
-    most ``len(hot) * spread``.
+    ``splits`` (key → pieces) may be given; otherwise it is measured. The salt is a hash
+    of ``salt_columns`` (default: every fact column), so it is the same on every
+    recomputation of a task.
     """
-    keys = list(hot) if hot is not None else hot_keys(facts, key, share)
-    if not keys:
+    splits = hot_key_splits(facts, key, hot_rows) if splits is None else splits
+    if not splits:
         return facts.join(dim, key, how)
-    n = spread or int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    fact_hot = F.coalesce(F.col(key).isin(keys), F.lit(False))
-    salted_facts = facts.withColumn(
-        "_salt", F.when(fact_hot, F.pmod(F.xxhash64(*facts.columns), F.lit(n))).otherwise(F.lit(0))
-    )
-    dim_hot = F.coalesce(F.col(key).isin(keys), F.lit(False))
-    salted_dim = dim.withColumn(
-        "_salt", F.explode(F.when(dim_hot, F.sequence(F.lit(0), F.lit(n - 1))).otherwise(F.array(F.lit(0))))
-    )
+    hashed = F.xxhash64(*(salt_columns or facts.columns))
+    pieces = _pieces(key, splits)
+    salt = F.coalesce(F.pmod(hashed, pieces.cast("long")), F.lit(0).cast("long"))
+    salted_facts = facts.withColumn("_salt", salt)
+    salted_dim = dim.withColumn("_salt", F.explode(F.sequence(F.lit(0).cast("long"), (pieces - 1).cast("long"))))
     return salted_facts.join(salted_dim, [key, "_salt"], how).drop("_salt")
 
 
-def orphan_rows(child: DataFrame, parent: DataFrame, key: str) -> DataFrame:
-    """Child rows whose non-NULL key names no parent row (foreign-key violations).
+def join_dimension(
+    facts: DataFrame,
+    dim: DataFrame,
+    key: str,
+    how: str = "inner",
+    dim_rows_bound: int | None = None,
+    broadcast_max_rows: int = BROADCAST_MAX_ROWS,
+    salt_columns: Sequence[str] | None = None,
+) -> DataFrame:
+    """Broadcast the dimension when ``dim_rows_bound`` proves it small, else ``skew_join``."""
+    if dim_rows_bound is not None and dim_rows_bound <= broadcast_max_rows:
+        return facts.join(F.broadcast(dim), key, how)
+    return skew_join(facts, dim, key, how, salt_columns=salt_columns)
+
 
-    Hot child keys are spread like in ``skew_join``; the parent side is reduced to its
-    distinct keys first.
-    """
+def orphan_rows(child: DataFrame, parent: DataFrame, key: str, parent_rows_bound: int | None = None) -> DataFrame:
+    """Child rows whose non-NULL key names no parent row (foreign-key violations)."""
     children = child.where(F.col(key).isNotNull())
-    return skew_join(children, parent.select(key).distinct(), key, "left_anti")
+    return join_dimension(children, parent.select(key).distinct(), key, "left_anti", parent_rows_bound)
 
 
 def childless_rows(parent: DataFrame, child: DataFrame, key: str) -> DataFrame:
-    """Parent rows that no child row references."""
+    """Parent rows that no child row references (child keys are reduced to distinct values first)."""
     return parent.join(child.select(key).where(F.col(key).isNotNull()).distinct(), key, "left_anti")
 
 

@@ -16,9 +16,10 @@ from pyspark.sql import functions as F
 
 from podium import config
 from podium.functions.columns import bmi, classify, count_where, exact_ratio, medal_tally
-from podium.operators.joins import skew_join
+from podium.operators.joins import join_dimension
 from podium.operators.ranking import period_growth, rank_rows
 from podium.plans.silver import load_silver
+from podium.sources.tables import read_table
 
 JOINED_COLUMNS = (
     "result_id", "athlete_id", "sport", "medal", "timestamp", "event_year", "season", "is_medalist",
@@ -34,18 +35,21 @@ WEIGHT_BANDS = ((80, "Heavy"), (65, "Medium"))
 THETA_LG_ENTRIES = 14
 
 
-def results_with_athletes(results: DataFrame, athletes: DataFrame) -> DataFrame:
+def results_with_athletes(results: DataFrame, athletes: DataFrame, athlete_rows_bound: int | None = None) -> DataFrame:
     """Inner join of silver results to silver athletes on ``athlete_id``.
 
-    ``sport`` is the result's sport, ``athlete_sport`` the athlete's. Hot athletes are
-    spread over all shuffle partitions (see ``skew_join``).
+    ``sport`` is the result's sport, ``athlete_sport`` the athlete's. Silver athletes
+    are at most as many as bronze athlete rows; pass that count as
+    ``athlete_rows_bound`` to broadcast them when it is small. Otherwise hot athletes
+    are cut into pieces (see ``skew_join``).
     """
     dim = athletes.select(
         "athlete_id", "name", "sex", "country_noc", "height", "weight", "age",
         F.col("sport").alias("athlete_sport"), "data_quality_score",
     )
     facts = results.select("result_id", "athlete_id", "sport", "medal", "timestamp", "event_year", "season", "is_medalist")
-    return skew_join(facts, dim, "athlete_id").select(*JOINED_COLUMNS)
+    joined = join_dimension(facts, dim, "athlete_id", dim_rows_bound=athlete_rows_bound, salt_columns=["result_id"])
+    return joined.select(*JOINED_COLUMNS)
 
 
 def athlete_performance_summary(joined: DataFrame, as_of: datetime = config.DEFAULT_AS_OF) -> DataFrame:
@@ -218,8 +222,10 @@ MARTS = {
 
 
 def joined_from_root(spark: SparkSession, root: str, as_of: datetime = config.DEFAULT_AS_OF) -> DataFrame:
+    """Joined silver rows built from the bronze tables under ``root``."""
     athletes, results = load_silver(spark, root, as_of)
-    return results_with_athletes(results, athletes)
+    bound = read_table(spark, root, "athlete_bio", ["athlete_id"]).count()
+    return results_with_athletes(results, athletes, bound)
 
 
 # Jobs over a folder of bronze tables (``athlete_bio``, ``athlete_event_results``).

@@ -72,7 +72,9 @@ def any_athlete_row_job(spark: SparkSession, root: str) -> DataFrame:
 def orphan_results_job(spark: SparkSession, root: str) -> DataFrame:
     """Silver results naming no silver athlete."""
     athletes, results = load_silver(spark, root)
-    return orphan_rows(results, athletes, "athlete_id").select("result_id", "athlete_id", "sport", "medal", "timestamp")
+    bound = read_table(spark, root, "athlete_bio", ["athlete_id"]).count()
+    orphans = orphan_rows(results, athletes, "athlete_id", parent_rows_bound=bound)
+    return orphans.select("result_id", "athlete_id", "sport", "medal", "timestamp")
 
 
 def athletes_without_results_job(spark: SparkSession, root: str) -> DataFrame:

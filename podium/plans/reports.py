@@ -137,6 +137,7 @@ def recent_results(events: DataFrame, roster: DataFrame, k: int = 10) -> DataFra
         events.select("event_id", "athlete_id", "event_name", "result", "medal", "event_date"),
         roster.select("athlete_id", "name", "country"),
         "athlete_id",
+        salt_columns=["event_id"],
     )
     order = [F.col("event_date").desc_nulls_last(), F.col("event_id").desc()]
     return top_k(joined, order, k).select("event_id", "event_name", "name", "country", "result", "medal", "event_date")
@@ -260,3 +261,35 @@ def report_events_enriched_job(spark: SparkSession, root: str) -> DataFrame:
 
 def report_orphan_events_job(spark: SparkSession, root: str) -> DataFrame:
     return orphan_events(_events(spark, root), _roster(spark, root))
+
+
+def report_tables(roster: DataFrame, events: DataFrame, folder: str) -> DataFrame:
+    """The report job: enrich both tables, build four reports and write each as CSV.
+
+    Incomplete rows are dropped (a missing medal only means no medal), text is
+    upper-cased, athletes gain BMI and results year and month. Returns each written
+    table's name and row count.
+    """
+    from podium.sources.csv import write_csv
+
+    spark = roster.sparkSession
+    athletes = athletes_enriched(roster)
+    results = events_enriched(events)
+    tables = {
+        "medal_counts": medal_counts(results),
+        "country_summary": country_summary(results),
+        "sport_summary": sport_summary(results, athletes),
+        "top_performers": top_performers(results, athletes),
+    }
+    counts = []
+    for name, df in tables.items():
+        path = f"{folder.rstrip('/')}/{name}"
+        write_csv(df, path)
+        counts.append((name, spark.read.option("header", "true").csv(path).count()))
+    return spark.createDataFrame(counts, "table_name string, row_count bigint")
+
+
+def report_tables_job(spark: SparkSession, root: str) -> DataFrame:
+    from podium.session import run_dir
+
+    return report_tables(_roster(spark, root), _events(spark, root), run_dir(spark, "report_tables"))
