@@ -9,6 +9,7 @@ the same tables. Row counts are measured while writing, not by re-reading.
 from __future__ import annotations
 
 import logging
+from concurrent.futures import ThreadPoolExecutor
 from collections.abc import Sequence
 from datetime import datetime
 
@@ -81,7 +82,9 @@ def silver_publish(
         a_path = layer_path(lake, "silver", "athlete_bio")
         r_path = layer_path(lake, "silver", "athlete_event_results")
         a_rows = write_observed(athletes, a_path)
-        r_rows = write_observed(results, r_path, partition_by=["event_year"])
+        # Rebalance on the partition column so each year's folder gets a few large files
+        # (a dominant year is still split across tasks) instead of one file per task.
+        r_rows = write_observed(results.hint("rebalance", "event_year"), r_path, partition_by=["event_year"])
     finally:
         athletes.unpersist()
         results.unpersist()
@@ -102,15 +105,18 @@ def gold_publish(
     """
     spark = athletes.sparkSession
     joined = gold.results_with_athletes(results, athletes, athlete_rows_bound).persist()
-    counts = []
+
+    def publish(name: str) -> tuple[str, int]:
+        mart = gold.MARTS[name](joined, as_of)
+        if skip_empty and mart.isEmpty():
+            return name, 0
+        return name, write_observed(mart, layer_path(lake, "gold", name))
+
     try:
-        for name, build in gold.MARTS.items():
-            mart = build(joined, as_of)
-            path = layer_path(lake, "gold", name)
-            if skip_empty and mart.isEmpty():
-                counts.append((name, 0))
-                continue
-            counts.append((name, write_observed(mart, path)))
+        # The marts are independent jobs over the same persisted rows; submitting them
+        # together lets the scheduler overlap them instead of running six in a row.
+        with ThreadPoolExecutor(max_workers=len(gold.MARTS)) as pool:
+            counts = list(pool.map(publish, gold.MARTS))
     finally:
         joined.unpersist()
     return spark.createDataFrame(counts, "table_name string, row_count bigint")

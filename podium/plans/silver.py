@@ -25,7 +25,7 @@ from podium.operators.cleaning import (
     stamp_layer,
 )
 from podium.operators.dedup import dedup_any, dedup_latest
-from podium.sources.tables import read_table
+from podium.sources.tables import read_table, spread
 
 ATHLETE_COLUMNS = (
     "athlete_id", "name", "sex", "country_noc", "height", "weight", "sport", "age",
@@ -74,7 +74,7 @@ def silver_results(bronze: DataFrame, as_of: datetime = config.DEFAULT_AS_OF) ->
 def load_silver(spark: SparkSession, root: str, as_of: datetime = config.DEFAULT_AS_OF) -> tuple[DataFrame, DataFrame]:
     """Silver athletes and results built from the bronze tables under ``root``."""
     athletes = silver_athletes(read_table(spark, root, "athlete_bio"), as_of)
-    results = silver_results(read_table(spark, root, "athlete_event_results"), as_of)
+    results = silver_results(spread(read_table(spark, root, "athlete_event_results")), as_of)
     return athletes, results
 
 

@@ -11,6 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from podium.sources.tables import spread
+
 TOPIC_SCHEMA = T.StructType(
     [
         T.StructField("key", T.StringType()),
@@ -24,8 +26,8 @@ TOPIC_SCHEMA = T.StructType(
 
 
 def read_topic_log(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """A stored topic log as a batch DataFrame."""
-    return spark.read.schema(TOPIC_SCHEMA).parquet(f"{root.rstrip('/')}/{name}.parquet")
+    """A stored topic log as a batch DataFrame, spread over the cores for decoding."""
+    return spread(spark.read.schema(TOPIC_SCHEMA).parquet(f"{root.rstrip('/')}/{name}.parquet"))
 
 
 def stream_topic_log(spark: SparkSession, root: str, name: str, files_per_trigger: int | None = None) -> DataFrame:

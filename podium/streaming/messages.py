@@ -33,6 +33,17 @@ def _event_time(v: Column) -> Column:
     return iso_utc_timestamp(json_string(v, "$.timestamp"), allow_date=False)
 
 
+def _parsed(log: DataFrame) -> tuple[DataFrame, Column]:
+    """The log with its JSON text parsed exactly once into a VARIANT column ``_v``.
+
+    The parse is the output of a one-element generator: filters that later jobs put on
+    decoded fields (a medal present, a known athlete) refer to generator output, which
+    Catalyst does not push below the generator, so they read the parsed value instead
+    of re-parsing the text once per condition.
+    """
+    return log.select("*", F.explode(F.array(record("value"))).alias("_v")), F.col("_v")
+
+
 def decode_medal_messages(log: DataFrame) -> DataFrame:
     """One row per record of the result topic: its coordinates and typed fields.
 
@@ -40,7 +51,7 @@ def decode_medal_messages(log: DataFrame) -> DataFrame:
     field is NULL. ``athlete_id`` must be a JSON integer (a quoted id gives NULL);
     ``sport`` and ``medal`` are the strings as sent.
     """
-    v = record("value")
+    log, v = _parsed(log)
     ok = is_object(v)
     return log.select(
         "partition",
@@ -61,7 +72,7 @@ def medal_rows(decoded: DataFrame) -> DataFrame:
 
 def decode_profile_updates(log: DataFrame) -> DataFrame:
     """Valid athlete updates: JSON objects with a string ``athlete_id`` and a readable time."""
-    v = record("value")
+    log, v = _parsed(log)
     rows = log.select(
         "partition",
         "offset",
@@ -89,7 +100,7 @@ def outcome_value(kind: Column, text: Column) -> Column:
 
 def decode_outcomes(log: DataFrame) -> DataFrame:
     """Event outcomes with one typed outcome from ``time``, ``score`` or ``result``."""
-    v = record("value")
+    log, v = _parsed(log)
     kind = (
         F.when(is_present(v, "$.time"), F.lit("time"))
         .when(is_present(v, "$.score"), F.lit("score"))
@@ -125,7 +136,7 @@ PODIUM = (("gold", 1), ("silver", 2), ("bronze", 3))
 
 def decode_podium_rows(log: DataFrame) -> DataFrame:
     """One row per podium place present in a ceremony message (a null bronze gives none)."""
-    v = record("value")
+    log, v = _parsed(log)
     places = []
     for place, rank in PODIUM:
         p = f"$.{place}"
@@ -161,7 +172,7 @@ def decode_podium_rows(log: DataFrame) -> DataFrame:
 
 def decode_metric_splits(log: DataFrame) -> DataFrame:
     """One row per split time; messages without splits keep one row with NULL split fields."""
-    v = record("value")
+    log, v = _parsed(log)
     rows = log.select(
         "partition",
         "offset",
