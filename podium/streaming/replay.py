@@ -53,14 +53,25 @@ def replay_messages(results: DataFrame, as_of: datetime = DEFAULT_AS_OF) -> Data
     return numbered.select("seq", "key", "value", "athlete_id", "sport", "medal", "event_time")
 
 
+# Samples up to this size are taken as a per-partition top-n merged in one place;
+# larger ones are numbered in a distributed global order instead.
+TOP_N_SAMPLE_MAX = 10_000
+
+
 def sample_rows(df: DataFrame, n: int, seed: int) -> DataFrame:
     """``min(n, rows)`` rows without replacement, the same for the same input, n and seed.
 
-    Rows are ordered by a seeded hash of their content and the first n are kept, which
-    Spark plans as a per-partition top-n and a merge.
+    Rows are ordered by a seeded hash of their content (then the content itself) and the
+    first n are kept. A small n is planned as a per-partition top-n and a merge; a large
+    n never gathers the sample in one place: rows are numbered by a distributed global
+    order and filtered.
     """
-    score = F.xxhash64(F.lit(seed), *df.columns)
-    return df.withColumn("_score", score).orderBy("_score", *df.columns).limit(n).drop("_score")
+    scored = df.withColumn("_score", F.xxhash64(F.lit(seed), *df.columns))
+    order = ["_score", *df.columns]
+    if n <= TOP_N_SAMPLE_MAX:
+        return scored.orderBy(*order).limit(n).drop("_score")
+    numbered = global_row_number(scored, order, "_seq")
+    return numbered.where(F.col("_seq") <= n).drop("_score", "_seq")
 
 
 def result_replay_messages_job(spark: SparkSession, root: str) -> DataFrame:
