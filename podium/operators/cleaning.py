@@ -78,3 +78,12 @@ def flag_medalist(df: DataFrame, medal: str = "medal") -> DataFrame:
 def stamp_layer(df: DataFrame, layer: str, as_of: datetime) -> DataFrame:
     """Lineage columns of a cleaned layer: ``processed_timestamp`` and ``data_layer``."""
     return df.withColumns({"processed_timestamp": F.lit(as_of), "data_layer": F.lit(layer)})
+
+
+def conform_columns(df: DataFrame, spec: Mapping[str, tuple[str, str]]) -> DataFrame:
+    """Select, rename and cast: ``{new_name: (source_column, spark_type)}``.
+
+    Casts are ``try_cast``, so text that does not fit the type becomes NULL instead of
+    failing the job.
+    """
+    return df.select(*[F.col(src).try_cast(t).alias(name) for name, (src, t) in spec.items()])

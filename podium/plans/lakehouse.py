@@ -201,18 +201,24 @@ def layer_storage(spark: SparkSession, lake: str, refresh: DataFrame) -> DataFra
 # session's shared checkpoint folder.
 
 
+def _land_stored_table(spark: SparkSession, root: str, table: str, purpose: str) -> DataFrame:
+    """Land a stored table as one bronze load and read the bronze table back.
+
+    The stored file's own columns are checked against the landing schema (an explicit
+    read schema alone would fill a missing column with NULLs), then cast to it.
+    """
+    lake = run_dir(spark, purpose)
+    landing = spark.read.parquet(table_path(root, table))
+    bronze_ingest(landing, lake, table, source_name=f"{table}.parquet")
+    return read_back(spark, layer_path(lake, "bronze", table))
+
+
 def bronze_ingest_athletes_job(spark: SparkSession, root: str) -> DataFrame:
-    lake = run_dir(spark, "bronze_ingest_athletes")
-    landing = spark.read.schema(ATHLETE_LANDING_SCHEMA).parquet(table_path(root, "athlete_bio"))
-    bronze_ingest(landing, lake, "athlete_bio", source_name="athlete_bio.parquet")
-    return read_back(spark, layer_path(lake, "bronze", "athlete_bio"))
+    return _land_stored_table(spark, root, "athlete_bio", "bronze_ingest_athletes")
 
 
 def bronze_ingest_results_job(spark: SparkSession, root: str) -> DataFrame:
-    lake = run_dir(spark, "bronze_ingest_results")
-    landing = spark.read.schema(RESULT_LANDING_SCHEMA).parquet(table_path(root, "athlete_event_results"))
-    bronze_ingest(landing, lake, "athlete_event_results", source_name="athlete_event_results.parquet")
-    return read_back(spark, layer_path(lake, "bronze", "athlete_event_results"))
+    return _land_stored_table(spark, root, "athlete_event_results", "bronze_ingest_results")
 
 
 def landing_csv_athletes_job(spark: SparkSession, root: str) -> DataFrame:

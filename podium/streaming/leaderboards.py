@@ -17,7 +17,7 @@ from podium.session import run_dir
 from podium.sources.tables import read_table
 from podium.sources.topics import read_topic_log, stream_topic_log
 from podium.streaming.medal_stats import enriched_medal_rows
-from podium.streaming.messages import decode_metric_splits, decode_outcomes, decode_podium_rows
+from podium.streaming.messages import decode_outcomes, decode_podium_rows
 from podium.streaming.serving import batch_writer, last_batch, latest_rows, read_log
 
 
@@ -94,10 +94,6 @@ def ceremony_medal_table_job(spark: SparkSession, root: str) -> DataFrame:
     return ceremony_table(places).select("country", "gold", "silver", "bronze", "total", "rank")
 
 
-def ceremony_podium_rows_job(spark: SparkSession, root: str) -> DataFrame:
-    return decode_podium_rows(read_topic_log(spark, root, "ceremony_messages"))
-
-
 def outcome_table(outcomes: DataFrame) -> DataFrame:
     """Ranked medal table from event outcomes, each event id counted once (earliest record)."""
     first = outcomes.groupBy("event_id").agg(F.min(F.struct("partition", "offset", "medal", "country")).alias("f"))
@@ -107,15 +103,7 @@ def outcome_table(outcomes: DataFrame) -> DataFrame:
     return _ranked(country_medal_counts(medals, country="country"), [])
 
 
-def result_outcomes_unified_job(spark: SparkSession, root: str) -> DataFrame:
-    return decode_outcomes(read_topic_log(spark, root, "outcome_messages"))
-
-
 def outcome_medal_table_job(spark: SparkSession, root: str) -> DataFrame:
-    return outcome_table(result_outcomes_unified_job(spark, root)).select(
+    return outcome_table(decode_outcomes(read_topic_log(spark, root, "outcome_messages"))).select(
         "country", "gold", "silver", "bronze", "total", "rank"
     )
-
-
-def metric_split_rows_job(spark: SparkSession, root: str) -> DataFrame:
-    return decode_metric_splits(read_topic_log(spark, root, "metric_messages"))

@@ -8,10 +8,11 @@ requires a valid record.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from podium.functions.columns import iso_utc_timestamp
+from podium.sources.topics import read_topic_log
 from podium.functions.json import (
     is_object,
     is_present,
@@ -194,3 +195,18 @@ def decode_metric_splits(log: DataFrame) -> DataFrame:
         (F.col("_pos") + 1).cast("int").alias("split_number"),
         "split_time", "stroke_rate", "top_speed", "execution_score", "difficulty_score", "event_time",
     )
+
+
+# Jobs over a folder of stored topic logs.
+
+
+def result_outcomes_unified_job(spark: SparkSession, root: str) -> DataFrame:
+    return decode_outcomes(read_topic_log(spark, root, "outcome_messages"))
+
+
+def ceremony_podium_rows_job(spark: SparkSession, root: str) -> DataFrame:
+    return decode_podium_rows(read_topic_log(spark, root, "ceremony_messages"))
+
+
+def metric_split_rows_job(spark: SparkSession, root: str) -> DataFrame:
+    return decode_metric_splits(read_topic_log(spark, root, "metric_messages"))

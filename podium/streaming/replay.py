@@ -58,6 +58,13 @@ def replay_messages(results: DataFrame, as_of: datetime = DEFAULT_AS_OF) -> Data
 TOP_N_SAMPLE_MAX = 10_000
 
 
+def publish_replay(messages: DataFrame, servers: str, topic: str = "athlete_event_results") -> None:
+    """Publish replayed messages to the result topic, keyed by athlete id."""
+    from podium.sources.topics import publish_kafka
+
+    publish_kafka(messages.select("key", "value"), servers, topic)
+
+
 def sample_rows(df: DataFrame, n: int, seed: int) -> DataFrame:
     """``min(n, rows)`` rows without replacement, the same for the same input, n and seed.
 

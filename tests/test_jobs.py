@@ -118,3 +118,37 @@ def test_layer_storage_report_counts_tables(spark, sf001):
     rows = {r.layer: r for r in lakehouse.layer_storage_report_job(spark, sf001).collect()}
     assert (rows["bronze"].tables, rows["silver"].tables, rows["gold"].tables) == (2, 2, 6)
     assert all(r.data_files >= r.tables and r.bytes > 0 for r in rows.values())
+
+
+def test_empty_mart_is_written_with_its_schema(spark, sf001):
+    lake = tempfile.mkdtemp(prefix="gold-empty-")
+    athletes = silver.silver_athletes(read_table(spark, sf001, "athlete_bio"))
+    results = silver.silver_results(read_table(spark, sf001, "athlete_event_results")).withColumn(
+        "event_year", F.lit(None).cast("int")
+    )
+    counts = {r.table_name: r.row_count for r in lakehouse.gold_publish(athletes, results, lake).collect()}
+    assert counts["medal_trends"] == 0
+    trends = spark.read.parquet(f"{lake}/gold/medal_trends")
+    assert trends.count() == 0
+    assert trends.columns == gold.medal_trends(gold.results_with_athletes(results, athletes)).columns
+
+
+def test_csv_landing_checks_header_names(spark):
+    from podium.sources.csv import ATHLETE_LANDING_SCHEMA, read_csv, write_csv
+
+    folder = tempfile.mkdtemp(prefix="csv-")
+    # Made-up landing row whose header has a misspelled column.
+    wrong = spark.createDataFrame([(1, "A", "M", "X", 1.0, 2.0, "S", 3)],
+                                  "athlete_id long, nom string, sex string, country_noc string, height double,"
+                                  " weight double, sport string, age int")
+    write_csv(wrong, folder)
+    with pytest.raises(Exception):
+        read_csv(spark, folder, ATHLETE_LANDING_SCHEMA).collect()
+
+
+def test_conform_columns_renames_and_casts(spark):
+    from podium.operators.cleaning import conform_columns
+
+    df = spark.createDataFrame([("7", "1.5"), ("x", None)], "a string, b string")
+    out = conform_columns(df, {"id": ("a", "bigint"), "value": ("b", "double")})
+    assert out.columns == ["id", "value"] and out.collect() == [(7, 1.5), (None, None)]

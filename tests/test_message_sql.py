@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from podium.plans import lakehouse, serving
 from podium.plans.sql import reference_sql as plan_sql
-from podium.streaming import leaderboards, medal_stats, profiles
+from podium.streaming import leaderboards, medal_stats, messages, profiles
 from podium.streaming.sql import reference_sql as message_sql
 from tests.compare import assert_same_rows, duck
 
@@ -16,11 +16,11 @@ MESSAGE_JOBS = {
     "live_medal_leaderboard": leaderboards.live_medal_leaderboard_job,
     "athlete_latest_status": profiles.athlete_latest_status_job,
     "athlete_dim_from_updates": profiles.athlete_dim_from_updates_job,
-    "result_outcomes_unified": leaderboards.result_outcomes_unified_job,
+    "result_outcomes_unified": messages.result_outcomes_unified_job,
     "outcome_medal_table": leaderboards.outcome_medal_table_job,
-    "ceremony_podium_rows": leaderboards.ceremony_podium_rows_job,
+    "ceremony_podium_rows": messages.ceremony_podium_rows_job,
     "ceremony_medal_table": leaderboards.ceremony_medal_table_job,
-    "metric_split_rows": leaderboards.metric_split_rows_job,
+    "metric_split_rows": messages.metric_split_rows_job,
 }
 
 PUBLISH_JOBS = {
@@ -37,7 +37,7 @@ PUBLISH_JOBS = {
 
 
 @pytest.mark.parametrize("name", sorted(MESSAGE_JOBS))
-@pytest.mark.parametrize("folder", ["sf0.001", "sf0.01"])
+@pytest.mark.parametrize("folder", ["sf0.001", "sf0.01", "odd"])
 def test_message_queries(spark, data_dir, name, folder):
     root = f"{data_dir}/{folder}"
     assert_same_rows(MESSAGE_JOBS[name](spark, root), duck(root), message_sql(name))
@@ -51,5 +51,7 @@ def test_stream_equals_batch_windows(spark, sf01, job):
 
 
 @pytest.mark.parametrize("name", sorted(PUBLISH_JOBS))
-def test_publish_jobs(spark, sf001, name):
-    assert_same_rows(PUBLISH_JOBS[name](spark, sf001), duck(sf001), plan_sql(name))
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_publish_jobs(spark, data_dir, name, folder):
+    root = f"{data_dir}/{folder}"
+    assert_same_rows(PUBLISH_JOBS[name](spark, root), duck(root), plan_sql(name))
