@@ -32,6 +32,12 @@ def dedup_latest(
     return df.withColumn("_rank", rank).where(F.col("_rank") == 1).drop("_rank")
 
 
+def first_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:
+    """Keep the first row per key in ``order`` (planned like ``dedup_latest``)."""
+    rank = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
+    return df.withColumn("_rank", rank).where(F.col("_rank") == 1).drop("_rank")
+
+
 def dedup_any(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     """One arbitrary, whole input row per key (NULL is one key)."""
     return df.dropDuplicates(list(keys))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from podium import config
-from podium.operators.dedup import dedup_any, dedup_latest
+from podium.operators.dedup import dedup_any, dedup_latest, first_per_key
 from podium.operators.joins import childless_rows, orphan_rows
 from podium.operators.quality import column_completeness, duplicate_keys, key_profile, value_distribution
 from podium.plans.silver import load_silver, silver_results
@@ -81,3 +81,36 @@ def athletes_without_results_job(spark: SparkSession, root: str) -> DataFrame:
     """Silver athletes that no silver result names."""
     athletes, results = load_silver(spark, root)
     return childless_rows(athletes, results, "athlete_id").select("athlete_id", "name", "country_noc", "sport")
+
+
+PROFILE_FIELDS = ("name", "sex", "country_noc", "height", "weight", "sport", "age")
+
+
+def reload_changes(bronze: DataFrame) -> DataFrame:
+    """Athletes loaded more than once, and the profile fields that differ between the
+    earliest and the latest load (compared NULL-safely on raw values).
+
+    Both the earliest and the latest row come from a per-key window with a partial
+    limit before its shuffle, and the two sides join one row to one row per athlete.
+    """
+    ties = [F.col(c).asc_nulls_last() for c in config.ATHLETE_TIE_ORDER]
+    keyed = bronze.where(F.col("athlete_id").isNotNull())
+    first = first_per_key(keyed, ["athlete_id"], [F.col("ingestion_timestamp").asc(), *ties])
+    latest = dedup_latest(keyed, ["athlete_id"], ["ingestion_timestamp"], config.ATHLETE_TIE_ORDER)
+    loads = keyed.groupBy("athlete_id").agg(F.count_distinct("ingestion_timestamp").alias("loads"))
+    f = first.select("athlete_id", F.col("ingestion_timestamp").alias("first_loaded"),
+                     *[F.col(c).alias(f"_f_{c}") for c in PROFILE_FIELDS])
+    l = latest.select("athlete_id", F.col("ingestion_timestamp").alias("last_loaded"),
+                      *[F.col(c).alias(f"_l_{c}") for c in PROFILE_FIELDS])
+    both = loads.where(F.col("loads") >= 2).join(f, "athlete_id").join(l, "athlete_id")
+    changed = F.array_compact(
+        F.array(*[F.when(~F.col(f"_f_{c}").eqNullSafe(F.col(f"_l_{c}")), F.lit(c)) for c in PROFILE_FIELDS])
+    )
+    return both.select(
+        "athlete_id", "loads", "first_loaded", "last_loaded",
+        changed.alias("changed_fields"), F.size(changed).alias("changed_count"),
+    )
+
+
+def athlete_reload_changes_job(spark: SparkSession, root: str) -> DataFrame:
+    return reload_changes(read_table(spark, root, "athlete_bio"))

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from podium.operators.cleaning import drop_incomplete
-from podium.operators.joins import orphan_rows, skew_join
+from podium.operators.joins import join_dimension, orphan_rows
 from podium.operators.ranking import rank_rows, top_k
 from podium.sources.tables import read_table
 
@@ -131,12 +131,17 @@ def medal_table(counts: DataFrame) -> DataFrame:
     )
 
 
-def recent_results(events: DataFrame, roster: DataFrame, k: int = 10) -> DataFrame:
-    """The k latest results of roster athletes (NULL dates last, ties by event id descending)."""
-    joined = skew_join(
+def recent_results(events: DataFrame, roster: DataFrame, k: int = 10, roster_rows: int | None = None) -> DataFrame:
+    """The k latest results of roster athletes (NULL dates last, ties by event id descending).
+
+    ``roster_rows`` (the roster's row count) lets a small roster be broadcast; otherwise
+    prolific athletes are cut into pieces for the join.
+    """
+    joined = join_dimension(
         events.select("event_id", "athlete_id", "event_name", "result", "medal", "event_date"),
         roster.select("athlete_id", "name", "country"),
         "athlete_id",
+        dim_rows_bound=roster_rows,
         salt_columns=["event_id"],
     )
     order = [F.col("event_date").desc_nulls_last(), F.col("event_id").desc()]
@@ -187,9 +192,10 @@ def events_enriched(events: DataFrame) -> DataFrame:
     )
 
 
-def orphan_events(events: DataFrame, roster: DataFrame) -> DataFrame:
+def orphan_events(events: DataFrame, roster: DataFrame, roster_rows: int | None = None) -> DataFrame:
     """Results whose athlete id is missing from the roster (exact text match)."""
-    return orphan_rows(events, roster, "athlete_id").select("event_id", "athlete_id", "event_name", "event_date")
+    orphans = orphan_rows(events, roster, "athlete_id", parent_rows_bound=roster_rows)
+    return orphans.select("event_id", "athlete_id", "event_name", "event_date")
 
 
 # Jobs over a folder holding ``athlete_roster`` and ``athlete_events``.
@@ -240,7 +246,8 @@ def report_medal_table_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def report_recent_results_job(spark: SparkSession, root: str) -> DataFrame:
-    return recent_results(_events(spark, root), _roster(spark, root))
+    roster = _roster(spark, root)
+    return recent_results(_events(spark, root), roster, roster_rows=roster.count())
 
 
 def report_sport_participation_job(spark: SparkSession, root: str) -> DataFrame:
@@ -260,7 +267,8 @@ def report_events_enriched_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def report_orphan_events_job(spark: SparkSession, root: str) -> DataFrame:
-    return orphan_events(_events(spark, root), _roster(spark, root))
+    roster = _roster(spark, root)
+    return orphan_events(_events(spark, root), roster, roster_rows=roster.count())
 
 
 def report_tables(roster: DataFrame, events: DataFrame, folder: str) -> DataFrame:

@@ -18,6 +18,7 @@ JOBS = {
     "athlete_column_completeness": quality.athlete_column_completeness_job,
     "result_column_completeness": quality.result_column_completeness_job,
     "latest_athlete_rows": quality.latest_athlete_rows_job,
+    "athlete_reload_changes": quality.athlete_reload_changes_job,
     "orphan_results": quality.orphan_results_job,
     "athletes_without_results": quality.athletes_without_results_job,
     "report_medal_counts": reports.report_medal_counts_job,
