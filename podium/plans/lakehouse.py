@@ -139,6 +139,16 @@ def gold_audit(spark: SparkSession, lake: str, names: Sequence[str] = config.GOL
     return out
 
 
+def register_views(spark: SparkSession, lake: str, layer: str = "gold", names: Sequence[str] = config.GOLD_TABLES) -> None:
+    """Register each written table of a layer as a temporary view for ``spark.sql``.
+
+    For example, after publishing gold:
+    ``spark.sql("SELECT country_noc, total_medals FROM country_analytics WHERE medal_rank <= 10")``.
+    """
+    for name in names:
+        read_back(spark, layer_path(lake, layer, name)).createOrReplaceTempView(name)
+
+
 def daily_refresh(
     spark: SparkSession, athletes_bronze: DataFrame, results_bronze: DataFrame, lake: str,
     as_of: datetime = config.DEFAULT_AS_OF,

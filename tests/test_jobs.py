@@ -152,3 +152,20 @@ def test_conform_columns_renames_and_casts(spark):
     df = spark.createDataFrame([("7", "1.5"), ("x", None)], "a string, b string")
     out = conform_columns(df, {"id": ("a", "bigint"), "value": ("b", "double")})
     assert out.columns == ["id", "value"] and out.collect() == [(7, 1.5), (None, None)]
+
+
+def test_sql_over_published_gold_views(spark, sf001):
+    lake = tempfile.mkdtemp(prefix="views-")
+    athletes = silver.silver_athletes(read_table(spark, sf001, "athlete_bio"))
+    results = silver.silver_results(read_table(spark, sf001, "athlete_event_results"))
+    lakehouse.gold_publish(athletes, results, lake).collect()
+    lakehouse.register_views(spark, lake)
+    leaders = spark.sql(
+        "SELECT country_noc, total_medals, medal_rank FROM country_analytics WHERE medal_rank <= 10"
+    )
+    tiers = spark.sql(
+        "SELECT performance_category, count(*) AS athlete_count FROM athlete_performance_summary"
+        " GROUP BY performance_category"
+    )
+    assert sorted(leaders.collect(), key=repr) == sorted(gold.country_leaders_job(spark, sf001).collect(), key=repr)
+    assert sorted(tiers.collect()) == sorted(gold.tier_distribution_job(spark, sf001).collect())
