@@ -99,3 +99,65 @@ def test_global_row_number_is_a_dense_total_order(spark):
     assert sorted(r.seq for r in got) == list(range(1, 501))
     by_seq = [(r.x, r.y) for r in sorted(got, key=lambda r: r.seq)]
     assert by_seq == sorted(rows)
+
+
+def test_scans_on_empty_input(spark):
+    empty = spark.createDataFrame([], "a long, b long, v long")
+    assert running_max_before(empty, ["a", "b"], "v", "m").count() == 0
+    assert global_row_number(empty, ["a", "b"], "seq").count() == 0
+
+
+def _python_iso_utc(text, allow_date=True):
+    """Reference reading of ISO-8601 text as UTC, in plain Python."""
+    import re
+
+    if text is None:
+        return None
+    if allow_date and re.fullmatch(r"\d{4}-\d{2}-\d{2}", text):
+        try:
+            return datetime.strptime(text, "%Y-%m-%d").replace(tzinfo=timezone.utc)
+        except ValueError:
+            return None
+    m = re.fullmatch(r"(\d{4}-\d{2}-\d{2})[ T](\d{2}:\d{2}:\d{2})(\.\d{1,9})?Z?", text)
+    if not m:
+        return None
+    try:
+        base = datetime.strptime(f"{m.group(1)} {m.group(2)}", "%Y-%m-%d %H:%M:%S").replace(tzinfo=timezone.utc)
+    except ValueError:
+        return None
+    micros = int((m.group(3) or ".0")[1:].ljust(6, "0")[:6])
+    return base.replace(microsecond=micros)
+
+
+def test_iso_parser_matches_python_reference(spark):
+    import random
+
+    rng = random.Random(11)
+    texts = [None, "", "bad", "2020-02-29", "2021-02-29", "2020-13-01", "31/02/2020"]
+    for _ in range(400):
+        y, mo, d = rng.randint(1999, 2030), rng.randint(0, 13), rng.randint(0, 32)
+        h, mi, s = rng.randint(0, 25), rng.randint(0, 61), rng.randint(0, 61)
+        sep = rng.choice([" ", "T", "t", "_"])
+        frac = rng.choice(["", ".5", ".250", ".123456", ".1234567"])
+        zone = rng.choice(["", "Z", "+00:00"])
+        date = f"{y:04d}-{mo:02d}-{d:02d}"
+        texts.append(rng.choice([date, f"{date}{sep}{h:02d}:{mi:02d}:{s:02d}{frac}{zone}"]))
+    df = spark.createDataFrame([(t,) for t in texts], "s string")
+    got = [r[0] for r in df.select(F.unix_micros(iso_utc_timestamp("s"))).collect()]
+    want = [_python_iso_utc(t) for t in texts]
+    want = [None if w is None else int(w.timestamp()) * 1_000_000 + w.microsecond for w in want]
+    assert got == want
+
+
+def test_marts_do_not_depend_on_partitioning(spark, sf001):
+    from podium.plans import gold
+
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    try:
+        spark.conf.set("spark.sql.shuffle.partitions", "1")
+        one = sorted(gold.country_analytics_job(spark, sf001).collect(), key=repr)
+        spark.conf.set("spark.sql.shuffle.partitions", "13")
+        many = sorted(gold.country_analytics_job(spark, sf001).collect(), key=repr)
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert one == many
