@@ -210,3 +210,35 @@ def ceremony_podium_rows_job(spark: SparkSession, root: str) -> DataFrame:
 
 def metric_split_rows_job(spark: SparkSession, root: str) -> DataFrame:
     return decode_metric_splits(read_topic_log(spark, root, "metric_messages"))
+
+
+TOPIC_LOGS = ("medal_messages", "profile_messages", "outcome_messages", "ceremony_messages", "metric_messages")
+
+
+def topic_health(log: DataFrame, name: str) -> DataFrame:
+    """One row for a topic log: records, malformed JSON, valid JSON that is not an object,
+    and replayed copies (records repeating an earlier key and value under a new offset).
+
+    Replays are counted as records minus distinct (key, value) pairs: one partial
+    aggregate per pair, then a global sum, so a much-replayed message stays map-side.
+    """
+    parsed = log.select("key", "value", record("value").alias("_v"))
+    per_record = parsed.groupBy("key", "value").agg(
+        F.count(F.lit(1)).alias("copies"),
+        F.max(F.col("_v").isNull().cast("int")).alias("malformed"),
+        F.max((~is_object(F.col("_v")) & F.col("_v").isNotNull()).cast("int")).alias("non_object"),
+    )
+    return per_record.agg(
+        F.sum("copies").cast("bigint").alias("records"),
+        F.sum(F.col("malformed") * F.col("copies")).cast("bigint").alias("malformed"),
+        F.sum(F.col("non_object") * F.col("copies")).cast("bigint").alias("non_object"),
+        (F.sum("copies") - F.count(F.lit(1))).cast("bigint").alias("replays"),
+    ).select(F.lit(name).alias("topic_log"), "*")
+
+
+def topic_log_health_job(spark: SparkSession, root: str) -> DataFrame:
+    parts = [topic_health(read_topic_log(spark, root, name), name) for name in TOPIC_LOGS]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out

@@ -21,6 +21,7 @@ MESSAGE_JOBS = {
     "ceremony_podium_rows": messages.ceremony_podium_rows_job,
     "ceremony_medal_table": leaderboards.ceremony_medal_table_job,
     "metric_split_rows": messages.metric_split_rows_job,
+    "topic_log_health": messages.topic_log_health_job,
 }
 
 PUBLISH_JOBS = {
