@@ -25,14 +25,15 @@ from pyspark.sql import functions as F
 from podium.config import BROADCAST_MAX_ROWS, HOT_KEY_ROWS, MAX_HOT_KEYS
 
 
-def hot_key_splits(
-    facts: DataFrame, key: str, hot_rows: int = HOT_KEY_ROWS, max_keys: int = MAX_HOT_KEYS
-) -> dict:
+def hot_key_splits(facts: DataFrame, key: str, hot_rows: int | None = None, max_keys: int | None = None) -> dict:
     """Keys holding more than ``hot_rows`` rows, mapped to the number of pieces to cut them in.
 
     One aggregate over the key column (combined map-side); at most ``max_keys`` keys,
-    the largest first, reach the driver.
+    the largest first, reach the driver. Defaults come from ``HOT_KEY_ROWS`` and
+    ``MAX_HOT_KEYS``.
     """
+    hot_rows = hot_rows or HOT_KEY_ROWS
+    max_keys = max_keys or MAX_HOT_KEYS
     counts = (
         facts.where(F.col(key).isNotNull())
         .groupBy(key)
@@ -56,7 +57,7 @@ def skew_join(
     key: str,
     how: str = "inner",
     splits: Mapping | None = None,
-    hot_rows: int = HOT_KEY_ROWS,
+    hot_rows: int | None = None,
     salt_columns: Sequence[str] | None = None,
 ) -> DataFrame:
     """Join ``facts`` to a dimension unique on ``key``, cutting hot keys into pieces.
@@ -82,11 +83,12 @@ def join_dimension(
     key: str,
     how: str = "inner",
     dim_rows_bound: int | None = None,
-    broadcast_max_rows: int = BROADCAST_MAX_ROWS,
+    broadcast_max_rows: int | None = None,
     salt_columns: Sequence[str] | None = None,
 ) -> DataFrame:
     """Broadcast the dimension when ``dim_rows_bound`` proves it small, else ``skew_join``."""
-    if dim_rows_bound is not None and dim_rows_bound <= broadcast_max_rows:
+    limit = broadcast_max_rows if broadcast_max_rows is not None else BROADCAST_MAX_ROWS
+    if dim_rows_bound is not None and dim_rows_bound <= limit:
         return facts.join(F.broadcast(dim), key, how)
     return skew_join(facts, dim, key, how, salt_columns=salt_columns)
 

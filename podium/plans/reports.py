@@ -278,7 +278,7 @@ def report_tables(roster: DataFrame, events: DataFrame, folder: str) -> DataFram
     upper-cased, athletes gain BMI and results year and month. Returns each written
     table's name and row count.
     """
-    from podium.sources.csv import write_csv
+    from podium.sources.csv import write_csv_observed
 
     spark = roster.sparkSession
     athletes = athletes_enriched(roster)
@@ -289,11 +289,7 @@ def report_tables(roster: DataFrame, events: DataFrame, folder: str) -> DataFram
         "sport_summary": sport_summary(results, athletes),
         "top_performers": top_performers(results, athletes),
     }
-    counts = []
-    for name, df in tables.items():
-        path = f"{folder.rstrip('/')}/{name}"
-        write_csv(df, path)
-        counts.append((name, spark.read.option("header", "true").csv(path).count()))
+    counts = [(name, write_csv_observed(df, f"{folder.rstrip('/')}/{name}")) for name, df in tables.items()]
     return spark.createDataFrame(counts, "table_name string, row_count bigint")
 
 

@@ -169,3 +169,24 @@ def test_sql_over_published_gold_views(spark, sf001):
     )
     assert sorted(leaders.collect(), key=repr) == sorted(gold.country_leaders_job(spark, sf001).collect(), key=repr)
     assert sorted(tiers.collect()) == sorted(gold.tier_distribution_job(spark, sf001).collect())
+
+
+def test_report_tables_counts_match_reports(spark, sf001):
+    from podium.plans import reports
+
+    folder = tempfile.mkdtemp(prefix="reports-")
+    roster = read_table(spark, sf001, "athlete_roster")
+    events = read_table(spark, sf001, "athlete_events")
+    counts = {r.table_name: r.row_count for r in reports.report_tables(roster, events, folder).collect()}
+    athletes = reports.athletes_enriched(roster)
+    results = reports.events_enriched(events)
+    assert counts == {
+        "medal_counts": reports.medal_counts(results).count(),
+        "country_summary": reports.country_summary(results).count(),
+        "sport_summary": reports.sport_summary(results, athletes).count(),
+        "top_performers": reports.top_performers(results, athletes).count(),
+    }
+    from podium.sources.csv import read_csv
+
+    back = read_csv(spark, f"{folder}/top_performers")
+    assert back.count() == counts["top_performers"]
