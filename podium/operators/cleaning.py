@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from podium.config import MEDALS
-from podium.functions.columns import all_not_null, clean_text, iso_utc_timestamp, recode, within
+from podium.functions.columns import all_not_null, clean_text, iso_utc_timestamp, recode, sql_name, within
 
 
 def _present(df: DataFrame, columns: Iterable[str]) -> list[str]:
@@ -51,16 +51,17 @@ def drop_incomplete(df: DataFrame, exempt: Iterable[str] = ()) -> DataFrame:
 
 def quality_score(df: DataFrame, columns: Iterable[str] = ("height", "weight")) -> DataFrame:
     """``data_quality_score``: 0.7 when any listed measurement is NULL, else 1.0."""
-    complete = all_not_null(_present(df, columns))
-    return df.withColumn("data_quality_score", F.when(complete, F.lit(1.0)).otherwise(F.lit(0.7)))
+    present = _present(df, columns)
+    complete = " AND ".join(f"{sql_name(c)} IS NOT NULL" for c in present) or "true"
+    return df.withColumn("data_quality_score", F.expr(f"CASE WHEN {complete} THEN 1.0D ELSE 0.7D END"))
 
 
 def default_timestamp(df: DataFrame, column: str, as_of: datetime) -> DataFrame:
     """NULL becomes ``as_of``; other text is read as ISO-8601 UTC, unreadable text NULL."""
     if column not in df.columns:
         return df
-    raw = F.col(column)
-    return df.withColumn(column, F.when(raw.isNull(), F.lit(as_of)).otherwise(iso_utc_timestamp(raw)))
+    parsed = iso_utc_timestamp(column)
+    return df.withColumn(column, F.when(F.col(column).isNull(), F.lit(as_of)).otherwise(parsed))
 
 
 def default_event_year(df: DataFrame, as_of: datetime, bounds: tuple[int, int]) -> DataFrame:
@@ -72,7 +73,8 @@ def default_event_year(df: DataFrame, as_of: datetime, bounds: tuple[int, int])
 
 def flag_medalist(df: DataFrame, medal: str = "medal") -> DataFrame:
     """``is_medalist``: true for Gold, Silver or Bronze, false otherwise (never NULL)."""
-    return df.withColumn("is_medalist", F.coalesce(F.col(medal).isin(*MEDALS), F.lit(False)))
+    values = ", ".join(f"'{m}'" for m in MEDALS)
+    return df.withColumn("is_medalist", F.expr(f"coalesce({sql_name(medal)} IN ({values}), false)"))
 
 
 def stamp_layer(df: DataFrame, layer: str, as_of: datetime) -> DataFrame:

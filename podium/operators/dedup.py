@@ -13,6 +13,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from podium.functions.columns import sql_name
+
 
 def dedup_latest(
     df: DataFrame,
@@ -26,10 +28,11 @@ def dedup_latest(
     ``ties`` ascending with NULL last, which gives a total order whenever the rows differ.
     Rows with a NULL key form one group.
     """
-    order: list[Column] = [F.col(c).desc_nulls_last() for c in newest_first]
-    order += [F.col(c).asc_nulls_last() for c in ties]
-    rank = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
-    return df.withColumn("_rank", rank).where(F.col("_rank") == 1).drop("_rank")
+    order = [f"{sql_name(c)} DESC NULLS LAST" for c in newest_first]
+    order += [f"{sql_name(c)} ASC NULLS LAST" for c in ties]
+    partition = ", ".join(sql_name(k) for k in keys)
+    rank = F.expr(f"row_number() OVER (PARTITION BY {partition} ORDER BY {', '.join(order)})")
+    return df.withColumn("_rank", rank).where("_rank = 1").drop("_rank")
 
 
 def first_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:

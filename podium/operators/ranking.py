@@ -30,9 +30,8 @@ def period_growth(
 
     w = Window.partitionBy(*by).orderBy(F.col(order).asc())
     prev = F.lag(value).over(w)
-    return df.withColumn(prev_name, prev).withColumn(
-        growth_name, exact_ratio(F.col(value) - F.col(prev_name), F.col(prev_name), digits, scale=100)
-    )
+    change = exact_ratio(f"`{value}` - `{prev_name}`", f"`{prev_name}`", digits, scale=100)
+    return df.withColumn(prev_name, prev).withColumn(growth_name, change)
 
 
 def top_k(df: DataFrame, order: Sequence[Column], k: int) -> DataFrame:

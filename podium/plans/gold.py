@@ -88,7 +88,7 @@ def country_analytics(joined: DataFrame, as_of: datetime = config.DEFAULT_AS_OF)
         {
             "created_at": F.lit(as_of),
             "medals_per_athlete": exact_ratio("total_medals", "total_athletes", 2),
-            "gold_medal_ratio": exact_ratio("gold_medals", F.col("total_medals") + 1, 3),
+            "gold_medal_ratio": exact_ratio("gold_medals", "total_medals + 1", 3),
         }
     )
     order = [F.col("total_medals").desc(), F.col("gold_medals").desc(), F.col("country_noc").asc_nulls_last()]
@@ -101,9 +101,9 @@ def sport_analytics(joined: DataFrame, as_of: datetime = config.DEFAULT_AS_OF) -
         F.count_distinct("athlete_id").alias("total_athletes"),
         F.count_distinct("country_noc").alias("countries_represented"),
         F.count(F.lit(1)).alias("total_events"),
-        count_where(F.col("sex") == "Male").alias("male_participants"),
-        count_where(F.col("sex") == "Female").alias("female_participants"),
-        count_where(F.col("is_medalist")).alias("total_medals"),
+        count_where("sex = 'Male'").alias("male_participants"),
+        count_where("sex = 'Female'").alias("female_participants"),
+        count_where("is_medalist").alias("total_medals"),
         F.avg("height").alias("avg_height"),
         F.avg("weight").alias("avg_weight"),
     )
@@ -166,7 +166,7 @@ def overall_summary(
         F.count_distinct("country_noc").alias("total_countries"),
         F.count_distinct("sport").alias("total_sports"),
         F.count(F.lit(1)).alias("total_events"),
-        count_where(F.col("is_medalist")).alias("total_medal_events"),
+        count_where("is_medalist").alias("total_medal_events"),
     ).withColumns({"created_at": F.lit(as_of), "dataset_name": F.lit(dataset_name)})
 
 
@@ -187,7 +187,7 @@ def approx_overall_summary(
         _approx_distinct("country_noc").alias("total_countries"),
         _approx_distinct("sport").alias("total_sports"),
         F.count(F.lit(1)).alias("total_events"),
-        count_where(F.col("is_medalist")).alias("total_medal_events"),
+        count_where("is_medalist").alias("total_medal_events"),
     ).withColumns({"created_at": F.lit(as_of), "dataset_name": F.lit(dataset_name)})
 
 
@@ -197,7 +197,7 @@ def approx_country_reach(joined: DataFrame) -> DataFrame:
         _approx_distinct("athlete_id").alias("total_athletes"),
         _approx_distinct("sport").alias("sports_represented"),
         F.count(F.lit(1)).alias("total_events"),
-        count_where(F.col("is_medalist")).alias("total_medals"),
+        count_where("is_medalist").alias("total_medals"),
     )
 
 

@@ -29,7 +29,7 @@ def _ranked(table: DataFrame, ties: list[Column]) -> DataFrame:
 def country_medal_counts(rows: DataFrame, country: str = "country_noc", medal: str = "medal") -> DataFrame:
     """Gold, silver, bronze (exact values) and their total per country; replays count again."""
     g = rows.groupBy(F.col(country).alias("country")).agg(
-        *[count_where(F.col(medal) == m).alias(m.lower()) for m in MEDALS]
+        *[count_where(F.col(medal) == F.lit(m)).alias(m.lower()) for m in MEDALS]
     )
     return g.withColumn("total", F.col("gold") + F.col("silver") + F.col("bronze"))
 
