@@ -123,20 +123,22 @@ def gold_publish(
 
 
 def gold_audit(spark: SparkSession, lake: str, names: Sequence[str] = config.GOLD_TABLES) -> DataFrame:
-    """Read every gold table back: ``readable`` and its ``row_count`` (NULL when unreadable)."""
-    parts = []
-    for name in names:
+    """Read every gold table back: ``readable`` and its ``row_count`` (NULL when unreadable).
+
+    Each table is opened and counted as its own small job; the jobs run concurrently and
+    only one row per table reaches the driver.
+    """
+
+    def audit(name: str) -> tuple[str, bool, int | None]:
         try:
             table = read_back(spark, layer_path(lake, "gold", name))
-            parts.append(table.agg(F.count(F.lit(1)).alias("row_count")).select(
-                F.lit(name).alias("table_name"), F.lit(True).alias("readable"), "row_count"
-            ))
+            return name, True, table.agg(F.count(F.lit(1))).first()[0]
         except AnalysisException:
-            parts.append(spark.createDataFrame([(name, False, None)], "table_name string, readable boolean, row_count bigint"))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+            return name, False, None
+
+    with ThreadPoolExecutor(max_workers=max(1, len(names))) as pool:
+        rows = list(pool.map(audit, names))
+    return spark.createDataFrame(rows, "table_name string, readable boolean, row_count bigint")
 
 
 def register_views(spark: SparkSession, lake: str, layer: str = "gold", names: Sequence[str] = config.GOLD_TABLES) -> None:
