@@ -151,3 +151,27 @@ def test_stream_of_topic_equals_batch_enrichment(spark, sf001):
     streamed = read_log(spark, f"{base}/rows").drop("batch_id")
     assert sorted(streamed.collect(), key=repr) == sorted(batch.collect(), key=repr)
     assert read_topic_log(spark, sf001, "medal_messages").count() >= batch.count()
+
+
+def test_stream_with_large_athlete_table_cuts_hot_athletes(spark, sf001):
+    base = tempfile.mkdtemp(prefix="stream-hot-")
+    history = read_topic_log(spark, sf001, "medal_messages")
+    hot = medal_stats.hot_athletes_in_history(history)
+    assert hot == {}
+    from podium.operators.joins import hot_key_splits
+    from podium.streaming.messages import decode_medal_messages, medal_rows
+
+    hot = hot_key_splits(medal_rows(decode_medal_messages(history)).select("athlete_id"), "athlete_id", hot_rows=20)
+    assert hot
+    stream = stream_topic_log(spark, sf001, "medal_messages")
+    athletes = read_table(spark, sf001, "athlete_dim")
+    # Broadcast is ruled out so that the salted stream-to-table join is used.
+    enriched = medal_stats.enrich_with_athletes(
+        medal_rows(decode_medal_messages(stream)), athletes, broadcast_max_rows=0, hot=hot
+    )
+    q = enriched.writeStream.option("checkpointLocation", f"{base}/ck").trigger(availableNow=True).foreachBatch(
+        batch_writer(f"{base}/rows")).start()
+    q.awaitTermination()
+    streamed = read_log(spark, f"{base}/rows").drop("batch_id").select(*enriched.columns)
+    batch = medal_stats.enrich_with_athletes(medal_rows(decode_medal_messages(history)), athletes)
+    assert sorted(streamed.collect(), key=repr) == sorted(batch.collect(), key=repr)
