@@ -190,3 +190,15 @@ def test_report_tables_counts_match_reports(spark, sf001):
 
     back = read_csv(spark, f"{folder}/top_performers")
     assert back.count() == counts["top_performers"]
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_any_athlete_row_is_a_whole_input_row_per_id(spark, data_dir, folder):
+    root = f"{data_dir}/{folder}"
+    bronze = read_table(spark, root, "athlete_bio")
+    picked = quality.any_athlete_row_job(spark, root)
+    assert picked.count() == bronze.select("athlete_id").distinct().count()
+    assert picked.groupBy("athlete_id").count().where("count > 1").count() == 0
+    # Every picked row must equal (all columns, NULL-safe) some stored row.
+    matched = picked.join(bronze.distinct(), [picked[c].eqNullSafe(bronze[c]) for c in bronze.columns], "left_semi")
+    assert matched.count() == picked.count()
