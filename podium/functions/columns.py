@@ -119,10 +119,12 @@ def exact_ratio(num: str, den: str, digits: int, scale: int = 1, half_even: bool
 
     ``num`` and ``den`` are SQL expressions over integer columns (a column name is one).
     They are divided as decimals, so a tie such as 23/40 = 0.575 rounds to 0.58 exactly
-    as the rational number would, not as its nearest double.
+    as the rational number would, not as its nearest double. Counts are held as
+    DECIMAL(20,0) so that the quotient keeps at least 14 fractional digits: a ratio of
+    counts in the billions still rounds on its exact value.
     """
-    n = f"CAST(({num}) AS DECIMAL(38,0))"
-    d = f"CAST(({den}) AS DECIMAL(38,0))"
+    n = f"CAST(({num}) AS DECIMAL(20,0))"
+    d = f"CAST(({den}) AS DECIMAL(20,0))"
     rounding = "bround" if half_even else "round"
     return F.expr(f"CASE WHEN {d} != 0 THEN CAST({rounding}(try_divide({n} * {scale}, {d}), {digits}) AS DOUBLE) END")
 

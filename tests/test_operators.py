@@ -161,3 +161,11 @@ def test_marts_do_not_depend_on_partitioning(spark, sf001):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
     assert one == many
+
+
+def test_exact_ratio_with_large_denominators(spark):
+    # 4,999,996 / 10,000,000,000 = 0.0004999996 rounds to 0.000 at three decimals; a
+    # quotient first cut to six decimals (0.000500) would wrongly round up to 0.001.
+    df = spark.createDataFrame([(4_999_996, 10_000_000_000), (5_000_000, 10_000_000_000)], "a long, b long")
+    got = [r[0] for r in df.select(exact_ratio("a", "b", 3)).collect()]
+    assert got == [0.0, 0.001]
