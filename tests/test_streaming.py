@@ -175,3 +175,20 @@ def test_stream_with_large_athlete_table_cuts_hot_athletes(spark, sf001):
     streamed = read_log(spark, f"{base}/rows").drop("batch_id").select(*enriched.columns)
     batch = medal_stats.enrich_with_athletes(medal_rows(decode_medal_messages(history)), athletes)
     assert sorted(streamed.collect(), key=repr) == sorted(batch.collect(), key=repr)
+
+
+def test_compacted_serving_log_reads_the_same(spark):
+    from podium.streaming.serving import compact, serving_view
+
+    base = tempfile.mkdtemp(prefix="serving-compact-")
+    write = batch_writer(f"{base}/t")
+    write(spark.createDataFrame([("a", 1), ("b", 2), (None, 3)], "k string, v long"), 0)
+    write(spark.createDataFrame([("a", 5)], "k string, v long"), 1)
+    before = sorted(serving_view(spark, f"{base}/t", ["k"]).collect(), key=repr)
+    assert compact(spark, f"{base}/t", ["k"]) == 1
+    assert sorted(serving_view(spark, f"{base}/t", ["k"]).collect(), key=repr) == before
+    write(spark.createDataFrame([("b", 7), (None, 9)], "k string, v long"), 2)
+    after = sorted(serving_view(spark, f"{base}/t", ["k"]).collect(), key=repr)
+    assert after == sorted([("a", 5), ("b", 7), (None, 9)], key=repr)
+    assert compact(spark, f"{base}/t", ["k"]) == 2
+    assert sorted(serving_view(spark, f"{base}/t", ["k"]).collect(), key=repr) == after
