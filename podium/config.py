@@ -68,3 +68,5 @@ HOT_KEY_ROWS = 2_000_000
 MAX_HOT_KEYS = 1_000
 # A dimension is broadcast whole only when a proven bound on its rows is at most this.
 BROADCAST_MAX_ROWS = 1_000_000
+# A table is broadcast whole only when its measured size is at most this.
+BROADCAST_MAX_BYTES = 64 * 1024 * 1024

@@ -22,7 +22,29 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from podium.config import BROADCAST_MAX_ROWS, HOT_KEY_ROWS, MAX_HOT_KEYS
+from podium.config import BROADCAST_MAX_BYTES, BROADCAST_MAX_ROWS, HOT_KEY_ROWS, MAX_HOT_KEYS
+
+
+def measured_bytes(df: DataFrame) -> int:
+    """An upper estimate of a table's size in memory: its values as text plus 16 bytes each.
+
+    One distributed aggregate; meant for a stored or checkpointed table, which is not
+    computed again for it.
+    """
+    width = F.lit(0).cast("long")
+    for name in df.columns:
+        width = width + F.lit(16) + F.coalesce(F.octet_length(df[name].cast("string")), F.lit(0))
+    return df.agg(F.coalesce(F.sum(width), F.lit(0)).alias("n")).first()["n"]
+
+
+def join_measured(facts: DataFrame, table: DataFrame, on, how: str = "left", max_bytes: int | None = None) -> DataFrame:
+    """Join a stored or checkpointed table, broadcasting it only when its measured size allows.
+
+    ``on`` is anything ``DataFrame.join`` takes. Beyond ``max_bytes`` both sides are
+    shuffled and Spark's adaptive skew join splits the partitions of hot keys.
+    """
+    small = measured_bytes(table) <= (BROADCAST_MAX_BYTES if max_bytes is None else max_bytes)
+    return facts.join(F.broadcast(table) if small else table, on, how)
 
 
 def hot_key_splits(facts: DataFrame, key: str, hot_rows: int | None = None, max_keys: int | None = None) -> dict:
