@@ -57,10 +57,10 @@ def chunk_ends(text: bytes, cut_bits: int = CUT_BITS) -> np.ndarray:
 def document_chunks(docs: DataFrame) -> DataFrame:
     """Every ``ROW`` chunks in a row, or all if a document has fewer.
 
-    Returns ``digest``, ``doc_id``, ``chunk`` (number of the first), ``start`` and ``end`` in bytes, and
-    ``word`` and ``end_word``, the words of the document before and up to the end.
+    Returns ``digest``, ``doc_id``, ``start`` and ``end`` in bytes, and ``word`` and ``end_word``, the words of
+    the document before the first chunk and up to the end of the last.
     """
-    names = ["digest", "doc_id", "chunk", "start", "end", "word", "end_word"]
+    names = ["digest", "doc_id", "start", "end", "word", "end_word"]
 
     def chunks(batches):
         for batch in batches:
@@ -78,7 +78,7 @@ def document_chunks(docs: DataFrame) -> DataFrame:
                 for i in range(row):
                     joined = joined * _ODD + digests[i : i + n]
                 places = (edges[:n], edges[row:], edge_words[:n], edge_words[row:])
-                for part, column in zip(parts, (joined.view(np.int64), np.full(n, doc_id), np.arange(n), *places), strict=True):
+                for part, column in zip(parts, (joined.view(np.int64), np.full(n, doc_id), *places), strict=True):
                     part.append(column)
             yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(part)) for part in parts], names)
 
@@ -96,18 +96,18 @@ def repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     Other columns are ignored.
     """
     chunks = document_chunks(docs)
-    place = F.struct("doc_id", "chunk")
+    place = F.struct("doc_id", "start")
     firsts = chunks.groupBy("digest").agg(F.min(place).alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1")
     copies = chunks.join(firsts.drop("n"), "digest").where(place > F.col("first"))
     # A passage goes on while the next copy begins within or right after the last one.
-    in_order = Window.partitionBy("doc_id").orderBy("chunk")
+    in_order = Window.partitionBy("doc_id").orderBy("start")
     begins = F.coalesce(F.col("start") > F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1)), F.lit(True))
     runs = copies.withColumn("begins", begins.cast("int")).withColumn("run", F.sum("begins").over(in_order))
     passages = runs.groupBy("doc_id", "run").agg(
         F.min("start").alias("start"),
         F.max("end").alias("end"),
         (F.max("end_word") - F.min("word")).alias("words"),
-        F.min_by("first.doc_id", "chunk").alias("first_doc_id"),
+        F.min_by("first.doc_id", "start").alias("first_doc_id"),
     )
     return passages.where(F.col("words") >= min_words).drop("run")
 
