@@ -90,14 +90,33 @@ def _ranges(keys: np.ndarray, ranges: int) -> tuple[np.ndarray, np.ndarray]:
     return np.unique(((keys >> _HALF) * np.uint64(ranges) >> _HALF).astype(np.int64), return_index=True)
 
 
+def _packed(keys: np.ndarray) -> bytes:
+    """Sorted keys as differences, all first bytes before all second ones, so that their many zeros compress."""
+    return np.diff(keys, prepend=np.uint64(0)).view(np.uint8).reshape(-1, 8).T.tobytes()
+
+
+def _unpacked(data: bytes) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(8, -1).T).view(np.uint64).ravel().cumsum()
+
+
+def _narrow(counts: np.ndarray) -> bytes:
+    """Counts in as few bytes each as the largest needs."""
+    return counts.astype(np.min_scalar_type(counts.max())).tobytes()
+
+
+def _widen(parts: list[bytes], sizes: list[int]) -> np.ndarray:
+    """All counts of some narrow parts, given how many each holds."""
+    return np.concatenate([np.frombuffer(x, f"u{len(x) // n}") for x, n in zip(parts, sizes, strict=True)]).astype(np.int64)
+
+
 def _summed(asked: pa.Table) -> pa.Table:
     """Answer every block's keys with their counts over all blocks."""
-    keys = [np.frombuffer(x, np.uint64) for x in asked["keys"].to_pylist()]
-    counts = np.concatenate([np.frombuffer(x, np.uint32) for x in asked["counts"].to_pylist()])
+    keys = [_unpacked(x) for x in asked["keys"].to_pylist()]
+    sizes = [len(x) for x in keys]
+    counts = _widen(asked["counts"].to_pylist(), sizes)
     _, places = np.unique(np.concatenate(keys), return_inverse=True)
     totals = np.bincount(places, counts).astype(np.int64)[places]
-    parts = np.split(totals, np.cumsum([len(x) for x in keys])[:-1])
-    parts = pa.array([x.tobytes() for x in parts], pa.binary())
+    parts = pa.array([_narrow(x) for x in np.split(totals, np.cumsum(sizes)[:-1])], pa.binary())
     return pa.table({"block": asked["block"], "range": asked["range"], "totals": parts})
 
 
@@ -134,7 +153,7 @@ def score_texts(docs: DataFrame, learn: Column, key: str = "doc_id", text: str =
 
     def ask(block: pa.Table) -> pa.Table:
         found = Block(utf8(block["text"].combine_chunks()))
-        counts = found.counts(np.asarray(block["learn"])).astype(np.uint32)
+        counts = found.counts(np.asarray(block["learn"]))
         ranges, starts = _ranges(found.keys, blocks)
         ends = np.append(starts[1:], len(found.keys))
         spans = list(zip(starts.tolist(), ends.tolist(), strict=True))
@@ -142,15 +161,16 @@ def score_texts(docs: DataFrame, learn: Column, key: str = "doc_id", text: str =
             {
                 "block": pa.array(np.full(len(spans), block["block"][0].as_py())),
                 "range": pa.array(ranges),
-                "keys": pa.array([found.keys[a:b].tobytes() for a, b in spans], pa.binary()),
-                "counts": pa.array([counts[a:b].tobytes() for a, b in spans], pa.binary()),
+                "keys": pa.array([_packed(found.keys[a:b]) for a, b in spans], pa.binary()),
+                "counts": pa.array([_narrow(counts[a:b]) for a, b in spans], pa.binary()),
             }
         )
 
     def score(block: pa.Table, answers: pa.Table) -> pa.Table:
         found = Block(utf8(block["text"].combine_chunks()))
-        totals = b"".join(answers.sort_by("range")["totals"].to_pylist())
-        known, base, model = Automaton(found, np.frombuffer(totals, np.int64), tokens, words).walk()
+        sizes = np.diff(np.append(_ranges(found.keys, blocks)[1], len(found.keys))).tolist()
+        totals = _widen(answers.sort_by("range")["totals"].to_pylist(), sizes)
+        known, base, model = Automaton(found, totals, tokens, words).walk()
         columns = [found.sizes, known, np.full(len(known), tokens), base, model]
         names = ["n_tokens", "n_known", "train_tokens", "base_score", "score"]
         return pa.table({"id": block["id"], **dict(zip(names, map(pa.array, columns), strict=True))})
