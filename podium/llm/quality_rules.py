@@ -95,8 +95,10 @@ def adaptive_limits(measured: DataFrame) -> DataFrame:
     groups = measured.groupBy("lang", "source").agg(
         F.count(F.lit(1)).alias("n"), *[F.kll_sketch_agg_double(name).alias(name) for name in names]
     )
-    languages = groups.groupBy("lang").agg(*[F.kll_merge_agg_double(name).alias(f"all_{name}") for name in names])
-    both = groups.join(languages, groups["lang"].eqNullSafe(languages["lang"])).drop(languages["lang"])
+    groups = groups.checkpoint()
+    languages = groups.groupBy(F.col("lang").alias("_lang"))
+    languages = languages.agg(*[F.kll_merge_agg_double(name).alias(f"all_{name}") for name in names])
+    both = groups.join(languages, groups["lang"].eqNullSafe(languages["_lang"]))
     limits = []
     for name, least in MEASURES.items():
         sketch = F.when(F.col("n") >= MIN_GROUP, F.col(name)).otherwise(F.col(f"all_{name}"))
