@@ -23,6 +23,8 @@ DIMENSIONS = 64
 MARKS = 4  # entries of an index vector that are not zero
 SLICES = 512
 SEED = 7
+# Texts whose words are held at a time.
+AT_ONCE = 500
 # The network is fitted on at most this many labelled documents.
 MAX_LABELLED = 20_000
 HIDDEN = 32
@@ -33,6 +35,10 @@ _PLACES = _random.integers(0, DIMENSIONS, (WORD_ROWS, MARKS))
 _SIGNS = _random.choice([-1, 1], (WORD_ROWS, MARKS))
 
 
+def _some(texts: list[bytes]) -> list[list[bytes]]:
+    return [texts[i : i + AT_ONCE] for i in range(0, len(texts), AT_ONCE)]
+
+
 def _word_rows(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     """The table row of every word, and how many words each text has."""
     words = [text.split() for text in texts]
@@ -59,7 +65,8 @@ def word_vectors(docs: DataFrame) -> np.ndarray:
     def slices(batches):
         sums = np.zeros(WORD_ROWS * DIMENSIONS, np.int64)
         for batch in batches:
-            sums += context_sums(utf8(batch["text"]))
+            for texts in _some(utf8(batch["text"])):
+                sums += context_sums(texts)
         yield packed(enumerate(sums.reshape(SLICES, -1)))
 
     def added(batches):
@@ -152,7 +159,8 @@ def score_documents(docs: DataFrame, labels: DataFrame, may_learn: Column, text:
     ``labels`` has ``doc_id`` and ``quality`` (1 good, 0 bad, null unknown); ``may_learn`` says
     which of them may be used. Of more than ``MAX_LABELLED``, a fixed random choice is.
     Only the text decides a score. Null texts are empty, and empty ones get a score too.
-    Repeated rows score alike. Raises ``ValueError`` without usable labels of both kinds.
+    Repeated rows score alike. Without usable labels of both kinds nothing can be learned, and
+    every score is the share of good labels, or 0.5 without any.
     Other columns pass through; one named ``score`` is replaced.
     """
     texts = docs.select("doc_id", F.col(text).alias("text"))
@@ -160,23 +168,25 @@ def score_documents(docs: DataFrame, labels: DataFrame, may_learn: Column, text:
 
     @F.arrow_udf("array<float>")
     def features(column: pa.Array) -> pa.Array:
-        found = document_features(utf8(column), vectors.value)
-        return pa.array(list(found), pa.list_(pa.float32()))
+        found = [row for texts in _some(utf8(column)) for row in document_features(texts, vectors.value)]
+        return pa.array(found, pa.list_(pa.float32()))
 
     usable = labels.where(may_learn & F.col("quality").isNotNull()).select("doc_id", "quality").distinct()
     chosen = usable.orderBy(F.xxhash64("doc_id"), "doc_id", "quality").limit(MAX_LABELLED)
     known = texts.join(F.broadcast(chosen), "doc_id")
-    known = known.select(features("text").alias("x"), "quality", in_fold(F.col("doc_id"), 5, 0).alias("aside"))
-    known = known.orderBy("x", "quality").toArrow()
+    known = known.select("doc_id", features("text").alias("x"), "quality", in_fold(F.col("doc_id"), 5, 0).alias("aside"))
+    known = known.toArrow().sort_by([("doc_id", "ascending"), ("quality", "ascending")])
     quality = np.asarray(known["quality"])
-    if not (quality == 1).any() or not (quality == 0).any():
-        raise ValueError("the labels must hold good and bad documents")
+    aside = np.asarray(known["aside"])
+    if len(set(quality[~aside].tolist())) < 2:
+        return docs.withColumn("score", F.lit(float(quality.mean()) if len(quality) else 0.5))
     inputs = np.array(known["x"].combine_chunks().flatten()).reshape(len(quality), -1).astype(np.float64)
-    network = Network(inputs, quality, np.asarray(known["aside"]))
+    network = Network(inputs, quality, aside)
 
     @F.arrow_udf("double")
     def score(column: pa.Array) -> pa.Array:
-        return pa.array(network.scores(document_features(utf8(column), vectors.value)), pa.float64())
+        found = [network.scores(document_features(texts, vectors.value)) for texts in _some(utf8(column))]
+        return pa.array(np.concatenate([np.empty(0), *found]), pa.float64())
 
     return docs.withColumn("score", score.asNondeterministic()(text))
 

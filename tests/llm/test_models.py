@@ -67,5 +67,6 @@ def test_quality_model_on_held_out_documents(make_docs, spark):
     assert len(found) == 803 and all(0 <= r["score"] <= 1 for r in found)
     away = [r for r in found if r["away"] and r["doc_id"] < 800]
     assert sum((r["score"] >= 0.5) == r["doc_id"] % 2 for r in away) > 0.97 * len(away)
-    with pytest.raises(ValueError, match="good and bad"):
-        score_documents(docs, labels.where("quality = 1"), F.lit(True))
+    for only, score in (("quality = 1", 1.0), ("false", 0.5)):
+        assert {r["score"] for r in score_documents(docs, labels.where(only), F.lit(True)).collect()} == {score}
+    assert score_documents(docs.limit(0), labels, F.lit(True)).count() == 0
