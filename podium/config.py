@@ -63,10 +63,9 @@ STREAM_TRIGGER = "30 seconds"
 LATE_AFTER_SECONDS = 600
 
 # A join key holding more fact rows than this is cut into pieces of about this size, so
-# no task joins more than that many rows of one key. At most MAX_HOT_KEYS keys are cut.
+# no task joins more than that many rows of one key.
 HOT_KEY_ROWS = 2_000_000
-MAX_HOT_KEYS = 1_000
-# A dimension is broadcast whole only when a proven bound on its rows is at most this.
+# A dimension that may have more rows than this is not measured for a broadcast.
 BROADCAST_MAX_ROWS = 1_000_000
 # A table is broadcast whole only when its measured size is at most this.
 BROADCAST_MAX_BYTES = 64 * 1024 * 1024

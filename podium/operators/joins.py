@@ -3,9 +3,8 @@
 A single key (a team placeholder athlete, a test producer) can own a large share of
 the fact rows, and a plain sort-merge join sends all of them to one task. Two guards:
 
-* ``join_dimension`` broadcasts the dimension when a proven upper bound on its row
-  count (for example the row count of the raw table it was cleaned from) is small; the
-  fact rows then never shuffle, so hot keys cost nothing.
+* ``join_dimension`` broadcasts the dimension when its measured size is small; the fact
+  rows then never shuffle, so hot keys cost nothing.
 * ``skew_join`` otherwise counts rows per key in one pass over the fact key column,
   and splits every key holding more than ``hot_rows`` rows into ``ceil(rows /
   hot_rows)`` pieces by a salt, replicating only that key's dimension row once per
@@ -16,13 +15,13 @@ The dimension must be unique on the key.
 
 from __future__ import annotations
 
-import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from podium.config import BROADCAST_MAX_BYTES, BROADCAST_MAX_ROWS, HOT_KEY_ROWS, MAX_HOT_KEYS
+from podium.config import BROADCAST_MAX_BYTES, BROADCAST_MAX_ROWS, HOT_KEY_ROWS
+from podium.session import ensure_checkpoint_dir
 
 
 def measured_bytes(df: DataFrame) -> int:
@@ -47,30 +46,18 @@ def join_measured(facts: DataFrame, table: DataFrame, on, how: str = "left", max
     return facts.join(F.broadcast(table) if small else table, on, how)
 
 
-def hot_key_splits(facts: DataFrame, key: str, hot_rows: int | None = None, max_keys: int | None = None) -> dict:
-    """Keys holding more than ``hot_rows`` rows, mapped to the number of pieces to cut them in.
+def hot_key_splits(facts: DataFrame, key: str, hot_rows: int | None = None) -> DataFrame:
+    """Keys holding more than ``hot_rows`` rows, with ``_pieces``, the number of pieces to cut each in.
 
-    One aggregate over the key column (combined map-side); at most ``max_keys`` keys,
-    the largest first, reach the driver. Defaults come from ``HOT_KEY_ROWS`` and
-    ``MAX_HOT_KEYS``.
+    One aggregate over the key column (combined map-side). There are at most
+    rows / ``hot_rows`` such keys, so the table is small enough to broadcast. The default
+    comes from ``HOT_KEY_ROWS``.
     """
+    ensure_checkpoint_dir(facts.sparkSession)
     hot_rows = hot_rows or HOT_KEY_ROWS
-    max_keys = max_keys or MAX_HOT_KEYS
-    counts = (
-        facts.where(F.col(key).isNotNull())
-        .groupBy(key)
-        .agg(F.count(F.lit(1)).alias("_rows"))
-        .where(F.col("_rows") > hot_rows)
-        .orderBy(F.col("_rows").desc())
-        .limit(max_keys)
-        .collect()
-    )
-    return {r[key]: math.ceil(r["_rows"] / hot_rows) for r in counts}
-
-
-def _pieces(key: str, splits: Mapping) -> Column:
-    table = F.create_map(*[F.lit(x) for k, n in splits.items() for x in (k, n)])
-    return F.coalesce(F.try_element_at(table, F.col(key)), F.lit(1))
+    counts = facts.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_rows"))
+    pieces = F.ceil(F.col("_rows") / hot_rows).cast("long")
+    return counts.where(F.col("_rows") > hot_rows).select(key, pieces.alias("_pieces")).checkpoint()
 
 
 def skew_join(
@@ -78,24 +65,24 @@ def skew_join(
     dim: DataFrame,
     key: str,
     how: str = "inner",
-    splits: Mapping | None = None,
+    splits: DataFrame | None = None,
     hot_rows: int | None = None,
     salt_columns: Sequence[str] | None = None,
 ) -> DataFrame:
     """Join ``facts`` to a dimension unique on ``key``, cutting hot keys into pieces.
 
-    ``splits`` (key → pieces) may be given; otherwise it is measured. The salt is a hash
-    of ``salt_columns`` (default: every fact column), so it is the same on every
+    ``splits`` (see ``hot_key_splits``) may be given; otherwise it is measured. The salt is a
+    hash of ``salt_columns`` (default: every fact column), so it is the same on every
     recomputation of a task.
     """
     splits = hot_key_splits(facts, key, hot_rows) if splits is None else splits
-    if not splits:
+    if splits.isEmpty():
         return facts.join(dim, key, how)
     hashed = F.xxhash64(*(salt_columns or facts.columns))
-    pieces = _pieces(key, splits)
-    salt = F.coalesce(F.pmod(hashed, pieces.cast("long")), F.lit(0).cast("long"))
-    salted_facts = facts.withColumn("_salt", salt)
-    salted_dim = dim.withColumn("_salt", F.explode(F.sequence(F.lit(0).cast("long"), (pieces - 1).cast("long"))))
+    pieces = F.coalesce("_pieces", F.lit(1).cast("long"))
+    salted_facts = facts.join(F.broadcast(splits), key, "left").withColumn("_salt", F.pmod(hashed, pieces)).drop("_pieces")
+    salts = F.explode(F.sequence(F.lit(0).cast("long"), pieces - 1))
+    salted_dim = dim.join(F.broadcast(splits), key, "left").withColumn("_salt", salts).drop("_pieces")
     return salted_facts.join(salted_dim, [key, "_salt"], how).drop("_salt")
 
 
@@ -108,9 +95,12 @@ def join_dimension(
     broadcast_max_rows: int | None = None,
     salt_columns: Sequence[str] | None = None,
 ) -> DataFrame:
-    """Broadcast the dimension when ``dim_rows_bound`` proves it small, else ``skew_join``."""
+    """Broadcast the dimension when its measured size is small, else ``skew_join``.
+
+    It is measured only if ``dim_rows_bound`` says that it may be small.
+    """
     limit = broadcast_max_rows if broadcast_max_rows is not None else BROADCAST_MAX_ROWS
-    if dim_rows_bound is not None and dim_rows_bound <= limit:
+    if dim_rows_bound is not None and dim_rows_bound <= limit and measured_bytes(dim) <= BROADCAST_MAX_BYTES:
         return facts.join(F.broadcast(dim), key, how)
     return skew_join(facts, dim, key, how, salt_columns=salt_columns)
 

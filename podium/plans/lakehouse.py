@@ -13,10 +13,11 @@ from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.utils import AnalysisException
 
 from podium import config
 from podium.plans import gold
@@ -133,7 +134,7 @@ def gold_audit(spark: SparkSession, lake: str, names: Sequence[str] = config.GOL
         try:
             table = read_back(spark, layer_path(lake, "gold", name))
             return name, True, table.agg(F.count(F.lit(1))).first()[0]
-        except AnalysisException:
+        except (PySparkException, Py4JJavaError):  # missing, or damaged files
             return name, False, None
 
     with ThreadPoolExecutor(max_workers=max(1, len(names))) as pool:
@@ -195,7 +196,8 @@ def layer_storage(spark: SparkSession, lake: str, refresh: DataFrame) -> DataFra
         .load(lake)
         .select("path", "length")
     )
-    layer = F.regexp_extract("path", r"/(bronze|silver|gold)/", 1)
+    # The last such folder is the layer; the lake itself may lie below one of that name.
+    layer = F.regexp_extract("path", r"^.*/(bronze|silver|gold)/", 1)
     per_layer = files.groupBy(layer.alias("layer")).agg(
         F.count(F.lit(1)).alias("data_files"), F.sum("length").alias("bytes")
     )

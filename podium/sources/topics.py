@@ -31,15 +31,19 @@ def read_topic_log(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 
 def stream_topic_log(spark: SparkSession, root: str, name: str, files_per_trigger: int | None = None) -> DataFrame:
-    """A stored topic log as a streaming DataFrame (file source over ``<root>``).
+    """A stored topic log as a streaming DataFrame.
 
-    Only files named ``<name>.parquet`` are picked up, so several logs can share a folder;
-    new files appearing later are consumed by later micro-batches.
+    The log ``<root>/<name>.parquet`` is one file or a folder of files; new files that
+    appear in the folder are consumed by later micro-batches.
     """
-    reader = spark.readStream.schema(TOPIC_SCHEMA).option("pathGlobFilter", f"{name}.parquet")
+    reader = spark.readStream.schema(TOPIC_SCHEMA)
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
-    return reader.parquet(root)
+    path = f"{root.rstrip('/')}/{name}.parquet"
+    files = spark.read.schema(TOPIC_SCHEMA).parquet(path).inputFiles()
+    if len(files) == 1 and files[0].endswith(f"/{name}.parquet"):  # file streams read folders only
+        return reader.option("pathGlobFilter", f"{name}.parquet").parquet(root)
+    return reader.parquet(path)
 
 
 def kafka_topic(spark: SparkSession, servers: str, topic: str, starting_offsets: str = "latest") -> DataFrame:

@@ -16,7 +16,7 @@ from podium.operators.ranking import rank_rows
 from podium.session import run_dir
 from podium.sources.tables import read_table
 from podium.sources.topics import read_topic_log, stream_topic_log
-from podium.streaming.medal_stats import enriched_medal_rows
+from podium.streaming.medal_stats import enriched_medal_rows, history_hot
 from podium.streaming.messages import decode_outcomes, decode_podium_rows
 from podium.streaming.serving import batch_writer, last_batch, latest_rows, read_log
 
@@ -34,13 +34,14 @@ def country_medal_counts(rows: DataFrame, country: str = "country_noc", medal: s
     return g.withColumn("total", F.col("gold") + F.col("silver") + F.col("bronze"))
 
 
-def run_live_leaderboard(messages: DataFrame, athletes: DataFrame, board_path: str, checkpoint: str, trigger=None):
+def run_live_leaderboard(messages: DataFrame, athletes: DataFrame, board_path: str, checkpoint: str, trigger=None, hot: DataFrame | None = None):
     """Keep a ranked medal table of all countries current as result messages arrive.
 
     Complete output mode re-emits every country on each trigger; each emitted table is
-    ranked and written as the newest version of the board.
+    ranked and written as the newest version of the board. ``hot`` names athletes to cut into
+    pieces when the athlete table is too large to broadcast.
     """
-    counts = country_medal_counts(enriched_medal_rows(messages, athletes))
+    counts = country_medal_counts(enriched_medal_rows(messages, athletes, hot))
     writer = counts.writeStream.outputMode("complete").option("checkpointLocation", checkpoint)
     writer = writer.trigger(processingTime=trigger) if trigger else writer.trigger(availableNow=True)
     return writer.foreachBatch(batch_writer(board_path, lambda b: _ranked(b, []))).start()
@@ -48,11 +49,13 @@ def run_live_leaderboard(messages: DataFrame, athletes: DataFrame, board_path: s
 
 def live_medal_leaderboard_job(spark: SparkSession, root: str) -> DataFrame:
     base = run_dir(spark, "live_medal_leaderboard")
+    athletes = read_table(spark, root, "athlete_dim")
     query = run_live_leaderboard(
         stream_topic_log(spark, root, "medal_messages"),
-        read_table(spark, root, "athlete_dim"),
+        athletes,
         f"{base}/board",
         f"{base}/checkpoint",
+        hot=history_hot(spark, root, athletes),
     )
     query.awaitTermination()
     return last_batch(read_log(spark, f"{base}/board")).select("country", "gold", "silver", "bronze", "total", "rank")

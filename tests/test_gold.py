@@ -33,7 +33,7 @@ def test_salted_join_on_real_tables_matches_reference_sql(spark, data_dir, monke
     athletes, results = silver.load_silver(spark, root)
     splits = joins.hot_key_splits(results, "athlete_id", hot_rows=500)
     # The team placeholder athlete owns about a tenth of the rows, so it must be cut.
-    assert splits and max(splits.values()) >= 4
+    assert max(r["_pieces"] for r in splits.collect()) >= 4
     monkeypatch.setattr(joins, "HOT_KEY_ROWS", 500)
     joined = gold.results_with_athletes(results, athletes, athlete_rows_bound=None)
     plan = joined._jdf.queryExecution().executedPlan().toString()

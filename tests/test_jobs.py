@@ -2,6 +2,7 @@
 upserts and reloads are idempotent, and the quality gate blocks bad input."""
 
 import tempfile
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -114,6 +115,26 @@ def test_gold_audit_flags_missing_tables(spark):
     assert all(r.row_count is None for r in rows.values())
 
 
+def test_gold_audit_flags_damaged_tables(spark):
+    lake = tempfile.mkdtemp(prefix="audit-damaged-")
+    names = ["country_analytics", "medal_trends"]
+    for name in names:
+        spark.range(50).coalesce(1).write.parquet(f"{lake}/gold/{name}")
+    folder = Path(lake, "gold", "medal_trends")
+    part = next(folder.glob("part-*.parquet"))
+    part.write_bytes(part.read_bytes()[:60])
+    rows = {r.table_name: (r.readable, r.row_count) for r in lakehouse.gold_audit(spark, lake, names).collect()}
+    assert rows == {"country_analytics": (True, 50), "medal_trends": (False, None)}
+
+
+def test_layer_storage_of_a_lake_below_a_folder_named_gold(spark):
+    lake = tempfile.mkdtemp(prefix="layers-") + "/gold/lake"
+    for layer in ("bronze", "silver", "gold"):
+        spark.range(3).coalesce(1).write.parquet(f"{lake}/{layer}/t")
+    refresh = spark.createDataFrame([(x, "t", 3) for x in ("bronze", "silver", "gold")], "layer string, table_name string, row_count long")
+    assert {r.layer: r.data_files for r in lakehouse.layer_storage(spark, lake, refresh).collect()} == {"bronze": 1, "silver": 1, "gold": 1}
+
+
 def test_layer_storage_report_counts_tables(spark, sf001):
     rows = {r.layer: r for r in lakehouse.layer_storage_report_job(spark, sf001).collect()}
     assert (rows["bronze"].tables, rows["silver"].tables, rows["gold"].tables) == (2, 2, 6)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from podium.functions.columns import clean_text, exact_ratio, iso_utc_timestamp, within
 from podium.operators.dedup import dedup_latest
-from podium.operators.joins import hot_key_splits, join_dimension, skew_join
+from podium.operators.joins import hot_key_splits, join_dimension, join_measured, skew_join
 from podium.operators.ranking import global_row_number, running_max_before
 
 
@@ -69,12 +69,27 @@ def skewed(spark):
 @pytest.mark.parametrize("how", ["inner", "left", "left_anti"])
 def test_skew_join_equals_plain_join(skewed, how):
     facts, dim = skewed
-    assert hot_key_splits(facts, "k", hot_rows=50) == {7: 11}
+    assert [tuple(r) for r in hot_key_splits(facts, "k", hot_rows=50).collect()] == [(7, 11)]
     salted = skew_join(facts, dim, "k", how, hot_rows=50, salt_columns=["id"])
     plain = facts.join(dim, "k", how)
     assert sorted(salted.collect(), key=repr) == sorted(plain.collect(), key=repr)
 
 
+def test_every_hot_key_is_cut(spark):
+    facts = spark.range(4_500).selectExpr("id", "id % 1500 AS k")
+    splits = hot_key_splits(facts, "k", hot_rows=2)
+    assert splits.count() == 1_500 and splits.where("_pieces != 2").isEmpty()
+    dim = spark.range(1_500).selectExpr("id AS k", "-id AS label")
+    joined = skew_join(facts, dim, "k", splits=splits)
+    assert joined.count() == 4_500 and joined.where("k != -label").isEmpty()
+
+
+def test_join_measured_gives_the_same_rows_either_way(skewed):
+    facts, dim = skewed
+    wide, small = (join_measured(facts, dim, "k", "left", max_bytes=n) for n in (0, 10_000))
+    assert sorted(wide.collect(), key=repr) == sorted(small.collect(), key=repr)
+
+
 def test_broadcast_dimension_equals_plain_join(skewed):
     facts, dim = skewed
     small = join_dimension(facts, dim, "k", dim_rows_bound=4)

@@ -9,11 +9,12 @@ from datetime import datetime, timezone
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
 from podium.sources.tables import read_table
 from podium.sources.topics import TOPIC_SCHEMA, read_topic_log, stream_topic_log
-from podium.streaming import medal_stats, replay
+from podium.streaming import leaderboards, medal_stats, profiles, replay, serving
 from podium.streaming.serving import batch_writer, latest_rows, read_log
 
 
@@ -153,21 +154,34 @@ def test_stream_of_topic_equals_batch_enrichment(spark, sf001):
     assert read_topic_log(spark, sf001, "medal_messages").count() >= batch.count()
 
 
+@pytest.mark.parametrize("job", [
+    medal_stats.stream_medal_stats_job, leaderboards.live_medal_leaderboard_job, profiles.athlete_latest_status_job,
+    leaderboards.ceremony_medal_table_job,
+])
+def test_topics_stored_as_folders_stream_the_same_rows(spark, sf001, job):
+    root = tempfile.mkdtemp(prefix="folder-topics-")
+    for name in ("medal_messages", "profile_messages", "ceremony_messages", "athlete_dim"):
+        spark.read.parquet(f"{sf001}/{name}.parquet").repartition(3).write.parquet(f"{root}/{name}.parquet")
+    one, many = (job(spark, path).drop("processed_time") for path in (sf001, root))
+    rounded = [[tuple(round(x, 6) if isinstance(x, float) else x for x in r) for r in df.collect()] for df in (one, many)]
+    assert sorted(rounded[0], key=repr) == sorted(rounded[1], key=repr)
+
+
 def test_stream_with_large_athlete_table_cuts_hot_athletes(spark, sf001):
     base = tempfile.mkdtemp(prefix="stream-hot-")
     history = read_topic_log(spark, sf001, "medal_messages")
     hot = medal_stats.hot_athletes_in_history(history)
-    assert hot == {}
+    assert hot.isEmpty()
     from podium.operators.joins import hot_key_splits
     from podium.streaming.messages import decode_medal_messages, medal_rows
 
     hot = hot_key_splits(medal_rows(decode_medal_messages(history)).select("athlete_id"), "athlete_id", hot_rows=20)
-    assert hot
+    assert not hot.isEmpty()
     stream = stream_topic_log(spark, sf001, "medal_messages")
     athletes = read_table(spark, sf001, "athlete_dim")
     # Broadcast is ruled out so that the salted stream-to-table join is used.
     enriched = medal_stats.enrich_with_athletes(
-        medal_rows(decode_medal_messages(stream)), athletes, broadcast_max_rows=0, hot=hot
+        medal_rows(decode_medal_messages(stream)), athletes, broadcast_max_bytes=0, hot=hot
     )
     q = enriched.writeStream.option("checkpointLocation", f"{base}/ck").trigger(availableNow=True).foreachBatch(
         batch_writer(f"{base}/rows")).start()
@@ -177,6 +191,17 @@ def test_stream_with_large_athlete_table_cuts_hot_athletes(spark, sf001):
     assert sorted(streamed.collect(), key=repr) == sorted(batch.collect(), key=repr)
 
 
+def test_serving_table_outlives_its_retired_batches(spark):
+    base = tempfile.mkdtemp(prefix="retired-")
+    rows = spark.createDataFrame([("a", 1), ("b", 2)], "k string, v int")
+    rows.write.parquet(f"{base}/log/batch_id=0")
+    assert serving.compact(spark, f"{base}/log", ["k"]) == 0
+    assert serving.compact(spark, f"{base}/log", ["k"]) == 0
+    # What is left once the owner of the storage has removed every batch: the snapshot alone.
+    spark.read.parquet(f"{base}/log_compacted").write.partitionBy("through").parquet(f"{base}/kept_compacted")
+    assert sorted(serving.serving_view(spark, f"{base}/kept", ["k"]).collect()) == sorted(rows.collect())
+
+
 def test_compacted_serving_log_reads_the_same(spark):
     from podium.streaming.serving import compact, serving_view
 
