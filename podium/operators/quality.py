@@ -52,11 +52,13 @@ def column_completeness(df: DataFrame, minimum: float) -> DataFrame:
 def duplicate_keys(df: DataFrame, key: str, extra: Sequence = ()) -> DataFrame:
     """Non-NULL keys held by two or more rows, with their row and distinct-row counts.
 
-    Identical rows are first collapsed by grouping on every column (NULLs and NaNs group
-    together), so ``distinct_rows`` compares whole rows null-safely. ``extra`` adds more
-    aggregates over the collapsed rows.
+    Keys are counted first, and whole rows are read only for those that repeat. Identical
+    rows are then collapsed by grouping on every column (NULLs and NaNs group together), so
+    ``distinct_rows`` compares whole rows null-safely. ``extra`` adds more aggregates over
+    the collapsed rows.
     """
-    collapsed = df.where(F.col(key).isNotNull()).groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_copies"))
+    repeated = df.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_n")).where("_n >= 2").select(key)
+    collapsed = df.join(repeated, key, "left_semi").groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_copies"))
     return (
         collapsed.groupBy(key)
         .agg(

@@ -24,7 +24,7 @@ from podium.plans import gold
 from podium.plans.quality import bronze_validation
 from podium.plans.silver import quality_gate, silver_athletes, silver_results
 from podium.session import run_dir
-from podium.sources.csv import ATHLETE_LANDING_SCHEMA, RESULT_LANDING_SCHEMA, read_csv, write_csv
+from podium.sources.csv import ATHLETE_LANDING_SCHEMA, CSV_OPTIONS, RESULT_LANDING_SCHEMA, read_csv, write_csv
 from podium.sources.lakehouse import read_back, write_observed, write_table
 from podium.sources.tables import read_table, table_path
 
@@ -61,6 +61,36 @@ def bronze_ingest(
     return write_observed(rows, layer_path(lake, "bronze", table))
 
 
+def warn_of_missing_ids(profile: DataFrame) -> list:
+    """Log the bronze tables that hold rows without an athlete id; returns the profile's rows."""
+    rows = profile.collect()
+    for row in rows:
+        if row["null_athlete_ids"]:
+            log.warning("%s: %d rows without athlete_id", row["table_name"], row["null_athlete_ids"])
+    return rows
+
+
+def landing_to_bronze(spark: SparkSession, landing: str, lake: str, as_of: datetime = config.DEFAULT_AS_OF) -> list:
+    """Land ``<landing>/<table>.csv`` of both bronze tables, then validate them (warnings only).
+
+    The headers of both files are checked first, so a missing column leaves both tables
+    as they were. Columns may stand in any order, and others are ignored. Returns the
+    validation's rows.
+    """
+    files = {}
+    for table, schema in BRONZE_SCHEMAS.items():
+        path = f"{landing.rstrip('/')}/{table}.csv"
+        found = spark.read.options(**CSV_OPTIONS).csv(path).columns
+        missing = set(schema.names) - set(found)
+        if missing:
+            raise ValueError(f"{path} lacks required columns: {sorted(missing)}")
+        in_file = [schema[name] if name in schema.names else T.StructField(name, T.StringType()) for name in found]
+        files[table] = read_csv(spark, path, T.StructType(in_file))
+    for table, rows in files.items():
+        bronze_ingest(rows, lake, table, as_of, f"{table}.csv")
+    return warn_of_missing_ids(bronze_validation(*[read_back(spark, layer_path(lake, "bronze", t)) for t in files]))
+
+
 def silver_publish(
     athletes_bronze: DataFrame,
     results_bronze: DataFrame,
@@ -161,10 +191,7 @@ def daily_refresh(
     A failing step raises and later layers are left untouched. Returns one row per table
     with its layer and row count. Streaming checkpoints are never touched.
     """
-    profile = bronze_validation(athletes_bronze, results_bronze).collect()
-    for row in profile:
-        if row["null_athlete_ids"]:
-            log.warning("%s: %d rows without athlete_id", row["table_name"], row["null_athlete_ids"])
+    profile = warn_of_missing_ids(bronze_validation(athletes_bronze, results_bronze))
     silver = silver_publish(athletes_bronze, results_bronze, lake, as_of).collect()
     silver_athletes_table = read_back(spark, layer_path(lake, "silver", "athlete_bio"))
     silver_results_table = read_back(spark, layer_path(lake, "silver", "athlete_event_results"))

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from podium import config
-from podium.plans.reports import medal_counts, medal_rank_positions, orphan_events
+from podium.plans.reports import medal_counts, medal_rank_positions
 from podium.plans.silver import silver_athletes
 from podium.session import run_dir
 from podium.sources.tables import read_table
@@ -71,8 +71,8 @@ def serving_reload(
     Returns the row count of each served table, read back after the commit.
     """
     spark = roster.sparkSession
-    orphans = orphan_events(events, roster).select("event_id")
-    loadable = events.join(orphans, "event_id", "left_anti")
+    known = F.col("athlete_id").isNull()
+    loadable = events.where(known).unionByName(events.join(roster.select("athlete_id"), "athlete_id", "left_semi").select(*events.columns))
     summary = medal_rank_positions(medal_counts(events)).withColumn("created_at", F.lit(as_of))
     tables = {"athlete_bio": roster, "athlete_events": loadable, "medal_summary": summary}
     n = commit_snapshot(spark, serving, tables, as_of)

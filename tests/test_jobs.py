@@ -115,6 +115,22 @@ def test_gold_audit_flags_missing_tables(spark):
     assert all(r.row_count is None for r in rows.values())
 
 
+def test_a_missing_landing_column_leaves_both_bronze_tables(spark):
+    base = tempfile.mkdtemp(prefix="landing-")
+    Path(base, "athlete_bio.csv").write_text('sport,athlete_id,name,sex,country_noc,height,weight,age,note\n"a ""b"",\nc",1,x,F,PER,NaN,60,30,n\n')
+    header = "result_id,athlete_id,sport,medal,timestamp,event_year,season"
+    Path(base, "athlete_event_results.csv").write_text(header.replace(",medal", "") + "\n")
+    with pytest.raises(ValueError, match="medal"):
+        lakehouse.landing_to_bronze(spark, base, f"{base}/lake")
+    assert not Path(base, "lake").exists()
+    Path(base, "results").mkdir()
+    Path(base, "results", "athlete_bio.csv").write_text(Path(base, "athlete_bio.csv").read_text())
+    Path(base, "results", "athlete_event_results.csv").write_text(header + "\n7,,Judo,nan,bad,2020,\n")
+    rows = lakehouse.landing_to_bronze(spark, f"{base}/results", f"{base}/lake")
+    assert [r["null_athlete_ids"] for r in rows] == [0, 1]
+    assert spark.read.parquet(f"{base}/lake/bronze/athlete_bio").first()["sport"] == 'a "b",\nc'
+
+
 def test_gold_audit_flags_damaged_tables(spark):
     lake = tempfile.mkdtemp(prefix="audit-damaged-")
     names = ["country_analytics", "medal_trends"]

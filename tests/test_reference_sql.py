@@ -2,7 +2,7 @@
 
 import pytest
 
-from podium.plans import gold, quality, reports, silver
+from podium.plans import gold, quality, reports, restated, silver
 from podium.plans.sql import reference_sql
 from tests.compare import assert_same_rows, duck
 
@@ -46,6 +46,12 @@ def test_matches_reference_sql(spark, data_dir, name, folder):
     assert_same_rows(JOBS[name](spark, root), duck(root), reference_sql(name))
 
 
+@pytest.mark.parametrize("folder", ["sf0.001", "sf0.01", "odd"])
+def test_restated_medals_match_reference_sql(spark, data_dir, folder):
+    root = f"{data_dir}/{folder}"
+    assert_same_rows(restated.country_medals_restated_job(spark, root), duck(root), reference_sql("country_medals_restated"))
+
+
 @pytest.mark.parametrize("name", ["country_analytics", "medal_trends", "athlete_performance_summary"])
 def test_marts_on_odd_tables(spark, data_dir, name):
     root = f"{data_dir}/odd"
