@@ -78,8 +78,11 @@ def test_restart_from_checkpoint_equals_uninterrupted_run(spark):
     base = tempfile.mkdtemp(prefix="stream-restart-")
     batches = [[(1, f"2026-07-10T10:0{i}:00"), (1, f"2026-07-10T10:0{i}:30")] for i in range(4)]
     _write_log_files(f"{base}/log", batches[:2])
-    reader = lambda: spark.readStream.schema(TOPIC_SCHEMA).option("maxFilesPerTrigger", 1).option(
-        "recursiveFileLookup", "true").parquet(f"{base}/log")
+
+    def reader():
+        files = spark.readStream.schema(TOPIC_SCHEMA).option("maxFilesPerTrigger", 1)
+        return files.option("recursiveFileLookup", "true").parquet(f"{base}/log")
+
     q = medal_stats.run_medal_stats(reader(), _dim(spark), f"{base}/serving", f"{base}/ck", trigger=None)
     q.awaitTermination()
     first = read_log(spark, f"{base}/serving").count()
