@@ -145,3 +145,8 @@ def all_not_null(columns: Iterable[str]) -> Column:
     """True when every listed column is non-NULL."""
     names = list(columns)
     return F.expr(" AND ".join(f"{sql_name(c)} IS NOT NULL" for c in names)) if names else F.lit(True)
+
+
+def nulls_last(*names: str) -> Column:
+    """A struct of the columns that sorts by them in turn, ascending with NULL after all values."""
+    return F.struct(*[part for name in names for part in (F.col(name).isNull().alias(f"{name}_missing"), F.col(name))])

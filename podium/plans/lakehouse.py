@@ -99,13 +99,13 @@ def silver_publish(
 ) -> DataFrame:
     """Clean both bronze tables, gate them, then overwrite both silver tables.
 
-    The gate is one aggregate per table over the cleaned data, which is kept in memory
-    (spilling to disk) so the writes reuse it. A failed gate raises before either write.
-    Results are written one folder per event year, NULL years included.
+    The gate is one aggregate per table, and a failed one raises before either write. For
+    results it scans two columns, so they are not kept for the write; athletes are, since
+    they cost a shuffle. Results are written one folder per event year, NULL years included.
     """
     spark = athletes_bronze.sparkSession
     athletes = silver_athletes(athletes_bronze, as_of).persist()
-    results = silver_results(results_bronze, as_of).persist()
+    results = silver_results(results_bronze, as_of)
     try:
         gate = quality_gate(athletes, results).collect()
         if not all(r["passed"] for r in gate):
@@ -118,7 +118,6 @@ def silver_publish(
         r_rows = write_observed(results.hint("rebalance", "event_year"), r_path, partition_by=["event_year"])
     finally:
         athletes.unpersist()
-        results.unpersist()
     years = read_back(spark, r_path).select("event_year").distinct().count()
     schema = "table_name string, row_count bigint, partitions bigint"
     return spark.createDataFrame([("athlete_bio", a_rows, 0), ("athlete_event_results", r_rows, years)], schema)

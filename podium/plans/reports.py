@@ -59,7 +59,7 @@ def sport_summary(events: DataFrame, roster: DataFrame) -> DataFrame:
     """Per roster sport: athletes with results, mean, best (lowest) and worst result, medals."""
     joined = _per_athlete(events).join(roster.select("athlete_id", "sport"), "athlete_id")
     g = joined.groupBy("sport").agg(
-        F.count_distinct("athlete_id").alias("total_athletes"),
+        F.count(F.lit(1)).alias("total_athletes"),
         F.sum("result_sum").alias("_sum"),
         F.sum("result_n").alias("_n"),
         F.min("result_min").alias("best_result"),
@@ -153,7 +153,7 @@ def sport_participation(roster: DataFrame, events: DataFrame) -> DataFrame:
     per_athlete = _per_athlete(events).select("athlete_id", "events", "medals")
     joined = roster.select("athlete_id", "sport").join(per_athlete, "athlete_id", "left")
     return joined.groupBy("sport").agg(
-        F.count_distinct("athlete_id").alias("athletes"),
+        F.count(F.lit(1)).alias("athletes"),
         F.coalesce(F.sum("events"), F.lit(0)).cast("bigint").alias("events"),
         F.coalesce(F.sum("medals"), F.lit(0)).cast("bigint").alias("medals"),
     )
@@ -272,7 +272,7 @@ def report_orphan_events_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def report_tables(roster: DataFrame, events: DataFrame, folder: str) -> DataFrame:
-    """The report job: enrich both tables, build four reports and write each as CSV.
+    """The report job: enrich both tables, build four reports from them and write all six as CSV.
 
     Incomplete rows are dropped (a missing medal only means no medal), text is
     upper-cased, athletes gain BMI and results year and month. Returns each written
@@ -284,6 +284,8 @@ def report_tables(roster: DataFrame, events: DataFrame, folder: str) -> DataFram
     athletes = athletes_enriched(roster)
     results = events_enriched(events)
     tables = {
+        "athletes_enriched": athletes,
+        "events_enriched": results,
         "medal_counts": medal_counts(results),
         "country_summary": country_summary(results),
         "sport_summary": sport_summary(results, athletes),

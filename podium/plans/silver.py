@@ -37,13 +37,18 @@ RESULT_COLUMNS = (
 )
 
 
-def silver_athletes(bronze: DataFrame, as_of: datetime = config.DEFAULT_AS_OF) -> DataFrame:
-    """Clean, deduplicate and score bronze athlete rows: one row per athlete id."""
-    df = (
+def clean_athletes(bronze: DataFrame) -> DataFrame:
+    """Bronze athlete rows with clean text, recoded sex and plausible measurements; every row stays."""
+    return (
         bronze.transform(clean_text_columns, config.ATHLETE_TEXT_COLUMNS)
         .transform(recode_columns, {"sex": config.SEX_CODES})
         .transform(null_out_of_range, config.ATHLETE_RANGES)
     )
+
+
+def silver_athletes(bronze: DataFrame, as_of: datetime = config.DEFAULT_AS_OF) -> DataFrame:
+    """Clean, deduplicate and score bronze athlete rows: one row per athlete id."""
+    df = clean_athletes(bronze)
     if "ingestion_timestamp" in df.columns:
         ties = [c for c in config.ATHLETE_TIE_ORDER if c in df.columns]
         df = dedup_latest(df, ["athlete_id"], ["ingestion_timestamp"], ties)

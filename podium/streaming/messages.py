@@ -219,11 +219,12 @@ def topic_health(log: DataFrame, name: str) -> DataFrame:
     """One row for a topic log: records, malformed JSON, valid JSON that is not an object,
     and replayed copies (records repeating an earlier key and value under a new offset).
 
-    Replays are counted as records minus distinct (key, value) pairs: one partial
-    aggregate per pair, then a global sum, so a much-replayed message stays map-side.
+    Replays are counted as records minus distinct pairs of key and value, known by the
+    value's digest: one partial aggregate per pair, then a global sum, so a much-replayed
+    message stays map-side and no text is shuffled.
     """
-    parsed = log.select("key", "value", record("value").alias("_v"))
-    per_record = parsed.groupBy("key", "value").agg(
+    parsed = log.select("key", F.md5("value").alias("digest"), record("value").alias("_v"))
+    per_record = parsed.groupBy("key", "digest").agg(
         F.count(F.lit(1)).alias("copies"),
         F.max(F.col("_v").isNull().cast("int")).alias("malformed"),
         F.max((~is_object(F.col("_v")) & F.col("_v").isNotNull()).cast("int")).alias("non_object"),

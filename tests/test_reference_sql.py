@@ -2,7 +2,7 @@
 
 import pytest
 
-from podium.plans import gold, quality, reports, restated, silver
+from podium.plans import gold, history, quality, rejects, reports, restated, silver
 from podium.plans.sql import reference_sql
 from tests.compare import assert_same_rows, duck
 
@@ -18,7 +18,9 @@ JOBS = {
     "athlete_column_completeness": quality.athlete_column_completeness_job,
     "result_column_completeness": quality.result_column_completeness_job,
     "latest_athlete_rows": quality.latest_athlete_rows_job,
-    "athlete_reload_changes": quality.athlete_reload_changes_job,
+    "athlete_reload_changes": history.athlete_reload_changes_job,
+    "athlete_history": history.athlete_history_job,
+    "silver_rejects": rejects.silver_rejects_job,
     "orphan_results": quality.orphan_results_job,
     "athletes_without_results": quality.athletes_without_results_job,
     "report_medal_counts": reports.report_medal_counts_job,
