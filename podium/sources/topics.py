@@ -7,6 +7,8 @@ on a cluster with the Kafka connector, straight from the broker.
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -46,6 +48,25 @@ def stream_topic_log(spark: SparkSession, root: str, name: str, files_per_trigge
     return reader.parquet(path)
 
 
+def write_topic_log(messages: DataFrame, root: str, name: str, sent_at: datetime, partitions: int = 8) -> None:
+    """Publish ``key`` and ``value`` to a new stored topic log, which readers may batch or stream.
+
+    ``seq`` numbers the messages from 1 and gives their offsets. Messages of one key share a
+    partition. Fails when the log exists.
+    """
+    partition = F.pmod(F.xxhash64("key"), F.lit(partitions)).cast("int").alias("partition")
+    offset = (F.col("seq") - 1).alias("offset")
+    log = messages.select("key", "value", F.lit(name).alias("topic"), partition, offset, F.lit(sent_at).alias("kafka_timestamp"))
+    log.write.parquet(f"{root.rstrip('/')}/{name}.parquet")
+
+
+def land_stream(rows: DataFrame, path: str, checkpoint: str) -> DataFrame:
+    """Append what a stream holds by now to a table, each row once, and read the table."""
+    writer = rows.writeStream.format("parquet").option("path", path).option("checkpointLocation", checkpoint)
+    writer.trigger(availableNow=True).start().awaitTermination()
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def kafka_topic(spark: SparkSession, servers: str, topic: str, starting_offsets: str = "latest") -> DataFrame:
     """A Kafka topic as a streaming topic log; tolerates offsets lost to retention.
 

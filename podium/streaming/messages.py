@@ -99,6 +99,15 @@ def outcome_value(kind: Column, text: Column) -> Column:
     return F.when(kind == "time", as_time).when(kind == "score", as_number)
 
 
+def exact_outcome(kind: Column, text: Column) -> Column:
+    """``outcome_value`` as an exact decimal, so that '2:13.56' equals '133.56'."""
+    minutes = F.regexp_extract(text, _MINUTES_TEXT, 1).try_cast("decimal(12,0)")
+    seconds = F.regexp_extract(text, _MINUTES_TEXT, 2).try_cast("decimal(20,18)")
+    as_time = (minutes * F.lit(60)).cast("decimal(15,0)") + seconds
+    as_number = text.try_cast("decimal(38,18)")
+    return F.when((kind == "time") & text.rlike(_MINUTES_TEXT), as_time.cast("decimal(38,18)")).otherwise(as_number)
+
+
 def decode_outcomes(log: DataFrame) -> DataFrame:
     """Event outcomes with one typed outcome from ``time``, ``score`` or ``result``."""
     log, v = _parsed(log)
