@@ -10,7 +10,7 @@ from podium.session import run_dir
 from podium.sources.tables import read_table
 from podium.sources.topics import read_topic_log, stream_topic_log
 from podium.streaming.messages import decode_profile_updates
-from podium.streaming.serving import batch_writer, latest_rows, read_log
+from podium.streaming.serving import batch_writer, serving_view
 
 STATUS_COLUMNS = ("athlete_id", "name", "country", "sport", "status", "updated_at", "update_count")
 
@@ -44,7 +44,7 @@ def athlete_latest_status_job(spark: SparkSession, root: str) -> DataFrame:
     base = run_dir(spark, "athlete_latest_status")
     query = run_latest_status(stream_topic_log(spark, root, "profile_messages"), f"{base}/status", f"{base}/checkpoint")
     query.awaitTermination()
-    return latest_rows(read_log(spark, f"{base}/status"), ["athlete_id"]).select(*STATUS_COLUMNS)
+    return serving_view(spark, f"{base}/status", ["athlete_id"]).select(*STATUS_COLUMNS)
 
 
 def refresh_from_updates(athletes: DataFrame, status: DataFrame) -> DataFrame:

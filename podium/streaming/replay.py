@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,7 +10,14 @@ from pyspark.sql import functions as F
 from podium.config import DEFAULT_AS_OF
 from podium.functions.columns import iso_utc_timestamp
 from podium.operators.ranking import global_row_number
+from podium.session import run_dir
 from podium.sources.tables import read_table
+from podium.sources.topics import read_topic_log, stream_topic_log, write_topic_log
+from podium.streaming.medal_stats import run_medal_stats, serving_medal_stats
+
+RESULT_TOPIC = "athlete_event_results"
+# Clock of the repeatable replay: when its messages are sent, and the time of undated results.
+REPLAYED_AT = datetime(2026, 7, 10, 8, tzinfo=timezone.utc)
 
 # JSON layout of a replayed message's time: ISO-8601 in UTC with microseconds.
 MESSAGE_TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
@@ -53,36 +60,46 @@ def replay_messages(results: DataFrame, as_of: datetime = DEFAULT_AS_OF) -> Data
     return numbered.select("seq", "key", "value", "athlete_id", "sport", "medal", "event_time")
 
 
-# Samples up to this size are taken as a per-partition top-n merged in one place;
-# larger ones are numbered in a distributed global order instead.
-TOP_N_SAMPLE_MAX = 10_000
-
-
-def publish_replay(messages: DataFrame, servers: str, topic: str = "athlete_event_results") -> None:
-    """Publish replayed messages to the result topic, keyed by athlete id."""
-    from podium.sources.topics import publish_kafka
-
-    publish_kafka(messages.select("key", "value"), servers, topic)
+def published_messages(log: DataFrame) -> DataFrame:
+    """Read replayed messages back from a topic log, as ``replay_messages`` made them."""
+    kind = "athlete_id long, sport string, medal string, timestamp timestamp"
+    fields = F.from_json("value", kind, {"timeZone": "UTC"}).alias("f")
+    return log.select((F.col("offset") + 1).alias("seq"), "key", "value", fields).select(
+        "seq", "key", "value", "f.athlete_id", "f.sport", "f.medal", F.col("f.timestamp").alias("event_time")
+    )
 
 
 def sample_rows(df: DataFrame, n: int, seed: int) -> DataFrame:
     """``min(n, rows)`` rows without replacement, the same for the same input, n and seed.
 
     Rows are ordered by a seeded hash of their content (then the content itself) and the
-    first n are kept. A small n is planned as a per-partition top-n and a merge; a large
-    n never gathers the sample in one place: rows are numbered by a distributed global
-    order and filtered.
+    first n are kept. Rows are numbered in a distributed global order, so that a sample of
+    any size is never gathered in one place.
     """
     scored = df.withColumn("_score", F.xxhash64(F.lit(seed), *df.columns))
     order = ["_score", *df.columns]
-    if n <= TOP_N_SAMPLE_MAX:
-        return scored.orderBy(*order).limit(n).drop("_score")
     numbered = global_row_number(scored, order, "_seq")
     return numbered.where(F.col("_seq") <= n).drop("_score", "_seq")
 
 
 def result_replay_messages_job(spark: SparkSession, root: str) -> DataFrame:
-    return replay_messages(read_table(spark, root, "athlete_event_results"))
+    """Publish every stored medal result to a new result topic and return the topic's messages."""
+    topics = run_dir(spark, "result_replay")
+    write_topic_log(replay_messages(read_table(spark, root, "athlete_event_results")), topics, RESULT_TOPIC, DEFAULT_AS_OF)
+    return published_messages(read_topic_log(spark, topics, RESULT_TOPIC))
+
+
+def medal_stats_from_replay_job(spark: SparkSession, root: str) -> DataFrame:
+    """Publish the stored medal results, consume the topic as a stream and serve its statistics.
+
+    Replayed results may be of any age, so the stream runs without a watermark.
+    """
+    base = run_dir(spark, "medal_stats_replay")
+    write_topic_log(replay_messages(read_table(spark, root, "athlete_event_results"), REPLAYED_AT), base, RESULT_TOPIC, REPLAYED_AT)
+    athletes = read_table(spark, root, "athlete_dim")
+    messages = stream_topic_log(spark, base, RESULT_TOPIC)
+    run_medal_stats(messages, athletes, f"{base}/serving", f"{base}/checkpoint", trigger=None, watermark=None).awaitTermination()
+    return serving_medal_stats(spark, f"{base}/serving").drop("processed_time")
 
 
 def medal_row_sample_job(spark: SparkSession, root: str, n: int = 100, seed: int = 42) -> DataFrame:

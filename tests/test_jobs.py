@@ -218,11 +218,15 @@ def test_report_tables_counts_match_reports(spark, sf001):
     athletes = reports.athletes_enriched(roster)
     results = reports.events_enriched(events)
     assert counts == {
+        "athletes_enriched": athletes.count(),
+        "events_enriched": results.count(),
         "medal_counts": reports.medal_counts(results).count(),
         "country_summary": reports.country_summary(results).count(),
         "sport_summary": reports.sport_summary(results, athletes).count(),
         "top_performers": reports.top_performers(results, athletes).count(),
     }
+    written = spark.read.option("header", True).csv(f"{folder}/athletes_enriched")
+    assert "bmi" in written.columns and written.count() == athletes.count()
     from podium.sources.csv import read_csv
 
     back = read_csv(spark, f"{folder}/top_performers")

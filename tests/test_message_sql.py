@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from podium.plans import lakehouse, serving
 from podium.plans.sql import reference_sql as plan_sql
-from podium.streaming import leaderboards, medal_stats, messages, profiles, records
+from podium.streaming import leaderboards, medal_stats, messages, profiles, records, replay
 from podium.streaming.sql import reference_sql as message_sql
 from tests.compare import assert_same_rows, duck
 
@@ -22,6 +22,8 @@ MESSAGE_JOBS = {
     "ceremony_medal_table": leaderboards.ceremony_medal_table_job,
     "metric_split_rows": messages.metric_split_rows_job,
     "topic_log_health": messages.topic_log_health_job,
+    "medal_stats_late_rows": medal_stats.medal_stats_late_rows_job,
+    "country_rankings_feed": leaderboards.country_rankings_feed_job,
     "event_record_progression": records.event_record_progression_job,
     "outcome_status_at_event": records.outcome_status_at_event_job,
 }
@@ -35,6 +37,7 @@ PUBLISH_JOBS = {
     "daily_lakehouse_refresh": lakehouse.daily_lakehouse_refresh_job,
     "landing_csv_athletes": lakehouse.landing_csv_athletes_job,
     "athlete_dim_upsert": serving.athlete_dim_upsert_job,
+    "medal_stats_from_replay": replay.medal_stats_from_replay_job,
     "report_serving_reload": serving.report_serving_reload_job,
 }
 
