@@ -1,25 +1 @@
-"""Column expressions used by the operators: all built-in Spark functions, no UDFs."""
-
-from podium.functions.columns import (
-    bmi,
-    classify,
-    clean_text,
-    count_where,
-    exact_ratio,
-    iso_utc_timestamp,
-    medal_tally,
-    recode,
-    within,
-)
-
-__all__ = [
-    "bmi",
-    "classify",
-    "clean_text",
-    "count_where",
-    "exact_ratio",
-    "iso_utc_timestamp",
-    "medal_tally",
-    "recode",
-    "within",
-]
+"""Column expressions built from Spark's own functions."""

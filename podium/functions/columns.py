@@ -12,8 +12,6 @@ from collections.abc import Iterable, Mapping, Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from podium.config import MEDALS
-
 ColumnOrName = Column | str
 
 # ISO-8601 date or date-time: "2019-03-02", "2019-03-02 10:11:12", "2019-03-02T10:11:12.250Z".
@@ -105,15 +103,6 @@ def count_where(predicate: Column | str) -> Column:
     return F.count_if(F.coalesce(predicate, F.lit(False)))
 
 
-def medal_tally(medal: str = "medal", is_medalist: str | None = "is_medalist") -> list[Column]:
-    """gold, silver, bronze and total medal counts for ``groupBy().agg()``."""
-    m = sql_name(medal)
-    out = [count_where(f"{m} = {sql_text(v)}").alias(f"{v.lower()}_medals") for v in MEDALS]
-    total = sql_name(is_medalist) if is_medalist is not None else f"{m} IN ({', '.join(map(sql_text, MEDALS))})"
-    out.append(count_where(total).alias("total_medals"))
-    return out
-
-
 def exact_ratio(num: str, den: str, digits: int, scale: int = 1, half_even: bool = False) -> Column:
     """``num * scale / den`` rounded on the exact decimal ratio; NULL when ``den`` is 0 or NULL.
 

@@ -1,7 +1,8 @@
 """Gold layer: the joined result table and the six marts built from it.
 
-Every mart is one ``groupBy().agg()`` over the joined rows, so Spark aggregates each
-partition before the shuffle (a hot athlete or country is reduced map-side). Distinct
+Results are counted per athlete, sport, medal and year before they are joined to athletes,
+so an athlete with very many results is few rows by then. Every mart is one
+``groupBy().agg()`` over these counted rows, or over single joined ones. Distinct
 counts are exact; ``approx_*`` variants use mergeable sketches for very large inputs.
 Ratios are rounded on exact decimals, and the only unpartitioned window (the country
 rank) runs on the aggregated rows, one per country.
@@ -15,9 +16,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from podium import config
-from podium.functions.columns import bmi, classify, count_where, exact_ratio, medal_tally
+from podium.functions.columns import bmi, classify, exact_ratio, sql_text
 from podium.operators.joins import join_dimension
 from podium.operators.ranking import period_growth, rank_rows
+from podium.operators.repeat import repeat_rows
 from podium.plans.silver import load_silver
 from podium.sources.tables import read_table
 
@@ -52,14 +54,41 @@ def results_with_athletes(results: DataFrame, athletes: DataFrame, athlete_rows_
     return joined.select(*JOINED_COLUMNS)
 
 
+def counted_results_with_athletes(results: DataFrame, athletes: DataFrame) -> DataFrame:
+    """What the marts need of ``results_with_athletes``: equal rows once, with their number in ``results``."""
+    counted = results.groupBy("athlete_id", "sport", "medal", "event_year", "is_medalist").agg(F.count(F.lit(1)).alias("results"))
+    dim = athletes.select("athlete_id", "name", "sex", "country_noc", "height", "weight", "data_quality_score")
+    return counted.join(dim, "athlete_id")
+
+
+def _counted(joined: DataFrame) -> DataFrame:
+    return joined if "results" in joined.columns else joined.withColumn("results", F.lit(1).cast("long"))
+
+
+def _events(condition: str = "true") -> F.Column:
+    """Results that meet a condition, over counted rows; 0 for none."""
+    return F.expr(f"coalesce(sum(CASE WHEN {condition} THEN results ELSE 0L END), 0L)")
+
+
+def _mean(column: str) -> F.Column:
+    """Mean over results that have the value; NULL if none has."""
+    return F.try_divide(F.sum(F.col(column) * F.col("results")), F.sum(F.when(F.col(column).isNotNull(), F.col("results"))))
+
+
+def _medal_tally() -> list[F.Column]:
+    """gold, silver, bronze and total medals."""
+    tally = [_events(f"medal = {sql_text(medal)}").alias(f"{medal.lower()}_medals") for medal in config.MEDALS]
+    return [*tally, _events("is_medalist").alias("total_medals")]
+
+
 def athlete_performance_summary(joined: DataFrame, as_of: datetime = config.DEFAULT_AS_OF) -> DataFrame:
     """Per athlete: medal tally, distinct sports, mean measurements, efficiency and tier."""
-    g = joined.groupBy("athlete_id", "name", "sex", "country_noc").agg(
-        F.count(F.lit(1)).alias("total_events"),
+    g = _counted(joined).groupBy("athlete_id", "name", "sex", "country_noc").agg(
+        _events().alias("total_events"),
         F.count_distinct("sport").alias("sports_participated"),
-        *medal_tally(),
-        F.avg("height").alias("height"),
-        F.avg("weight").alias("weight"),
+        *_medal_tally(),
+        _mean("height").alias("height"),
+        _mean("weight").alias("weight"),
         F.max("data_quality_score").alias("data_quality_score"),
     )
     tier = F.when(F.col("gold_medals") >= ELITE_GOLDS, F.lit("Elite")).otherwise(
@@ -76,13 +105,13 @@ def athlete_performance_summary(joined: DataFrame, as_of: datetime = config.DEFA
 
 def country_analytics(joined: DataFrame, as_of: datetime = config.DEFAULT_AS_OF) -> DataFrame:
     """Per country: reach, tally, mean measurements, ratios and a total medal rank."""
-    g = joined.groupBy("country_noc").agg(
+    g = _counted(joined).groupBy("country_noc").agg(
         F.count_distinct("athlete_id").alias("total_athletes"),
         F.count_distinct("sport").alias("sports_represented"),
-        F.count(F.lit(1)).alias("total_events"),
-        *medal_tally(),
-        F.avg("height").alias("avg_height"),
-        F.avg("weight").alias("avg_weight"),
+        _events().alias("total_events"),
+        *_medal_tally(),
+        _mean("height").alias("avg_height"),
+        _mean("weight").alias("avg_weight"),
     )
     g = g.withColumns(
         {
@@ -97,15 +126,15 @@ def country_analytics(joined: DataFrame, as_of: datetime = config.DEFAULT_AS_OF)
 
 def sport_analytics(joined: DataFrame, as_of: datetime = config.DEFAULT_AS_OF) -> DataFrame:
     """Per result sport: reach, rows by sex, medals and competitiveness."""
-    g = joined.groupBy("sport").agg(
+    g = _counted(joined).groupBy("sport").agg(
         F.count_distinct("athlete_id").alias("total_athletes"),
         F.count_distinct("country_noc").alias("countries_represented"),
-        F.count(F.lit(1)).alias("total_events"),
-        count_where("sex = 'Male'").alias("male_participants"),
-        count_where("sex = 'Female'").alias("female_participants"),
-        count_where("is_medalist").alias("total_medals"),
-        F.avg("height").alias("avg_height"),
-        F.avg("weight").alias("avg_weight"),
+        _events().alias("total_events"),
+        _events("sex = 'Male'").alias("male_participants"),
+        _events("sex = 'Female'").alias("female_participants"),
+        _events("is_medalist").alias("total_medals"),
+        _mean("height").alias("avg_height"),
+        _mean("weight").alias("avg_weight"),
     )
     return g.withColumns(
         {
@@ -122,9 +151,10 @@ def medal_trends(joined: DataFrame, as_of: datetime = config.DEFAULT_AS_OF) -> D
     if "event_year" not in joined.columns:
         joined = joined.withColumn("event_year", F.lit(None).cast("int"))
     g = (
-        joined.where(F.col("event_year").isNotNull())
+        _counted(joined)
+        .where(F.col("event_year").isNotNull())
         .groupBy("event_year", "country_noc")
-        .agg(*medal_tally(), F.count_distinct("athlete_id").alias("athletes_count"))
+        .agg(*_medal_tally(), F.count_distinct("athlete_id").alias("athletes_count"))
         .withColumn("created_at", F.lit(as_of))
     )
     return period_growth(g, ["country_noc"], "event_year", "total_medals", "prev_year_medals", "medal_growth", 1)
@@ -132,8 +162,9 @@ def medal_trends(joined: DataFrame, as_of: datetime = config.DEFAULT_AS_OF) -> D
 
 def physical_attributes_analysis(joined: DataFrame, as_of: datetime = config.DEFAULT_AS_OF) -> DataFrame:
     """Per sport, medal and sex: height and weight statistics, BMI of the means and bands."""
+    measured = repeat_rows(_counted(joined), "results")  # a deviation needs single results
     g = (
-        joined.where(F.col("height").isNotNull() & F.col("weight").isNotNull())
+        measured.where(F.col("height").isNotNull() & F.col("weight").isNotNull())
         .groupBy("sport", "medal", "sex")
         .agg(
             F.count(F.lit(1)).alias("athlete_count"),
@@ -161,12 +192,12 @@ def overall_summary(
     joined: DataFrame, as_of: datetime = config.DEFAULT_AS_OF, dataset_name: str = config.DATASET_NAME
 ) -> DataFrame:
     """Exactly one row of totals, also on empty input."""
-    return joined.agg(
+    return _counted(joined).agg(
         F.count_distinct("athlete_id").alias("total_unique_athletes"),
         F.count_distinct("country_noc").alias("total_countries"),
         F.count_distinct("sport").alias("total_sports"),
-        F.count(F.lit(1)).alias("total_events"),
-        count_where("is_medalist").alias("total_medal_events"),
+        _events().alias("total_events"),
+        _events("is_medalist").alias("total_medal_events"),
     ).withColumns({"created_at": F.lit(as_of), "dataset_name": F.lit(dataset_name)})
 
 
@@ -182,22 +213,22 @@ def approx_overall_summary(
     Theta sketches merge map-side like sums, so no per-value shuffle or row expansion is
     needed; below 2^14 distinct values the sketch is exact.
     """
-    return joined.agg(
+    return _counted(joined).agg(
         _approx_distinct("athlete_id").alias("total_unique_athletes"),
         _approx_distinct("country_noc").alias("total_countries"),
         _approx_distinct("sport").alias("total_sports"),
-        F.count(F.lit(1)).alias("total_events"),
-        count_where("is_medalist").alias("total_medal_events"),
+        _events().alias("total_events"),
+        _events("is_medalist").alias("total_medal_events"),
     ).withColumns({"created_at": F.lit(as_of), "dataset_name": F.lit(dataset_name)})
 
 
 def approx_country_reach(joined: DataFrame) -> DataFrame:
     """Per country: sketch-based distinct athletes and sports, exact events and medals."""
-    return joined.groupBy("country_noc").agg(
+    return _counted(joined).groupBy("country_noc").agg(
         _approx_distinct("athlete_id").alias("total_athletes"),
         _approx_distinct("sport").alias("sports_represented"),
-        F.count(F.lit(1)).alias("total_events"),
-        count_where("is_medalist").alias("total_medals"),
+        _events().alias("total_events"),
+        _events("is_medalist").alias("total_medals"),
     )
 
 
@@ -228,6 +259,11 @@ def joined_from_root(spark: SparkSession, root: str, as_of: datetime = config.DE
     return results_with_athletes(results, athletes, bound)
 
 
+def _mart_rows(spark: SparkSession, root: str) -> DataFrame:
+    athletes, results = load_silver(spark, root)
+    return counted_results_with_athletes(results, athletes)
+
+
 # Jobs over a folder of bronze tables (``athlete_bio``, ``athlete_event_results``).
 
 
@@ -236,40 +272,40 @@ def results_with_athletes_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def athlete_performance_summary_job(spark: SparkSession, root: str) -> DataFrame:
-    return athlete_performance_summary(joined_from_root(spark, root))
+    return athlete_performance_summary(_mart_rows(spark, root))
 
 
 def country_analytics_job(spark: SparkSession, root: str) -> DataFrame:
-    return country_analytics(joined_from_root(spark, root))
+    return country_analytics(_mart_rows(spark, root))
 
 
 def sport_analytics_job(spark: SparkSession, root: str) -> DataFrame:
-    return sport_analytics(joined_from_root(spark, root))
+    return sport_analytics(_mart_rows(spark, root))
 
 
 def medal_trends_job(spark: SparkSession, root: str) -> DataFrame:
-    return medal_trends(joined_from_root(spark, root))
+    return medal_trends(_mart_rows(spark, root))
 
 
 def physical_attributes_analysis_job(spark: SparkSession, root: str) -> DataFrame:
-    return physical_attributes_analysis(joined_from_root(spark, root))
+    return physical_attributes_analysis(_mart_rows(spark, root))
 
 
 def overall_summary_job(spark: SparkSession, root: str) -> DataFrame:
-    return overall_summary(joined_from_root(spark, root))
+    return overall_summary(_mart_rows(spark, root))
 
 
 def approx_overall_summary_job(spark: SparkSession, root: str) -> DataFrame:
-    return approx_overall_summary(joined_from_root(spark, root))
+    return approx_overall_summary(_mart_rows(spark, root))
 
 
 def approx_country_reach_job(spark: SparkSession, root: str) -> DataFrame:
-    return approx_country_reach(joined_from_root(spark, root))
+    return approx_country_reach(_mart_rows(spark, root))
 
 
 def country_leaders_job(spark: SparkSession, root: str) -> DataFrame:
-    return country_leaders(country_analytics(joined_from_root(spark, root)))
+    return country_leaders(country_analytics(_mart_rows(spark, root)))
 
 
 def tier_distribution_job(spark: SparkSession, root: str) -> DataFrame:
-    return tier_distribution(athlete_performance_summary(joined_from_root(spark, root)))
+    return tier_distribution(athlete_performance_summary(_mart_rows(spark, root)))

@@ -125,16 +125,15 @@ def silver_publish(
 
 def gold_publish(
     athletes: DataFrame, results: DataFrame, lake: str, as_of: datetime = config.DEFAULT_AS_OF,
-    skip_empty: bool = False, athlete_rows_bound: int | None = None,
+    skip_empty: bool = False,
 ) -> DataFrame:
     """Build the six marts from silver tables and overwrite each gold table.
 
-    The joined rows feed all six marts, so they are persisted once. Empty marts are
-    written with their full schema unless ``skip_empty``. ``athlete_rows_bound`` (an
-    upper bound on silver athletes) lets a small athlete table be broadcast.
+    The counted results feed all six marts, so they are persisted once. Empty marts are
+    written with their full schema unless ``skip_empty``.
     """
     spark = athletes.sparkSession
-    joined = gold.results_with_athletes(results, athletes, athlete_rows_bound).persist()
+    joined = gold.counted_results_with_athletes(results, athletes).persist()
 
     def publish(name: str) -> tuple[str, int]:
         mart = gold.MARTS[name](joined, as_of)
@@ -194,10 +193,7 @@ def daily_refresh(
     silver = silver_publish(athletes_bronze, results_bronze, lake, as_of).collect()
     silver_athletes_table = read_back(spark, layer_path(lake, "silver", "athlete_bio"))
     silver_results_table = read_back(spark, layer_path(lake, "silver", "athlete_event_results"))
-    athlete_rows = next(r["row_count"] for r in silver if r["table_name"] == "athlete_bio")
-    gold_counts = gold_publish(
-        silver_athletes_table, silver_results_table, lake, as_of, athlete_rows_bound=athlete_rows
-    ).collect()
+    gold_counts = gold_publish(silver_athletes_table, silver_results_table, lake, as_of).collect()
     audit = gold_audit(spark, lake).collect()
     unreadable = [r["table_name"] for r in audit if not r["readable"]]
     if unreadable:
@@ -274,10 +270,9 @@ def silver_publish_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _gold_from_root(spark: SparkSession, root: str, lake: str) -> DataFrame:
-    bronze_athletes = read_table(spark, root, "athlete_bio")
-    athletes = silver_athletes(bronze_athletes)
+    athletes = silver_athletes(read_table(spark, root, "athlete_bio"))
     results = silver_results(read_table(spark, root, "athlete_event_results"))
-    return gold_publish(athletes, results, lake, athlete_rows_bound=bronze_athletes.count())
+    return gold_publish(athletes, results, lake)
 
 
 def gold_publish_job(spark: SparkSession, root: str) -> DataFrame:

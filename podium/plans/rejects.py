@@ -8,21 +8,13 @@ from pyspark.sql import functions as F
 from podium import config
 from podium.functions.columns import nulls_last
 from podium.operators.cleaning import clean_text_columns
+from podium.operators.repeat import repeat_rows
 from podium.plans.silver import clean_athletes
 from podium.session import run_dir
 from podium.sources.lakehouse import read_back, write_table
 from podium.sources.tables import read_table
 
 COLUMNS = ("table_name", "result_id", "athlete_id", "reason", "ingestion_timestamp", "source_file")
-# Equal rows are written in lots of this many, so that no list of them grows with their number.
-LOT = 10_000
-
-
-def _repeated(df: DataFrame, times: str) -> DataFrame:
-    """Each row as many times as its column ``times`` says."""
-    lots = df.where(F.col(times) > 0).withColumn("_lot", F.explode(F.sequence(F.lit(0), F.floor((F.col(times) - 1) / LOT))))
-    left = F.least(F.lit(LOT), F.col(times) - F.col("_lot") * LOT).cast("int")
-    return lots.withColumn("_copy", F.explode(F.array_repeat(F.lit(1), left))).drop("_lot", "_copy", times)
 
 
 def athlete_rejects(bronze: DataFrame) -> DataFrame:
@@ -44,7 +36,7 @@ def athlete_rejects(bronze: DataFrame) -> DataFrame:
     lacking = F.when(F.col("best.name").isNull(), "no name").when(F.col("best.sex").isNull(), "no sex")
     unusable = loads.where("newest").withColumn("n", F.lit(1).cast("long")).withColumn("reason", lacking).where("reason IS NOT NULL")
     names = ["athlete_id", "reason", "ingestion_timestamp", "source_file"]
-    return no_id.unionByName(_repeated(older.unionByName(unusable).select(*names, "n"), "n"))
+    return no_id.unionByName(repeat_rows(older.unionByName(unusable).select(*names, "n"), "n"))
 
 
 def result_rejects(bronze: DataFrame) -> DataFrame:

@@ -15,31 +15,22 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from podium import config
 from podium.plans.reports import medal_counts, medal_rank_positions
 from podium.plans.silver import silver_athletes
 from podium.session import run_dir
+from podium.sources.lakehouse import read_written
 from podium.sources.tables import read_table
 from podium.streaming.serving import upsert
 
 COMMITS = "_commits"
 
 
-def _commits(spark: SparkSession, serving: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(f"{serving}/{COMMITS}")
-    except AnalysisException:
-        return None
-
-
 def current_snapshot(spark: SparkSession, serving: str) -> int | None:
     """Number of the newest committed snapshot, or None before the first commit."""
-    commits = _commits(spark, serving)
-    if commits is None:
-        return None
-    return commits.agg(F.max("snapshot")).first()[0]
+    commits = read_written(spark, f"{serving}/{COMMITS}")
+    return commits.agg(F.max("snapshot")).first()[0] if commits else None
 
 
 def read_serving(spark: SparkSession, serving: str, table: str, snapshot: int | None = None) -> DataFrame:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,6 +27,16 @@ def read_back(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def read_written(spark: SparkSession, path: str) -> DataFrame | None:
+    """``read_back``, or None when nothing has been written there; other errors are raised."""
+    try:
+        return read_back(spark, path)
+    except AnalysisException as error:
+        if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):  # no folder, or no file in it
+            return None
+        raise
+
+
 def write_observed(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> int:
     """Write a table and return its row count, measured during the same write.
 

@@ -7,7 +7,8 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from podium.plans import gold, lakehouse, quality, serving, silver
+from podium.operators.repeat import repeat_rows
+from podium.plans import gold, lakehouse, quality, rejects, serving, silver
 from podium.sources.tables import read_table
 
 
@@ -243,3 +244,16 @@ def test_any_athlete_row_is_a_whole_input_row_per_id(spark, data_dir, folder):
     # Every picked row must equal (all columns, NULL-safe) some stored row.
     matched = picked.join(bronze.distinct(), [picked[c].eqNullSafe(bronze[c]) for c in bronze.columns], "left_semi")
     assert matched.count() == picked.count()
+
+
+def test_rejects_and_silver_rows_add_up_to_bronze(spark, data_dir):
+    root = f"{data_dir}/odd"
+    athletes, results = silver.load_silver(spark, root)
+    rejected = {row.table_name: row["count"] for row in rejects.silver_rejects_job(spark, root).groupBy("table_name").count().collect()}
+    for name, table in (("athlete_bio", athletes), ("athlete_event_results", results)):
+        assert table.count() + rejected.get(name, 0) == read_table(spark, root, name).count()
+
+
+def test_rows_repeat_in_lots(spark):
+    found = repeat_rows(spark.createDataFrame([("a", 25_000), ("b", 0), ("c", 10_000)], "k string, n long"), "n")
+    assert sorted(tuple(row) for row in found.groupBy("k").count().collect()) == [("a", 25_000), ("c", 10_000)]

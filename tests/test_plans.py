@@ -51,6 +51,12 @@ def test_result_scans_read_only_needed_columns(spark, sf001):
     assert "timestamp" not in scan and "season" not in scan and "PushedFilters: [IsNotNull(athlete_id)]" in scan
 
 
+def test_results_are_counted_before_they_meet_athletes(spark, sf001):
+    plan = gold.country_analytics_job(spark, sf001)._jdf.queryExecution().optimizedPlan().toString().splitlines()
+    join = next(i for i, line in enumerate(plan) if "Join Inner" in line)
+    assert any("Aggregate [athlete_id" in line and "sport" in line for line in plan[join:])
+
+
 def test_year_filter_prunes_silver_partitions(spark, sf001):
     lake = tempfile.mkdtemp(prefix="prune-")
     lakehouse.silver_publish(read_table(spark, sf001, "athlete_bio"), read_table(spark, sf001, "athlete_event_results"), lake)

@@ -13,8 +13,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from podium.sources.tables import read_table
-from podium.sources.topics import TOPIC_SCHEMA, read_topic_log, stream_topic_log
-from podium.streaming import leaderboards, medal_stats, profiles, replay, serving
+from podium.sources.topics import TOPIC_SCHEMA, read_topic_log, stream_topic_log, write_topic_log
+from podium.streaming import leaderboards, medal_stats, profiles, records, replay, serving
 from podium.streaming.serving import batch_writer, latest_rows, read_log
 
 
@@ -220,3 +220,48 @@ def test_compacted_serving_log_reads_the_same(spark):
     assert after == sorted([("a", 5), ("b", 7), (None, 9)], key=repr)
     assert compact(spark, f"{base}/t", ["k"]) == 2
     assert sorted(serving_view(spark, f"{base}/t", ["k"]).collect(), key=repr) == after
+
+
+def test_medal_stats_go_to_any_sink(spark):
+    base = tempfile.mkdtemp(prefix="stream-sink-")
+    _write_log_files(f"{base}/log", [[(1, "2026-07-10T10:01:00"), (1, "2026-07-10T10:02:00")]])
+    messages = spark.readStream.schema(TOPIC_SCHEMA).option("recursiveFileLookup", "true").parquet(f"{base}/log")
+    taken = []
+    query = medal_stats.run_medal_stats(
+        messages, _dim(spark), lambda batch, batch_id: taken.extend(batch.collect()), f"{base}/ck", trigger=None
+    )
+    query.awaitTermination()
+    assert [row.athlete_count for row in taken] == [2]
+
+
+def test_published_results_read_back_as_they_were(spark):
+    # Made-up results: repeated, undated, without a sport, and older than any watermark.
+    results = spark.createDataFrame(
+        [(1, 7, "Rowing", "Gold", "1912-05-06"), (1, 7, "Rowing", "Gold", "1912-05-06"), (2, 8, None, "", None), (3, None, "A", "Gold", None)],
+        "result_id long, athlete_id long, sport string, medal string, timestamp string",
+    )
+    messages = replay.replay_messages(results)
+    topics = tempfile.mkdtemp(prefix="topics-")
+    write_topic_log(messages, topics, "results", datetime(2026, 7, 10, tzinfo=timezone.utc))
+    found = replay.published_messages(read_topic_log(spark, topics, "results"))
+    assert sorted(found.collect()) == sorted(messages.collect()) and found.count() == 3
+
+
+def test_replayed_results_are_never_late(spark, tmp_path):
+    # Made-up results from before 1970, where a watermark starts.
+    results = "result_id long, athlete_id long, sport string, medal string, timestamp string"
+    spark.createDataFrame([(1, 1, "Rowing", "Gold", "1912-05-06")], results).write.parquet(f"{tmp_path}/athlete_event_results.parquet")
+    _dim(spark).write.parquet(f"{tmp_path}/athlete_dim.parquet")
+    found = replay.medal_stats_from_replay_job(spark, str(tmp_path)).collect()
+    assert [(row.window_start.year, row.athlete_count) for row in found] == [(1912, 1)]
+
+
+def test_records_compare_exactly_and_ignore_equal_marks(spark):
+    # Made-up marks of one event: text, day of the month and offset.
+    marks = [("133.56", 3, 1), ("2:13.56", 4, 2), ("2:13.55", 5, 3), ("2:20", 1, 4), ("133.550", 5, 5), ("140", 1, 0)]
+    rows = [("Run", "time", text, 1.0, f"e{offset}", "a", 0, offset, datetime(2026, 7, day, tzinfo=timezone.utc)) for text, day, offset in marks]
+    outcomes = spark.createDataFrame(
+        rows, "event string, outcome_kind string, outcome_text string, outcome_value double, event_id string,"
+        " athlete_id string, partition int, offset long, event_time timestamp")
+    found = records.record_progression(outcomes).orderBy("record_number").collect()
+    assert [(row.record_number, row.event_id) for row in found] == [(1, "e0"), (2, "e1"), (3, "e3")]
