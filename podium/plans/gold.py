@@ -71,8 +71,12 @@ def _events(condition: str = "true") -> F.Column:
 
 
 def _mean(column: str) -> F.Column:
-    """Mean over results that have the value; NULL if none has."""
-    return F.try_divide(F.sum(F.col(column) * F.col("results")), F.sum(F.when(F.col(column).isNotNull(), F.col("results"))))
+    """Mean over results that have the value; NULL if none has.
+
+    Values are added up as decimals, so the mean doesn't depend on how rows are partitioned.
+    """
+    total = F.sum(F.col(column).cast("decimal(20,9)") * F.col("results").cast("decimal(17,0)"))
+    return F.try_divide(total.cast("double"), F.sum(F.when(F.col(column).isNotNull(), F.col("results"))))
 
 
 def _medal_tally() -> list[F.Column]:
