@@ -17,6 +17,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import regex
 import tiktoken
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -30,14 +31,39 @@ VOCABULARY = "byte_bpe_50k.tiktoken"
 END_OF_TEXT = "<|endoftext|>"
 # How the vocabulary's tokenizer parts a text before it joins bytes to tokens.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# White space in a row that SPLIT can't take: it steps back over every character, up to a limit.
+LONG_GAP = 100_000
 # Pieces of one length that are ranked together in one task.
 RANKED_ROWS = 4096
 
 
+class Tokenizer:
+    """Token ids of whole texts of any length."""
+
+    def __init__(self, ranks: bytes, long_gap: int = LONG_GAP):
+        tokens = {base64.b64decode(a): int(b) for a, b in map(bytes.split, ranks.splitlines())}
+        end = {END_OF_TEXT: len(tokens)}
+        self.words = tiktoken.Encoding("words", pat_str=SPLIT, mergeable_ranks=tokens, special_tokens=end)
+        self.gaps = tiktoken.Encoding("gaps", pat_str=r"\s+", mergeable_ranks=tokens, special_tokens={})
+        self.long_gap = regex.compile(rf"\p{{White_Space}}{{{long_gap},}}")
+
+    def ids(self, text: str) -> np.ndarray:
+        parts, start = [], 0
+        for gap in self.long_gap.finditer(text):
+            end = gap.end()
+            if end < len(text) and not text.startswith(END_OF_TEXT, end):
+                end -= 1  # the last one goes with the word after it
+            parts += [self._words(text[start : gap.start()]), self.gaps.encode_to_numpy(text[gap.start() : end])]
+            start = end
+        return np.concatenate([*parts, self._words(text[start:])])
+
+    def _words(self, text: str) -> np.ndarray:
+        return self.words.encode_to_numpy(text, allowed_special="all")
+
+
 @lru_cache(maxsize=1)
-def _encoding(ranks: bytes) -> tiktoken.Encoding:
-    tokens = {base64.b64decode(a): int(b) for a, b in map(bytes.split, ranks.splitlines())}
-    return tiktoken.Encoding("corpus", pat_str=SPLIT, mergeable_ranks=tokens, special_tokens={END_OF_TEXT: len(tokens)})
+def _tokenizer(ranks: bytes) -> Tokenizer:
+    return Tokenizer(ranks)
 
 
 def token_pieces(docs: DataFrame, vocabulary: str, size: int = SEQUENCE_TOKENS) -> DataFrame:
@@ -50,11 +76,11 @@ def token_pieces(docs: DataFrame, vocabulary: str, size: int = SEQUENCE_TOKENS)
         ranks = docs.sparkSession.sparkContext.broadcast(file.read())
 
     def pieces(batches):
-        encoding = _encoding(ranks.value)
+        tokenizer = _tokenizer(ranks.value)
         for batch in batches:
             rows = []
             for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"].to_pylist(), strict=True):
-                ids = np.append(encoding.encode_to_numpy(text or "", allowed_special="all"), END_ID).astype("<u4")
+                ids = np.append(tokenizer.ids(text or ""), END_ID).astype("<u4")
                 start, end = 0, len(ids) % size or size
                 for piece in range(-(-len(ids) // size)):
                     rows.append((doc_id, piece, start, end - start, zlib.crc32(ids[start:end])))

@@ -6,6 +6,7 @@ from collections import Counter, defaultdict
 import numpy as np
 from tokenizers import Tokenizer
 
+from podium.llm import packing
 from podium.llm.packing import pack_documents, plan_packing
 
 
@@ -67,5 +68,19 @@ def test_documents_are_tokenized_and_packed_whole(make_docs):
     assert Counter((r["doc_id"], r["piece"], r["start"], r["length"], r["ids_crc32"]) for r in rows) == wanted
 
 
+def test_long_white_space_is_tokenized_like_short():
+    folder = os.environ["TOKENIZER_DIR"]
+    wanted = Tokenizer.from_file(os.path.join(folder, "byte_bpe_50k.json"))
+    with open(os.path.join(folder, packing.VOCABULARY), "rb") as file:
+        ranks = file.read()
+    rng = random.Random(3)
+    short = packing.Tokenizer(ranks, long_gap=2)
+    parts = [" ", "\n", "\t", "\u3000", "  ", "a", "B.", "1", "'s", packing.END_OF_TEXT]
+    texts = ["".join(rng.choices(parts, k=rng.randint(0, 12))) for _ in range(2000)]
+    for text in texts:
+        assert short.ids(text).tolist() == wanted.encode(text, add_special_tokens=False).ids, text
+    assert len(packing.Tokenizer(ranks).ids("a" + " " * 2_000_000 + "b")) > 2
+
+
 def test_empty_table(make_docs):
     assert pack_documents(make_docs([])).count() == 0
