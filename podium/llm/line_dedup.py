@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from podium.llm.texts import WHITE_SPACE
 from podium.operators.joins import join_measured
 from podium.session import ensure_checkpoint_dir
 from podium.sources.tables import read_table
@@ -22,7 +23,7 @@ MIN_PAGES = 5
 
 def _key(line: Column) -> Column:
     """Digest of a line without outer white space; null for a blank one."""
-    return F.xxhash64(F.nullif(F.regexp_replace(line, r"^[\x20\x09-\x0D]+|[\x20\x09-\x0D]+$", ""), F.lit("")))
+    return F.xxhash64(F.nullif(F.btrim(line, F.lit(WHITE_SPACE.decode())), F.lit("")))
 
 
 def _lines(text: Column) -> Column:

@@ -27,5 +27,11 @@ def test_few_pages_prove_nothing(make_docs):
     assert all(dropped == 0 for _, dropped in texts(drop_boilerplate(make_docs(rows))).values())
 
 
+def test_lines_with_long_gaps(make_docs):
+    gap = " " * 300_000
+    rows = [(i, f"a{gap}b\nown {i}\n\t{MENU}\r", "en", "a") for i in range(6)]
+    assert texts(drop_boilerplate(make_docs(rows)))[2] == ("own 2", 2)
+
+
 def test_empty_table(make_docs):
     assert drop_boilerplate(make_docs([])).count() == 0
