@@ -126,7 +126,8 @@ def top_k(vectors: DataFrame, is_query: Column, k: int = 10, shard_rows: int = S
     Returns ``query_id``, ``rank`` (from 1), ``vec_id`` and ``score``; ties go to the
     smaller id and a query with fewer than ``k`` others gets them all. Rows with a null id
     or vector, or a null in it, take no part; short vectors count as filled with zeros. Rows that repeat
-    an id are results each, but never of that id itself. Other columns are ignored.
+    an id are results each, but never of that id itself; as a query they ask once, with the
+    smallest vector. Other columns are ignored.
     """
     ensure_checkpoint_dir(vectors.sparkSession)
     whole = F.col("id").isNotNull() & F.col("vector").isNotNull() & ~F.exists("vector", lambda x: x.isNull())
@@ -134,21 +135,19 @@ def top_k(vectors: DataFrame, is_query: Column, k: int = 10, shard_rows: int = S
     rows = rows.select(F.col("id").cast("long"), F.col("vector").cast("array<long>"), "asked")
     n, n_queries = rows.agg(F.count(F.lit(1)), F.count_if("asked")).first()
     shards, blocks = max(1, math.ceil(n / shard_rows)), max(1, math.ceil(n_queries / BLOCK_ROWS))
-    rows = rows.withColumn("shard", F.pmod(F.xxhash64("id"), F.lit(shards)).cast("int"))
+    shard = F.pmod(F.xxhash64("id"), F.lit(shards)).cast("int")
+    asking = rows.where("asked").groupBy(F.col("id").alias("id")).agg(F.min("vector").alias("vector"))
+    rows = rows.select("id", "vector", shard.alias("shard"))
     kind = "query_id long, vec_id long, score long"
 
-    def at_home(shard: pa.Table) -> pa.Table:
-        queries = shard.filter(shard["asked"])
-        floors = pa.array(np.full(queries.num_rows, NO_FLOOR))
-        return _search(shard, queries.append_column("floor", floors), k)
-
-    def anywhere(shard: pa.Table, queries: pa.Table) -> pa.Table:
+    def search(shard: pa.Table, queries: pa.Table) -> pa.Table:
         return _search(shard, queries, k)
 
-    home = rows.groupBy("shard").applyInArrow(at_home, kind)
+    at_home = asking.withColumns({"shard": shard, "floor": F.lit(NO_FLOOR)})
+    home = rows.groupBy("shard").cogroup(at_home.groupBy("shard")).applyInArrow(search, kind)
     floors = home.groupBy(F.col("query_id").alias("id")).agg(F.count(F.lit(1)).alias("n"), F.min("score").alias("least"))
     floors = floors.where(F.col("n") >= k).select("id", F.col("least").alias("floor"))
-    queries = rows.where("asked").drop("shard", "asked").join(floors, "id", "left")
+    queries = asking.join(floors, "id", "left")
     queries = queries.select(
         F.col("id").alias("id"),
         F.col("vector").alias("vector"),
@@ -156,8 +155,8 @@ def top_k(vectors: DataFrame, is_query: Column, k: int = 10, shard_rows: int = S
         F.pmod(F.xxhash64("id", F.lit(1)), F.lit(blocks)).cast("int").alias("block"),
         F.explode(F.sequence(F.lit(0), F.lit(shards - 1))).alias("shard"),
     )
-    shelves = rows.drop("asked").withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
-    found = shelves.groupBy("shard", "block").cogroup(queries.groupBy("shard", "block")).applyInArrow(anywhere, kind)
+    shelves = rows.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
+    found = shelves.groupBy("shard", "block").cogroup(queries.groupBy("shard", "block")).applyInArrow(search, kind)
     by_score = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     ranked = found.withColumn("rank", F.row_number().over(by_score)).where(F.col("rank") <= k)
     return ranked.select("query_id", "rank", "vec_id", "score")

@@ -35,3 +35,12 @@ def test_odd_rows(spark):
     rows = [(0, [1, 2], ""), (1, [3], ""), (2, None, ""), (3, [1, None], ""), (None, [9, 9], ""), (4, [], "")]
     assert found(spark, rows) == {0: [(1, 3), (4, 0)]}
     assert found(spark, []) == {}
+
+
+def test_repeated_queries_ask_once(spark):
+    rows = [(i, [i % 7, 1]) for i in range(30)]
+    repeated = [(*row, "") for row in [*rows, (10, [3, 1]), (10, [5, 1])]]
+    wanted = every_pair(rows, 4)
+    got = found(spark, repeated, shard_rows=5)
+    assert got[10] == wanted[10]
+    assert [score for _, score in got[0]] == [1] * 4
