@@ -159,8 +159,9 @@ def score_documents(docs: DataFrame, labels: DataFrame, may_learn: Column, text:
     ``labels`` has ``doc_id`` and ``quality`` (1 good, 0 bad, null unknown); ``may_learn`` says
     which of them may be used. Of more than ``MAX_LABELLED``, a fixed random choice is.
     Only the text decides a score. Null texts are empty, and empty ones get a score too.
-    Repeated rows score alike. Without usable labels of both kinds nothing can be learned, and
-    every score is the share of good labels, or 0.5 without any.
+    Repeated rows score alike, and one row of each ``doc_id`` is learnt from. Without usable
+    labels of both kinds nothing can be learned, and every score is the share of good
+    labels, or 0.5 without any.
     Other columns pass through; one named ``score`` is replaced.
     """
     texts = docs.select("doc_id", F.col(text).alias("text"))
@@ -174,8 +175,11 @@ def score_documents(docs: DataFrame, labels: DataFrame, may_learn: Column, text:
     usable = labels.where(may_learn & F.col("quality").isNotNull()).select("doc_id", "quality").distinct()
     chosen = usable.orderBy(F.xxhash64("doc_id"), "doc_id", "quality").limit(MAX_LABELLED)
     known = texts.join(F.broadcast(chosen), "doc_id")
-    known = known.select("doc_id", features("text").alias("x"), "quality", in_fold(F.col("doc_id"), 5, 0).alias("aside"))
-    known = known.toArrow().sort_by([("doc_id", "ascending"), ("quality", "ascending")])
+    known = known.select("doc_id", "quality", features("text").alias("x"))
+    # However many rows repeat a document, the driver gets one.
+    known = known.groupBy("doc_id", "quality").agg(F.min("x").alias("x"))
+    known = known.withColumn("aside", in_fold(F.col("doc_id"), 5, 0)).toArrow()
+    known = known.sort_by([("doc_id", "ascending"), ("quality", "ascending")])
     quality = np.asarray(known["quality"])
     aside = np.asarray(known["aside"])
     if len(set(quality[~aside].tolist())) < 2:

@@ -70,3 +70,14 @@ def test_quality_model_on_held_out_documents(make_docs, spark):
     for only, score in (("quality = 1", 1.0), ("false", 0.5)):
         assert {r["score"] for r in score_documents(docs, labels.where(only), F.lit(True)).collect()} == {score}
     assert score_documents(docs.limit(0), labels, F.lit(True)).count() == 0
+
+
+def test_repeated_rows_do_not_change_the_quality_model(make_docs, spark):
+    rng = random.Random(8)
+    docs = make_docs([(i, " ".join(f"{'xy'[i % 2]}{rng.randint(0, 40)}" for _ in range(30))) for i in range(60)])
+    labels = spark.createDataFrame([(i, i % 2) for i in range(60)], "doc_id long, quality int")
+    once, often = (
+        {(r["doc_id"], r["score"]) for r in score_documents(df, labels, F.lit(True)).collect()}
+        for df in (docs, docs.union(docs))
+    )
+    assert once == often
