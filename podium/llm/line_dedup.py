@@ -2,7 +2,8 @@
 
 For every site, the pages holding a line are divided by the pages of the site. Lines above
 the allowed share (menus, footers, notices) are removed from that site's pages; the same
-line stays on sites where it is rare.
+line stays on sites where it is rare. Near copies of a page count as one page, since what
+they share is their content and not a frame around it.
 """
 
 from __future__ import annotations
@@ -10,13 +11,16 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from podium.llm.components import connected_components
+from podium.llm.near_duplicates import fingerprints, near_pairs
 from podium.llm.texts import WHITE_SPACE
 from podium.operators.joins import join_measured
 from podium.session import ensure_checkpoint_dir
 from podium.sources.tables import read_table
 
-# A line on more than this share of a site's pages is boilerplate.
-MAX_SHARE = 0.1
+# A line on more than this share of a site's pages is boilerplate. Footers of a single section
+# or licence notices stand on one page in a hundred, so the share is well below that.
+MAX_SHARE = 0.002
 # Pages that must hold a line before its share means anything.
 MIN_PAGES = 5
 
@@ -35,10 +39,15 @@ def boilerplate(pages: DataFrame, site: str, text: str, max_share: float, min_pa
 
     Their number is at most the mean number of different lines on a page, divided by ``max_share``.
     """
-    named = pages.where(F.col(site).isNotNull())
-    totals = named.groupBy(F.col(site).alias("site")).agg(F.count(F.lit(1)).alias("pages"))
     digests = F.array_distinct(F.transform(F.filter(_lines(F.col(text)), lambda x: F.length(F.trim(x)) > 0), _key))
-    held = named.select(F.col(site).alias("site"), F.explode(digests).alias("line"))
+    named = pages.where(F.col(site).isNotNull())
+    named = named.select(F.col(site).alias("site"), fingerprints(text).alias("fingerprint"), digests.alias("lines")).checkpoint()
+    prints = named.select("fingerprint", F.col("fingerprint").alias("first_id")).distinct()
+    linked = connected_components(near_pairs(prints))
+    named = join_measured(named, linked, named["fingerprint"] == linked["node"])
+    named = named.select("site", F.coalesce("component", "fingerprint").alias("page"), "lines")
+    totals = named.select("site", "page").distinct().groupBy("site").agg(F.count(F.lit(1)).alias("pages"))
+    held = named.select("site", "page", F.explode("lines").alias("line")).distinct()
     held = held.groupBy("site", "line").agg(F.count(F.lit(1)).alias("holders")).where(F.col("holders") >= min_pages)
     common = held.join(totals, "site").where(F.col("holders") > max_share * F.col("pages"))
     return common.groupBy("site").agg(F.collect_list("line").alias("lines"))
@@ -56,7 +65,7 @@ def drop_boilerplate(
     Every row is returned. A page of nothing but boilerplate keeps its text: it is a copy
     of a whole page, not a page within a frame. Pages without a site keep theirs too. Null
     texts stay null, blank lines stay, and a line repeated on a page counts once for it.
-    Repeated rows count as pages each. Other columns pass through; one named
+    Repeated rows and near copies count as one page. Other columns pass through; one named
     ``dropped_lines`` is replaced.
     """
     ensure_checkpoint_dir(pages.sparkSession)

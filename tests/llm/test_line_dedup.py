@@ -1,3 +1,5 @@
+import random
+
 from pyspark.sql import functions as F
 
 from podium.llm.line_dedup import drop_boilerplate
@@ -27,6 +29,25 @@ def test_few_pages_prove_nothing(make_docs):
     assert all(dropped == 0 for _, dropped in texts(drop_boilerplate(make_docs(rows))).values())
 
 
+def words(seed, n):
+    rng = random.Random(seed)
+    return " ".join("".join(rng.choices("abcdefghijklm", k=6)) for _ in range(n))
+
+
+def test_a_footer_on_few_of_many_pages_goes(make_docs):
+    rows = [(i, words(i, 30) + f"\n{MENU}" * (i % 50 == 0), "en", "a") for i in range(500)]
+    found = texts(drop_boilerplate(make_docs(rows)))
+    assert {i for i, (_, dropped) in found.items() if dropped} == set(range(0, 500, 50))
+
+
+def test_near_copies_keep_what_they_share(make_docs):
+    shared = [words(1000 + i, 300) for i in range(6)]
+    rows = [(i, "\n".join([*shared, f"{words(1, 20)} {i}", MENU]), "en", "a") for i in range(40)]
+    rows += [(i, f"{words(i, 30)}\n{MENU}", "en", "a") for i in range(100, 140)]
+    found = texts(drop_boilerplate(make_docs(rows)))
+    assert all(found[i] == (text.removesuffix(f"\n{MENU}"), 1) for i, text, *_ in rows)
+
+
 def test_lines_with_long_gaps(make_docs):
     gap = " " * 300_000
     rows = [(i, f"a{gap}b\nown {i}\n\t{MENU}\r", "en", "a") for i in range(6)]
