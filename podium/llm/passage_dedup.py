@@ -1,11 +1,12 @@
 """Find passages that repeat across documents, by content-defined chunks.
 
 A gear hash rolls over each text and sees its last 16 bytes. A chunk ends at white space
-where that hash has a given form, so the same passage is cut alike wherever it stands, and
-text inserted before it moves no later cut. Chunks are looked up by digest, each with the
-two after it, so that a few common words in a row match nothing. What occurred before, in
-the order of document and place, is a copy, and copies in a row make a repeated passage
-once they hold enough words.
+where that hash is the lowest among some gaps between words in a row, so the same passage
+is cut alike wherever it stands, text inserted before it moves no later cut, and no chunk
+is long. Chunks are looked up by digest, each with as many after it as make a few words.
+What occurred before, in the order of document and place, is a copy. Copies in a row are
+extended to both sides, word by word, as far as the text equals the earlier one, and make
+a repeated passage if they then hold enough words.
 """
 
 from __future__ import annotations
@@ -19,12 +20,15 @@ from xxhash import xxh64_digest, xxh64_intdigest
 from podium.llm.texts import WHITE_SPACE, utf8
 from podium.sources.tables import read_table
 
-# A chunk ends at one in four gaps between words.
-CUT_BITS = 2
-# Chunks that must be equal in a row.
-ROW = 3
-# Copied chunks in a row are a repeated passage from this many words on.
+# Of so many gaps between words in a row, a chunk ends at one at least.
+WINDOW = 8
+# Words that must be equal in whole chunks. A passage of MIN_WORDS holds such chunks wherever it is
+# cut: up to 4 words fill the hash, the first cut is among the next 8 gaps, the last within 13 words.
+SEED_WORDS = 6
+# A copy is a repeated passage from this many words on.
 MIN_WORDS = 25
+# Bytes compared at either end of copied chunks, whose passage goes on for 11 words at most.
+REACH = 256
 
 _SPACE = np.isin(np.arange(256), list(WHITE_SPACE))
 # One random 16-bit number for each byte value, the same for all white space.
@@ -44,18 +48,22 @@ def gear_hashes(data: np.ndarray) -> np.ndarray:
     return hashes
 
 
-def chunk_ends(text: bytes, cut_bits: int = CUT_BITS) -> np.ndarray:
-    """Where chunks end: after white space that follows a word, where the hash's upper bits are zero, and at the end."""
+def chunk_ends(text: bytes, window: int = WINDOW) -> np.ndarray:
+    """Where chunks end: after white space that follows a word, where the hash is the lowest of a window, and at the end."""
     data = np.frombuffer(text, np.uint8)
     space = _SPACE[data]
     gaps = np.flatnonzero(space[1:] & ~space[:-1]) + 1
-    # The hash ends with the word, so that the kind of white space after it doesn't matter.
-    cuts = gaps[gear_hashes(data)[gaps - 1] >> np.uint16(16 - cut_bits) == 0] + 1
+    gaps = gaps[gaps >= 16]  # before, the hash depends on where the text begins
+    cuts = np.empty(0, np.int64)
+    if len(gaps) >= window:
+        # The hash ends with the word, so that the kind of white space after it doesn't matter.
+        lowest = np.lib.stride_tricks.sliding_window_view(gear_hashes(data)[gaps - 1], window).argmin(axis=1)
+        cuts = gaps[np.unique(lowest + np.arange(len(lowest)))] + 1
     return cuts if len(cuts) and cuts[-1] == len(data) else np.append(cuts, len(data))
 
 
 def document_chunks(docs: DataFrame) -> DataFrame:
-    """Every ``ROW`` chunks in a row, or all if a document has fewer.
+    """From every chunk on, as many in a row as hold ``SEED_WORDS``, or all if a document has fewer words.
 
     Returns ``digest``, ``doc_id``, ``start`` and ``end`` in bytes, and ``word`` and ``end_word``, the words of
     the document before the first chunk and up to the end of the last.
@@ -72,12 +80,14 @@ def document_chunks(docs: DataFrame) -> DataFrame:
                 words = [text[a:b].split() for a, b in zip([0, *ends], ends, strict=False)]
                 digests = np.frombuffer(b"".join([xxh64_digest(b" ".join(w)) for w in words]), np.uint64)
                 edges, edge_words = np.array([0, *ends]), np.cumsum([0, *map(len, words)])
-                row = min(ROW, len(ends))
-                n = len(ends) - row + 1
+                last = np.searchsorted(edge_words, edge_words[:-1] + SEED_WORDS)
+                last = last[last < len(edges)] if edge_words[-1] >= SEED_WORDS else np.array([len(ends)])
+                n = len(last)
                 joined = np.zeros(n, np.uint64)
-                for i in range(row):
-                    joined = joined * _ODD + digests[i : i + n]
-                places = (edges[:n], edges[row:], edge_words[:n], edge_words[row:])
+                for i in range((last - np.arange(n)).max()):
+                    at = np.arange(n) + i
+                    joined = np.where(at < last, joined * _ODD + digests[np.minimum(at, len(ends) - 1)], joined)
+                places = (edges[:n], edges[last], edge_words[:n], edge_words[last])
                 for part, column in zip(parts, (joined.view(np.int64), np.full(n, doc_id), *places), strict=True):
                     part.append(column)
             yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(part)) for part in parts], names)
@@ -86,6 +96,71 @@ def document_chunks(docs: DataFrame) -> DataFrame:
     return rows.mapInArrow(chunks, ", ".join(f"{name} long" for name in names))
 
 
+def _runs(copies: DataFrame) -> DataFrame:
+    """Join copies of a document that overlap or touch; ``first`` and ``last`` are those of the outer ones."""
+    in_order = Window.partitionBy("doc_id").orderBy("start", "end")
+    begins = F.coalesce(F.col("start") > F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1)), F.lit(True))
+    runs = copies.withColumn("begins", begins.cast("int")).withColumn("run", F.sum("begins").over(in_order))
+    return runs.groupBy("doc_id", "run").agg(
+        F.min("start").alias("start"),
+        F.max("end").alias("end"),
+        F.min("word").alias("word"),
+        F.max("end_word").alias("end_word"),
+        F.min_by("first", F.struct("start", "end")).alias("first"),
+        F.max_by("last", F.struct("start", "end")).alias("last"),
+    )
+
+
+def equal_before(a: bytes, b: bytes) -> tuple[int, int]:
+    """Words, and their bytes in ``a``, that end both texts. A full text's first word may be cut and doesn't count."""
+    x, y = (text.split()[len(text) == REACH :] for text in (a, b))
+    n = next((i for i, (v, w) in enumerate(zip(reversed(x), reversed(y), strict=False)) if v != w), min(len(x), len(y)))
+    rest = a.rsplit(None, n)[:-n] if n else [a]
+    return n, len(a[len(rest[0]) if rest else 0 :].lstrip())
+
+
+def equal_after(a: bytes, b: bytes) -> tuple[int, int]:
+    """Words, and their bytes in ``a`` with one white space after them, that begin both texts."""
+    x, y = (text.split()[: -1 if len(text) == REACH else None] for text in (a, b))
+    n = next((i for i, (v, w) in enumerate(zip(x, y, strict=False)) if v != w), min(len(x), len(y)))
+    rest = a.split(None, n)[n:] if n else [a]
+    end = len(a[: len(a) - len(rest[0]) if rest else len(a)].rstrip())
+    return n, min(end + 1, len(a)) if n else 0
+
+
+def _extended(runs: DataFrame, docs: DataFrame) -> DataFrame:
+    """Move both ends of copied chunks to where the text stops being equal to the earlier one."""
+    sides = [("doc_id", "start"), ("first.doc_id", "first.start"), ("doc_id", "last.start"), ("last.doc_id", "last.first_start")]
+    asked = [F.struct(F.lit(i).alias("side"), F.col(d).alias("d"), F.col(at).alias("at")) for i, (d, at) in enumerate(sides)]
+    kept = ["doc_id", "start", "end", "word", "end_word", "first_doc_id", "last_start", "last_word"]
+    edges = runs.select(
+        *kept[:5],
+        F.col("first.doc_id").alias("first_doc_id"),
+        F.col("last.start").alias("last_start"),
+        F.col("last.word").alias("last_word"),
+        F.explode(F.array(*asked)).alias("edge"),
+    )
+    texts = docs.where("doc_id IS NOT NULL").select(F.col("doc_id").cast("long").alias("text_id"), F.col("text").cast("binary").alias("text"))
+    begin = F.when(F.col("edge.side") < 2, F.greatest(F.col("edge.at") - REACH, F.lit(0))).otherwise(F.col("edge.at"))
+    length = F.when(F.col("edge.side") < 2, F.col("edge.at") - begin).otherwise(REACH)
+    near = F.substring("text", (begin + 1).cast("int"), length.cast("int"))
+    found = edges.join(texts, F.col("edge.d") == F.col("text_id")).select(*kept, F.col("edge.side").alias("side"), near.alias("near"))
+    found = found.groupBy(*kept).agg(*(F.min(F.when(F.col("side") == i, F.col("near"))).alias(f"near{i}") for i in range(4)))
+
+    def extend(batches):
+        for batch in batches:
+            rows = batch.to_pylist()
+            for row in rows:
+                words, size = equal_before(row["near0"], row["near1"])
+                row["start"], row["word"] = row["start"] - size, row["word"] - words
+                words, size = equal_after(row["near2"], row["near3"])
+                row["end"] = max(row["end"], row["last_start"] + size)
+                row["end_word"] = max(row["end_word"], row["last_word"] + words)
+            yield pa.RecordBatch.from_pylist(rows, pa.schema([(name, pa.int64()) for name in kept[:6]]))
+
+    return found.mapInArrow(extend, ", ".join(f"{name} long" for name in kept[:6]))
+
+
 def repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     """Passages that occurred before, in the same or another document.
 
@@ -99,17 +174,11 @@ def repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     place = F.struct("doc_id", "start")
     firsts = chunks.groupBy("digest").agg(F.min(place).alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1")
     copies = chunks.join(firsts.drop("n"), "digest").where(place > F.col("first"))
-    # A passage goes on while the next copy begins within or right after the last one.
-    in_order = Window.partitionBy("doc_id").orderBy("start")
-    begins = F.coalesce(F.col("start") > F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1)), F.lit(True))
-    runs = copies.withColumn("begins", begins.cast("int")).withColumn("run", F.sum("begins").over(in_order))
-    passages = runs.groupBy("doc_id", "run").agg(
-        F.min("start").alias("start"),
-        F.max("end").alias("end"),
-        (F.max("end_word") - F.min("word")).alias("words"),
-        F.min_by("first.doc_id", "start").alias("first_doc_id"),
-    )
-    return passages.where(F.col("words") >= min_words).drop("run")
+    last = F.struct("start", "word", F.col("first.doc_id").alias("doc_id"), F.col("first.start").alias("first_start"))
+    exact = _extended(_runs(copies.withColumn("last", last)), docs)
+    passages = _runs(exact.withColumnRenamed("first_doc_id", "first").withColumn("last", F.lit(None)))
+    passages = passages.withColumn("words", F.col("end_word") - F.col("word")).where(F.col("words") >= min_words)
+    return passages.select("doc_id", "start", "end", "words", F.col("first").alias("first_doc_id"))
 
 
 def repeated_passages_job(spark: SparkSession, root: str) -> DataFrame:

@@ -38,6 +38,17 @@ def test_passages_shared_by_documents_are_found(make_docs):
         assert len(passage) == r["words"] and " ".join(passage) in documents[r["first_doc_id"]]
 
 
+def test_short_passages_are_found_with_their_exact_ends(make_docs):
+    shared = [text(5000 + i, 25) for i in range(400)]
+    rows = [(i, f"{text(i, 40)} {shared[i % 400]} {text(900 + i, 40)}") for i in range(800)]
+    found = {r["doc_id"]: r for r in repeated_passages(make_docs(rows)).collect()}
+    assert set(found) == set(range(400, 800))
+    for i, r in found.items():
+        passage = rows[i][1].encode()[r["start"] : r["end"]].decode()
+        assert shared[i % 400] in passage and r["words"] == len(passage.split()) <= 27
+        assert r["first_doc_id"] == i - 400
+
+
 def test_copies_and_empty_table(make_docs):
     same = text(7, 120)
     found = repeated_passages(make_docs([(1, same), (2, same.replace(" ", "\n")), (3, same)])).collect()
