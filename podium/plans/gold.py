@@ -12,14 +12,13 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from podium import config
 from podium.functions.columns import bmi, classify, exact_ratio, sql_text
 from podium.operators.joins import join_dimension
 from podium.operators.ranking import period_growth, rank_rows
-from podium.operators.repeat import repeat_rows
 from podium.plans.silver import load_silver
 from podium.sources.tables import read_table
 
@@ -117,7 +116,12 @@ def country_analytics(joined: DataFrame, as_of: datetime = config.DEFAULT_AS_OF)
         _mean("height").alias("avg_height"),
         _mean("weight").alias("avg_weight"),
     )
-    g = g.withColumns(
+    return ranked_countries(g, as_of)
+
+
+def ranked_countries(countries: DataFrame, as_of: datetime) -> DataFrame:
+    """Countries with their reach, tally and means, plus the ratios and the rank."""
+    g = countries.withColumns(
         {
             "created_at": F.lit(as_of),
             "medals_per_athlete": exact_ratio("total_medals", "total_athletes", 2),
@@ -140,7 +144,12 @@ def sport_analytics(joined: DataFrame, as_of: datetime = config.DEFAULT_AS_OF) -
         _mean("height").alias("avg_height"),
         _mean("weight").alias("avg_weight"),
     )
-    return g.withColumns(
+    return rated_sports(g, as_of)
+
+
+def rated_sports(sports: DataFrame, as_of: datetime) -> DataFrame:
+    """Sports with their reach, tally and means, plus the ratios."""
+    return sports.withColumns(
         {
             "created_at": F.lit(as_of),
             "gender_ratio_male": exact_ratio("male_participants", "total_athletes", 2),
@@ -159,30 +168,56 @@ def medal_trends(joined: DataFrame, as_of: datetime = config.DEFAULT_AS_OF) -> D
         .where(F.col("event_year").isNotNull())
         .groupBy("event_year", "country_noc")
         .agg(*_medal_tally(), F.count_distinct("athlete_id").alias("athletes_count"))
-        .withColumn("created_at", F.lit(as_of))
     )
+    return with_growth(g, as_of)
+
+
+def with_growth(years: DataFrame, as_of: datetime) -> DataFrame:
+    """Years and countries with their tally, plus the change against the country's previous year."""
+    g = years.withColumn("created_at", F.lit(as_of))
     return period_growth(g, ["country_noc"], "event_year", "total_medals", "prev_year_medals", "medal_growth", 1)
 
 
 def physical_attributes_analysis(joined: DataFrame, as_of: datetime = config.DEFAULT_AS_OF) -> DataFrame:
     """Per sport, medal and sex: height and weight statistics, BMI of the means and bands."""
-    measured = repeat_rows(_counted(joined), "results")  # a deviation needs single results
-    g = (
-        measured.where(F.col("height").isNotNull() & F.col("weight").isNotNull())
-        .groupBy("sport", "medal", "sex")
-        .agg(
-            F.count(F.lit(1)).alias("athlete_count"),
-            F.avg("height").alias("avg_height"),
-            F.stddev_samp("height").alias("stddev_height"),
-            F.avg("weight").alias("avg_weight"),
-            F.stddev_samp("weight").alias("stddev_weight"),
-            F.min("height").alias("min_height"),
-            F.max("height").alias("max_height"),
-            F.min("weight").alias("min_weight"),
-            F.max("weight").alias("max_weight"),
-        )
-    )
-    return g.withColumns(
+    measured = _counted(joined).where(F.col("height").isNotNull() & F.col("weight").isNotNull())
+    return described_bodies(measured.groupBy("sport", "medal", "sex").agg(*body_sums()), as_of)
+
+
+def body_sums() -> list[Column]:
+    """Number, sums, sums of squares and range of heights and weights; those of parts of the rows add up.
+
+    Counted rows weigh as many results as they stand for. Sums are exact decimals.
+    """
+    sums = [_events().alias("athlete_count")]
+    for name in ("height", "weight"):
+        value, results = f"CAST({name} AS DECIMAL(13,9))", "CAST(results AS DECIMAL(10,0))"
+        sums += [F.expr(f"sum({value} * {results})").alias(f"{name}_sum"), F.expr(f"sum({value} * {value} * {results})").alias(f"{name}_squares")]
+        sums += [F.min(name).alias(f"min_{name}"), F.max(name).alias(f"max_{name}")]
+    return sums
+
+
+def _deviation(name: str) -> Column:
+    """Sample standard deviation from ``body_sums``; NULL for a single result.
+
+    Squares are taken around a value near the mean while all sums are still exact decimals, so
+    nothing is lost where values differ little.
+    """
+    near = f"CAST({name}_sum / athlete_count AS DECIMAL(7,3))"
+    total, number = f"CAST({name}_sum AS DECIMAL(27,9))", "CAST(athlete_count AS DECIMAL(18,0))"
+    around = f"CAST({name}_squares - {near} * {total} * 2 + {near} * {near} * {number} AS DOUBLE)"
+    off = f"(CAST({total} - {near} * {number} AS DOUBLE) / athlete_count)"
+    return F.expr(f"CASE WHEN athlete_count > 1 THEN sqrt(greatest({around} - athlete_count * {off} * {off}, 0D) / (athlete_count - 1)) END")
+
+
+def described_bodies(bodies: DataFrame, as_of: datetime) -> DataFrame:
+    """Groups with their ``body_sums`` as means, deviations, ranges, BMI and bands."""
+    columns = []
+    for name in ("height", "weight"):
+        mean = F.col(f"{name}_sum").cast("double") / F.col("athlete_count")
+        columns += [mean.alias(f"avg_{name}"), _deviation(name).alias(f"stddev_{name}")]
+    ranges = ("min_height", "max_height", "min_weight", "max_weight")
+    return bodies.select("sport", "medal", "sex", "athlete_count", *columns, *ranges).withColumns(
         {
             "created_at": F.lit(as_of),
             "avg_bmi": F.round(bmi("avg_weight", "avg_height"), 1),
