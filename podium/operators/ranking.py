@@ -39,7 +39,7 @@ def top_k(df: DataFrame, order: Sequence[Column], k: int) -> DataFrame:
     return df.orderBy(*order).limit(k)
 
 
-def _ordered_blocks(df: DataFrame, order: Sequence[str]) -> DataFrame:
+def ordered_blocks(df: DataFrame, order: Sequence[str]) -> DataFrame:
     """Sort globally and fix the result, numbering its contiguous ranges as ``_block``.
 
     The sort range-partitions the rows; a reliable checkpoint pins that partitioning so
@@ -61,7 +61,7 @@ def running_max_before(df: DataFrame, order: Sequence[str], value: str, out: str
     maxima of all earlier blocks (one row per block, broadcast). ``order`` must be a
     total order (unique), as arrival coordinates are.
     """
-    blocked = _ordered_blocks(df, order)
+    blocked = ordered_blocks(df, order)
     within = Window.partitionBy("_block").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
     rows = blocked.withColumn("_within", F.max(value).over(within))
     per_block = blocked.groupBy("_block").agg(F.max(value).alias("_block_max"))
@@ -77,7 +77,7 @@ def global_row_number(df: DataFrame, order: Sequence[str], out: str) -> DataFram
     Rows get their position inside their block; block sizes (one row per block) give
     each block's starting number.
     """
-    blocked = _ordered_blocks(df, order).withColumn("_pos", F.monotonically_increasing_id())
+    blocked = ordered_blocks(df, order).withColumn("_pos", F.monotonically_increasing_id())
     sizes = blocked.groupBy("_block").agg(F.count(F.lit(1)).alias("_n"))
     earlier = Window.orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
     starts = sizes.select("_block", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_start"))

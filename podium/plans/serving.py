@@ -6,6 +6,9 @@ A reload writes every table of a new snapshot (parents before children) and then
 appends one commit record to ``<serving>/_commits``; readers always open the newest
 committed snapshot. Readers therefore see the old tables or the new ones, never a mix,
 and a reload that fails before its commit leaves the served content unchanged.
+
+The operational athlete table is stored in buckets, of which a merge rewrites only those
+with changed athletes.
 """
 
 from __future__ import annotations
@@ -13,18 +16,36 @@ from __future__ import annotations
 from collections.abc import Mapping
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from podium import config
+from podium.operators.cleaning import require_columns
+from podium.operators.dedup import dedup_latest
+from podium.operators.ranking import global_row_number
 from podium.plans.reports import medal_counts, medal_rank_positions
-from podium.plans.silver import silver_athletes
-from podium.session import run_dir
+from podium.plans.silver import clean_athletes, silver_athletes
+from podium.session import ensure_checkpoint_dir, run_dir
+from podium.sources.buckets import Buckets, merge, newest
 from podium.sources.lakehouse import read_written
 from podium.sources.tables import read_table
-from podium.streaming.serving import upsert
+from podium.sources.topics import write_topic_log
+from podium.streaming.messages import MESSAGE_TIME_FORMAT
 
 COMMITS = "_commits"
+DIM = "athlete_dim"
+UPDATES_TOPIC = "athlete_updates"
+DIM_SCHEMA = T.StructType(
+    [
+        T.StructField("athlete_id", T.LongType()),
+        *(T.StructField(name, T.StringType()) for name in ("name", "sex", "country_noc")),
+        *(T.StructField(name, T.DoubleType()) for name in ("height", "weight")),
+    ]
+)
+DIM_COLUMNS = DIM_SCHEMA.names
+# Athletes for each bucket of the operational table.
+BUCKET_ROWS = 1_000_000
 
 
 def current_snapshot(spark: SparkSession, serving: str) -> int | None:
@@ -76,10 +97,53 @@ def serving_reload(
     return parts[0].unionByName(parts[1]).unionByName(parts[2])
 
 
-def athlete_dim_upsert(target: DataFrame, athletes: DataFrame) -> DataFrame:
-    """Merge cleaned athletes into the operational athlete table by ``athlete_id``."""
-    updates = athletes.select("athlete_id", "name", "sex", "country_noc", "height", "weight")
-    return upsert(target.select(*updates.columns), updates, ["athlete_id"])
+def store_athlete_dim(spark: SparkSession, path: str, athletes: DataFrame) -> Buckets:
+    """Store an operational athlete table in buckets of about ``BUCKET_ROWS`` athletes, as version 0."""
+    buckets = Buckets(path, 1 + athletes.count() // BUCKET_ROWS)
+    buckets.write(athletes.select(*DIM_COLUMNS).withColumn("bucket", buckets.of("athlete_id")), DIM, 0)
+    buckets.commit(spark, 0, range(buckets.number))
+    return buckets
+
+
+def read_athlete_dim(spark: SparkSession, buckets: Buckets) -> DataFrame:
+    return buckets.read(spark, DIM, DIM_SCHEMA, buckets.versions(spark))
+
+
+def athlete_versions(bronze: DataFrame) -> DataFrame:
+    """Each load cleaned on its own: at most one row per load and athlete, by the rules of the silver athletes."""
+    newest = dedup_latest(clean_athletes(bronze), ["ingestion_timestamp", "athlete_id"], [], config.ATHLETE_TIE_ORDER)
+    return newest.transform(require_columns, config.ATHLETE_REQUIRED)
+
+
+def merge_loads(spark: SparkSession, buckets: Buckets, loads: DataFrame, version: int) -> DataFrame:
+    """Merge cleaned loads into the stored athlete table in time order; returns what each inserted or changed.
+
+    ``loads`` may be the newest load or a backlog of several: every athlete's rows are compared
+    with the stored row and with each other, so the work doesn't grow with the number of
+    loads. Only buckets that hold a changed athlete are written. An athlete's newest row then is the stored one.
+    """
+    ensure_checkpoint_dir(spark)
+    held = F.struct(*DIM_COLUMNS[1:]).alias("held")
+    stored = buckets.read(spark, DIM, DIM_SCHEMA, newest(buckets.log(spark), before=version), buckets.touched(loads.select("athlete_id")))
+    rows = loads.select("athlete_id", F.col("ingestion_timestamp").alias("load_time"), "sport", held)
+    known = stored.select("athlete_id", held).join(loads.select("athlete_id").distinct(), "athlete_id", "left_semi")
+    in_time = Window.partitionBy("athlete_id").orderBy(F.col("load_time").asc_nulls_first())
+    before = rows.unionByName(known, allowMissingColumns=True).withColumns({"before": F.lag("held").over(in_time)})
+    changed = before.where("load_time IS NOT NULL AND NOT held <=> before")
+    status = F.when(F.col("before").isNull(), "registered").otherwise("updated_profile").alias("status")
+    changes = changed.select("load_time", "athlete_id", status, "held.*", "sport").checkpoint()
+    last = F.max_by(F.struct(*DIM_COLUMNS[1:]), "load_time").alias("held")
+    merge(spark, buckets, DIM, changes.groupBy("athlete_id").agg(last).select("athlete_id", "held.*"), "athlete_id", version)
+    return changes
+
+
+def change_messages(changes: DataFrame) -> DataFrame:
+    """Changed athletes as messages of the athlete-updates topic, keyed by the athlete's text id."""
+    key = F.concat(F.lit("ATH"), F.col("athlete_id").cast("string"))
+    sent = F.col("load_time").alias("timestamp")
+    fields = F.struct(key.alias("athlete_id"), "name", F.col("country_noc").alias("country"), "sport", "status", sent)
+    value = F.to_json(fields, {"timestampFormat": MESSAGE_TIME_FORMAT, "timeZone": "UTC", "ignoreNullFields": "false"})
+    return global_row_number(changes.select("load_time", "athlete_id", key.alias("key"), value.alias("value")), ["load_time", "athlete_id"], "seq")
 
 
 def report_serving_reload_job(spark: SparkSession, root: str) -> DataFrame:
@@ -89,7 +153,15 @@ def report_serving_reload_job(spark: SparkSession, root: str) -> DataFrame:
 
 def athlete_dim_upsert_job(spark: SparkSession, root: str) -> DataFrame:
     """Merge silver athletes into the stored athlete table and serve the merged table."""
-    serving = run_dir(spark, "athlete_dim")
-    merged = athlete_dim_upsert(read_table(spark, root, "athlete_dim"), silver_athletes(read_table(spark, root, "athlete_bio")))
-    commit_snapshot(spark, serving, {"athlete_dim": merged}, config.DEFAULT_AS_OF)
-    return read_serving(spark, serving, "athlete_dim")
+    buckets = store_athlete_dim(spark, run_dir(spark, "athlete_dim"), read_table(spark, root, DIM))
+    merge(spark, buckets, DIM, silver_athletes(read_table(spark, root, "athlete_bio")).select(*DIM_COLUMNS), "athlete_id", 1)
+    return read_athlete_dim(spark, buckets)
+
+
+def athlete_dim_change_feed_job(spark: SparkSession, root: str) -> DataFrame:
+    """Merge all athlete loads into the stored athlete table and publish what each of them changed."""
+    base = run_dir(spark, "athlete_changes")
+    buckets = store_athlete_dim(spark, f"{base}/serving", read_table(spark, root, DIM))
+    changes = merge_loads(spark, buckets, athlete_versions(read_table(spark, root, "athlete_bio")), 1)
+    write_topic_log(change_messages(changes), base, UPDATES_TOPIC, config.DEFAULT_AS_OF)
+    return changes

@@ -24,6 +24,8 @@ from podium.functions.json import (
     record,
 )
 
+# JSON layout of the time in messages that are published: ISO-8601 in UTC with microseconds.
+MESSAGE_TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 # Plain decimal number text, e.g. "47.23" or "14.750".
 _NUMBER_TEXT = r"^[+-]?(\d+(\.\d*)?|\.\d+)$"
 # Minutes and seconds, e.g. "2:13.56".

@@ -14,14 +14,12 @@ from podium.session import run_dir
 from podium.sources.tables import read_table
 from podium.sources.topics import read_topic_log, stream_topic_log, write_topic_log
 from podium.streaming.medal_stats import run_medal_stats, serving_medal_stats
+from podium.streaming.messages import MESSAGE_TIME_FORMAT
 
 RESULT_TOPIC = "athlete_event_results"
 # Clock of the repeatable replay: when its messages are sent, and the time of undated results.
 REPLAYED_AT = datetime(2026, 7, 10, 8, tzinfo=timezone.utc)
 
-# JSON layout of a replayed message's time: ISO-8601 in UTC with microseconds.
-MESSAGE_TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
-
 
 def qualifying_medal_rows(results: DataFrame) -> DataFrame:
     """Result rows that carry a medal (not NULL, not exactly 'nan') and an athlete."""

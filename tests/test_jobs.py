@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from podium.operators.repeat import repeat_rows
 from podium.plans import gold, lakehouse, quality, rejects, serving, silver
+from podium.session import run_dir
 from podium.sources.tables import read_table
 
 
@@ -50,9 +51,12 @@ def test_joined_plus_orphans_equal_silver_results(spark, sf01):
 
 def test_upsert_is_idempotent(spark, sf001):
     target = read_table(spark, sf001, "athlete_dim")
-    updates = silver.silver_athletes(read_table(spark, sf001, "athlete_bio"))
-    once = serving.athlete_dim_upsert(target, updates)
-    twice = serving.athlete_dim_upsert(once, updates)
+    updates = silver.silver_athletes(read_table(spark, sf001, "athlete_bio")).select(*serving.DIM_COLUMNS)
+    buckets = serving.store_athlete_dim(spark, run_dir(spark, "test"), target)
+    serving.merge(spark, buckets, serving.DIM, updates, "athlete_id", 1)
+    once = serving.read_athlete_dim(spark, buckets)
+    serving.merge(spark, buckets, serving.DIM, updates, "athlete_id", 2)
+    twice = serving.read_athlete_dim(spark, buckets)
     assert sorted(once.collect(), key=repr) == sorted(twice.collect(), key=repr)
     new_ids = updates.select("athlete_id").subtract(target.select("athlete_id")).count()
     assert once.count() == target.count() + new_ids
