@@ -41,7 +41,7 @@ def json_string(v: Column, path: str) -> Column:
 
 
 def json_text(v: Column, path: str) -> Column:
-    """The field's text: a string as sent, a number or boolean as written; NULL for null."""
+    """The field's text: a string as sent, a number in its shortest form (14.750 as '14.75'); NULL for null."""
     return F.when(is_present(v, path), F.try_variant_get(v, path, "string"))
 
 

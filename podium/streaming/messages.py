@@ -101,13 +101,33 @@ def outcome_value(kind: Column, text: Column) -> Column:
     return F.when(kind == "time", as_time).when(kind == "score", as_number)
 
 
-def exact_outcome(kind: Column, text: Column) -> Column:
-    """``outcome_value`` as an exact decimal, so that '2:13.56' equals '133.56'."""
-    minutes = F.regexp_extract(text, _MINUTES_TEXT, 1).try_cast("decimal(12,0)")
-    seconds = F.regexp_extract(text, _MINUTES_TEXT, 2).try_cast("decimal(20,18)")
-    as_time = (minutes * F.lit(60)).cast("decimal(15,0)") + seconds
-    as_number = text.try_cast("decimal(38,18)")
-    return F.when((kind == "time") & text.rlike(_MINUTES_TEXT), as_time.cast("decimal(38,18)")).otherwise(as_number)
+def outcome_order(kind: Column, text: Column) -> Column:
+    """A struct that sorts as the exact number does, the better first: low times and high scores.
+
+    Digits are compared as text, so marks of any length count in full, and '2:13.56' equals '133.560'. NULL for
+    text that is no number and for times of over 36 digits of minutes.
+    """
+    in_minutes = (kind == "time") & text.rlike(_MINUTES_TEXT)
+    minutes = F.regexp_extract(text, _MINUTES_TEXT, 1).try_cast("decimal(36,0)")
+    seconds = F.regexp_extract(F.regexp_extract(text, _MINUTES_TEXT, 2), r"^\d+", 0).try_cast("decimal(2,0)")
+    whole = F.when(in_minutes, (minutes * 60 + seconds).cast("string")).when(text.rlike(_NUMBER_TEXT), F.regexp_extract(text, r"^[+-]?(\d*)", 1))
+    whole = F.regexp_replace(whole, "^0+", "")
+    fraction = F.regexp_replace(F.regexp_extract(text, r"\.(\d*)$", 1), "0+$", "")
+    below_zero = text.startswith("-") & (F.concat(whole, fraction) != "")
+    turned = below_zero != (kind == "score")  # larger numbers first
+
+    def turn(digits: Column) -> Column:
+        return F.translate(digits, "0123456789", "9876543210")
+
+    return F.when(
+        whole.isNotNull(),
+        F.struct(
+            F.when(turned, 0).otherwise(1).alias("sign"),
+            F.when(turned, -F.length(whole)).otherwise(F.length(whole)).alias("digits"),
+            F.when(turned, turn(whole)).otherwise(whole).alias("whole"),
+            F.when(turned, F.concat(turn(fraction), F.lit("~"))).otherwise(fraction).alias("fraction"),
+        ),
+    )
 
 
 def decode_outcomes(log: DataFrame) -> DataFrame:
@@ -182,8 +202,8 @@ def decode_podium_rows(log: DataFrame) -> DataFrame:
     )
 
 
-def decode_metric_splits(log: DataFrame) -> DataFrame:
-    """One row per split time; messages without splits keep one row with NULL split fields."""
+def decode_metrics(log: DataFrame) -> DataFrame:
+    """Valid performance metrics, with their split times as a list."""
     log, v = _parsed(log)
     rows = log.select(
         "partition",
@@ -192,15 +212,19 @@ def decode_metric_splits(log: DataFrame) -> DataFrame:
         json_string(v, "$.metric_id").alias("metric_id"),
         json_string(v, "$.athlete_id").alias("athlete_id"),
         json_string(v, "$.event").alias("event"),
-        json_double_array(v, "$.split_times").alias("_splits"),
+        json_double_array(v, "$.split_times").alias("split_times"),
         json_integer(v, "$.stroke_rate", "int").alias("stroke_rate"),
         json_number(v, "$.top_speed").alias("top_speed"),
         json_number(v, "$.execution_score").alias("execution_score"),
         json_number(v, "$.difficulty_score").alias("difficulty_score"),
         _event_time(v).alias("event_time"),
     )
-    rows = rows.where(F.col("_ok") & F.col("metric_id").isNotNull())
-    exploded = rows.select("*", F.posexplode_outer("_splits").alias("_pos", "split_time"))
+    return rows.where(F.col("_ok") & F.col("metric_id").isNotNull()).drop("_ok")
+
+
+def decode_metric_splits(log: DataFrame) -> DataFrame:
+    """One row per split time; messages without splits keep one row with NULL split fields."""
+    exploded = decode_metrics(log).select("*", F.posexplode_outer("split_times").alias("_pos", "split_time"))
     return exploded.select(
         "partition", "offset", "metric_id", "athlete_id", "event",
         (F.col("_pos") + 1).cast("int").alias("split_number"),

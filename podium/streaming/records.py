@@ -7,9 +7,7 @@ from pyspark.sql import functions as F
 
 from podium.session import run_dir
 from podium.sources.topics import land_stream, read_topic_log, stream_topic_log
-from podium.streaming.messages import decode_outcomes, decode_profile_updates, exact_outcome
-
-EXACT = "decimal(38,18)"
+from podium.streaming.messages import decode_outcomes, decode_profile_updates, outcome_order
 
 
 def _utc_day(time: str) -> Column:
@@ -19,16 +17,15 @@ def _utc_day(time: str) -> Column:
 def record_progression(outcomes: DataFrame) -> DataFrame:
     """Each mark that beat all earlier marks of its event, with the record it replaced.
 
-    Lower times and higher scores are better, compared as exact decimals. Of marks made at
+    Lower times and higher scores are better, compared digit by digit. Of marks made at
     the same time the best counts, and of equal ones the first by partition and offset.
     Marks are first compared within a day: only a day's own records can be records of the
     event, so an event with very many marks is not sorted in one task.
     """
-    exact = exact_outcome(F.col("outcome_kind"), F.col("outcome_text"))
     marks = outcomes.where(
         F.col("outcome_kind").isin("time", "score") & F.col("event").isNotNull() & F.col("event_time").isNotNull()
         & F.col("outcome_value").isNotNull()
-    ).withColumn("cost", F.when(F.col("outcome_kind") == "time", exact).otherwise(-exact).cast(EXACT))
+    ).withColumn("cost", outcome_order(F.col("outcome_kind"), F.col("outcome_text"))).where("cost IS NOT NULL")
     best = F.min(F.struct("cost", "partition", "offset", "outcome_value", "event_id", "athlete_id")).alias("best")
     records = marks.groupBy("event", "outcome_kind", "event_time").agg(best)
     for keys in (["event", "outcome_kind", _utc_day("event_time")], ["event", "outcome_kind"]):

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import datetime, timezone
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from podium.config import DEFAULT_AS_OF
@@ -13,7 +13,7 @@ from podium.operators.ranking import global_row_number
 from podium.session import run_dir
 from podium.sources.tables import read_table
 from podium.sources.topics import read_topic_log, stream_topic_log, write_topic_log
-from podium.streaming.medal_stats import run_medal_stats, serving_medal_stats
+from podium.streaming.medal_stats import history_hot, run_medal_stats, serving_medal_stats
 from podium.streaming.messages import MESSAGE_TIME_FORMAT
 
 RESULT_TOPIC = "athlete_event_results"
@@ -21,6 +21,10 @@ RESULT_TOPIC = "athlete_event_results"
 REPLAYED_AT = datetime(2026, 7, 10, 8, tzinfo=timezone.utc)
 
 
+# A sample counts rows in 2 to this power ranges of their hashes.
+RANGE_BITS = 16
+
+
 def qualifying_medal_rows(results: DataFrame) -> DataFrame:
     """Result rows that carry a medal (not NULL, not exactly 'nan') and an athlete."""
     return results.where(
@@ -70,14 +74,20 @@ def published_messages(log: DataFrame) -> DataFrame:
 def sample_rows(df: DataFrame, n: int, seed: int) -> DataFrame:
     """``min(n, rows)`` rows without replacement, the same for the same input, n and seed.
 
-    Rows are ordered by a seeded hash of their content (then the content itself) and the
-    first n are kept. Rows are numbered in a distributed global order, so that a sample of
-    any size is never gathered in one place.
+    The rows with the lowest seeded hash of their content are kept. Counting rows by ranges of that hash
+    tells which ranges belong to the sample as a whole; only the range on the border is put in order.
     """
     scored = df.withColumn("_score", F.xxhash64(F.lit(seed), *df.columns))
-    order = ["_score", *df.columns]
-    numbered = global_row_number(scored, order, "_seq")
-    return numbered.where(F.col("_seq") <= n).drop("_score", "_seq")
+    scope = F.shiftright("_score", 64 - RANGE_BITS)
+    # One row for each range of hashes, so the window over all of them is bounded.
+    so_far = Window.orderBy("range").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    ranges = scored.groupBy(scope.alias("range")).agg(F.count(F.lit(1)).alias("n")).withColumn("until", F.sum("n").over(so_far))
+    border = ranges.where(F.col("until") > n).orderBy("range").first()
+    if border is None:
+        return df
+    inside = scored.where(scope < border["range"]).drop("_score")
+    numbered = global_row_number(scored.where(scope == border["range"]), ["_score", *df.columns], "_seq")
+    return inside.unionByName(numbered.where(F.col("_seq") <= n - border["until"] + border["n"]).drop("_score", "_seq"))
 
 
 def result_replay_messages_job(spark: SparkSession, root: str) -> DataFrame:
@@ -96,7 +106,8 @@ def medal_stats_from_replay_job(spark: SparkSession, root: str) -> DataFrame:
     write_topic_log(replay_messages(read_table(spark, root, "athlete_event_results"), REPLAYED_AT), base, RESULT_TOPIC, REPLAYED_AT)
     athletes = read_table(spark, root, "athlete_dim")
     messages = stream_topic_log(spark, base, RESULT_TOPIC)
-    run_medal_stats(messages, athletes, f"{base}/serving", f"{base}/checkpoint", trigger=None, watermark=None).awaitTermination()
+    hot = history_hot(spark, base, athletes, RESULT_TOPIC)
+    run_medal_stats(messages, athletes, f"{base}/serving", f"{base}/checkpoint", trigger=None, hot=hot, watermark=None).awaitTermination()
     return serving_medal_stats(spark, f"{base}/serving").drop("processed_time")
 
 

@@ -3,9 +3,9 @@
 import pytest
 from pyspark.sql import functions as F
 
-from podium.plans import lakehouse, serving
+from podium.plans import lakehouse, master, serving
 from podium.plans.sql import reference_sql as plan_sql
-from podium.streaming import leaderboards, medal_stats, messages, profiles, records, replay
+from podium.streaming import form, leaderboards, medal_stats, messages, profiles, records, replay
 from podium.streaming.sql import reference_sql as message_sql
 from tests.compare import assert_same_rows, duck
 
@@ -26,6 +26,7 @@ MESSAGE_JOBS = {
     "country_rankings_feed": leaderboards.country_rankings_feed_job,
     "event_record_progression": records.event_record_progression_job,
     "outcome_status_at_event": records.outcome_status_at_event_job,
+    "athlete_event_form": form.athlete_event_form_job,
 }
 
 PUBLISH_JOBS = {
@@ -61,3 +62,10 @@ def test_stream_equals_batch_windows(spark, sf01, job):
 def test_publish_jobs(spark, data_dir, name, folder):
     root = f"{data_dir}/{folder}"
     assert_same_rows(PUBLISH_JOBS[name](spark, root), duck(root), plan_sql(name))
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "sf0.01", "odd"])
+def test_master_records(spark, data_dir, folder):
+    root = f"{data_dir}/{folder}"
+    sql = master.REFERENCE_SQL.format(latest_status=message_sql("athlete_latest_status"), silver_athletes=plan_sql("silver_athletes"))
+    assert_same_rows(master.athlete_master_records_job(spark, root), duck(root), sql)

@@ -265,3 +265,24 @@ def test_records_compare_exactly_and_ignore_equal_marks(spark):
         " athlete_id string, partition int, offset long, event_time timestamp")
     found = records.record_progression(outcomes).orderBy("record_number").collect()
     assert [(row.record_number, row.event_id) for row in found] == [(1, "e0"), (2, "e1"), (3, "e3")]
+
+
+def test_records_of_any_length(spark):
+    # Made-up scores of one event, in time order: long ones are no records unless they are higher in full.
+    scores = ["-1.5", "-1.25", "0", "1" + "0" * 24, "5", "7", "1" + "0" * 24 + ".0", "1" + "0" * 24 + ".01", "1" + "0" * 23 + "1", "9" * 24 + ".99"]
+    rows = [("Vault", "score", text, float(text), f"e{i}", "a", 0, i, datetime(2026, 7, 1 + i, tzinfo=timezone.utc)) for i, text in enumerate(scores)]
+    outcomes = spark.createDataFrame(
+        rows, "event string, outcome_kind string, outcome_text string, outcome_value double, event_id string,"
+        " athlete_id string, partition int, offset long, event_time timestamp")
+    found = records.record_progression(outcomes).orderBy("record_number").collect()
+    assert [row.event_id for row in found] == ["e0", "e1", "e2", "e3", "e7", "e8"]
+
+
+def test_a_sample_orders_only_the_range_on_its_border(spark, monkeypatch):
+    ordered = []
+    number = replay.global_row_number
+    monkeypatch.setattr(replay, "global_row_number", lambda df, *args: ordered.append(df.count()) or number(df, *args))
+    rows = spark.range(20_000).select((F.col("id") % 15_000).alias("id"))  # a quarter is repeated
+    sample = replay.sample_rows(rows, 5_000, 3)
+    assert sample.count() == 5_000 and sum(ordered) < 50
+    assert sorted(sample.collect()) == sorted(replay.sample_rows(rows.repartition(3), 5_000, 3).collect())
