@@ -1,12 +1,13 @@
 """Find passages that repeat across documents, by content-defined chunks.
 
-A gear hash rolls over each text and sees its last 16 bytes. A chunk ends at white space
-where that hash is the lowest among some gaps between words in a row, so the same passage
-is cut alike wherever it stands, text inserted before it moves no later cut, and no chunk
-is long. Chunks are looked up by digest, each with as many after it as make a few words.
-What occurred before, in the order of document and place, is a copy. Copies in a row are
-extended to both sides, word by word, as far as the text equals the earlier one, and make
-a repeated passage if they then hold enough words.
+A gear hash rolls over each text word by word and sees its last two. A chunk ends after a word
+where that hash is the lowest among some words in a row, so the same passage is cut alike
+wherever it stands, text inserted before it moves no later cut, and no chunk is long. What counts
+are words, so their length and the white space between them make no difference.
+
+Chunks are looked up by digest, short ones with those after them. What occurred before, in the order of
+document and place, is a copy. Copies in a row that follow each other in the earlier document too are
+one passage, which goes on to both sides as far as the words stay equal.
 """
 
 from __future__ import annotations
@@ -15,170 +16,207 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from xxhash import xxh64_digest, xxh64_intdigest
 
-from podium.llm.texts import WHITE_SPACE, utf8
+from podium.llm.texts import WHITE_SPACE, utf8, word_hashes
 from podium.sources.tables import read_table
 
-# Of so many gaps between words in a row, a chunk ends at one at least.
-WINDOW = 8
-# Words that must be equal in whole chunks. A passage of MIN_WORDS holds such chunks wherever it is
-# cut: up to 4 words fill the hash, the first cut is among the next 8 gaps, the last within 13 words.
-SEED_WORDS = 6
 # A copy is a repeated passage from this many words on.
 MIN_WORDS = 25
-# Bytes compared at either end of copied chunks, whose passage goes on for 11 words at most.
-REACH = 256
+# Of so many words in a row, a chunk ends after one at least.
+WINDOW = 7
+# Chunks are looked up from here on to the first cut that leaves this many words. Any passage of MIN_WORDS
+# holds such a run that is cut alike in both documents: it begins within WINDOW words, is at most
+# SEED_WORDS + WINDOW - 1 long, and the cuts up to WINDOW words before the end don't depend on what follows.
+SEED_WORDS = 5
+# Words compared on either side of copied chunks. Equal text that goes on for longer holds other copied chunks.
+REACH_WORDS = 32
 
 _SPACE = np.isin(np.arange(256), list(WHITE_SPACE))
-# One random 16-bit number for each byte value, the same for all white space.
-_GEAR = np.array([xxh64_intdigest(b" " if _SPACE[b] else bytes([b])) & 0xFFFF for b in range(256)], np.uint16)
-_ODD = np.uint64(0x9E3779B97F4A7C15)
+_HALF = np.uint64(32)
+_ODD = 0x9E3779B97F4A7C15
+_LOW = 2**32 - 1
 
 
-def gear_hashes(data: np.ndarray) -> np.ndarray:
-    """The rolling hash ``h = (h << 1) + gear[byte]`` in 16 bits, after each byte.
-
-    A byte's share is shifted out after 16 steps, so sums over 2, 4, 8 and 16 bytes give all
-    hashes at once.
-    """
-    hashes = _GEAR[data]
-    for width in (1, 2, 4, 8):
-        hashes[width:] += hashes[:-width] << np.uint16(width)
+def gear_hashes(words: np.ndarray) -> np.ndarray:
+    """The rolling hash ``h = (h << 32) + gear[word]`` in 64 bits, after each word; a word's own hash is its gear."""
+    hashes = words.copy()
+    hashes[1:] += words[:-1] << _HALF
     return hashes
 
 
-def chunk_ends(text: bytes, window: int = WINDOW) -> np.ndarray:
-    """Where chunks end: after white space that follows a word, where the hash is the lowest of a window, and at the end."""
-    data = np.frombuffer(text, np.uint8)
-    space = _SPACE[data]
-    gaps = np.flatnonzero(space[1:] & ~space[:-1]) + 1
-    gaps = gaps[gaps >= 16]  # before, the hash depends on where the text begins
+def chunk_ends(words: np.ndarray, window: int = WINDOW) -> np.ndarray:
+    """After how many words chunks end: where the rolling hash is the lowest of a window, and at the end."""
+    hashes = gear_hashes(words)[1:-1]  # the first depends on where the text begins
     cuts = np.empty(0, np.int64)
-    if len(gaps) >= window:
-        # The hash ends with the word, so that the kind of white space after it doesn't matter.
-        lowest = np.lib.stride_tricks.sliding_window_view(gear_hashes(data)[gaps - 1], window).argmin(axis=1)
-        cuts = gaps[np.unique(lowest + np.arange(len(lowest)))] + 1
-    return cuts if len(cuts) and cuts[-1] == len(data) else np.append(cuts, len(data))
+    if len(hashes) >= window:
+        lowest = np.lib.stride_tricks.sliding_window_view(hashes, window).argmin(axis=1)
+        cuts = np.unique(lowest + np.arange(len(lowest))) + 2
+    return np.append(cuts, len(words))
+
+
+def _powers(base: int, n: int) -> np.ndarray:
+    return np.concatenate([np.ones(1, np.uint64), np.full(n, base, np.uint64)]).cumprod()
+
+
+def run_digests(words: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A digest of the words of each run, from differences of one sum over all words."""
+    sums = np.concatenate([np.zeros(1, np.uint64), (words * _powers(_ODD, len(words))[:-1]).cumsum()])
+    digests = (sums[ends] - sums[starts]) * _powers(pow(_ODD, -1, 2**64), len(words))[starts]
+    return (digests ^ (digests >> _HALF)) * np.uint64(_ODD) + (ends - starts).astype(np.uint64)
+
+
+def _seeds(text: bytes) -> tuple[np.ndarray, ...]:
+    """Of each run of chunks to look up: digest, place and length in bytes, and bytes of the words around its start."""
+    words = word_hashes(text.split())
+    if not len(words):
+        return (np.empty(0, np.int64),) * 3
+    space = np.concatenate([[True], _SPACE[np.frombuffer(text, np.uint8)], [True]])
+    begins, closes = np.flatnonzero(space[:-1] & ~space[1:]), np.flatnonzero(~space[:-1] & space[1:])
+    ends = chunk_ends(words)
+    starts = np.concatenate([[0], ends[:-1]])
+    last = np.searchsorted(ends, starts + min(SEED_WORDS, len(words)))
+    starts, last = starts[last < len(ends)], ends[last[last < len(ends)]]
+    at = begins[starts]
+    back = at - begins[np.maximum(starts - REACH_WORDS, 0)]
+    ahead = closes[np.minimum(starts + REACH_WORDS, len(words)) - 1] - at
+    return run_digests(words, starts, last).view(np.int64), at << 32 | closes[last - 1] - at, back << 32 | ahead
+
 
+PLACE = "struct<doc_id: bigint, span: bigint, reach: bigint>"
 
-def document_chunks(docs: DataFrame) -> DataFrame:
-    """From every chunk on, as many in a row as hold ``SEED_WORDS``, or all if a document has fewer words.
 
-    Returns ``digest``, ``doc_id``, ``start`` and ``end`` in bytes, and ``word`` and ``end_word``, the words of
-    the document before the first chunk and up to the end of the last.
+def document_seeds(docs: DataFrame) -> DataFrame:
+    """Runs of chunks by ``digest``, each once for a batch of documents.
+
+    ``doc_id``, ``span`` (start and length in bytes, in 32 bits each) and ``reach`` (bytes of the words before and after
+    the start) are those of its first place in the batch, ``more`` has the others. So a run that very many
+    documents share is shuffled in few rows.
     """
-    names = ["digest", "doc_id", "start", "end", "word", "end_word"]
+    names = ["digest", "doc_id", "span", "reach"]
 
-    def chunks(batches):
+    def cut(batches):
         for batch in batches:
             parts = [[np.empty(0, np.int64)] for _ in names]
             for doc_id, text in zip(batch["doc_id"].to_pylist(), utf8(batch["text"]), strict=True):
-                if not text.strip():
-                    continue
-                ends = chunk_ends(text).tolist()
-                words = [text[a:b].split() for a, b in zip([0, *ends], ends, strict=False)]
-                digests = np.frombuffer(b"".join([xxh64_digest(b" ".join(w)) for w in words]), np.uint64)
-                edges, edge_words = np.array([0, *ends]), np.cumsum([0, *map(len, words)])
-                last = np.searchsorted(edge_words, edge_words[:-1] + SEED_WORDS)
-                last = last[last < len(edges)] if edge_words[-1] >= SEED_WORDS else np.array([len(ends)])
-                n = len(last)
-                joined = np.zeros(n, np.uint64)
-                for i in range((last - np.arange(n)).max()):
-                    at = np.arange(n) + i
-                    joined = np.where(at < last, joined * _ODD + digests[np.minimum(at, len(ends) - 1)], joined)
-                places = (edges[:n], edges[last], edge_words[:n], edge_words[last])
-                for part, column in zip(parts, (joined.view(np.int64), np.full(n, doc_id), *places), strict=True):
+                digest, span, reach = _seeds(text)
+                for part, column in zip(parts, (digest, np.full(len(digest), doc_id), span, reach), strict=True):
                     part.append(column)
-            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(part)) for part in parts], names)
+            columns = [np.concatenate(part) for part in parts]
+            order = np.argsort(columns[0])
+            same = columns[0][order][1:] == columns[0][order][:-1]
+            repeated = np.append(same, False) | np.insert(same, 0, False) if len(order) else np.empty(0, bool)
+            several = order[repeated]
+            several = several[np.lexsort([columns[i][several] for i in (2, 1, 0)])]
+            digests = columns[0][several]
+            first = np.append(True, digests[1:] != digests[:-1])[: len(digests)]
+            alone, heads = order[~repeated], several[first]
+            others = pa.StructArray.from_arrays([pa.array(column[several[~first]]) for column in columns[1:]], names[1:])
+            sizes = np.diff(np.append(np.flatnonzero(first), len(several))) - 1
+            offsets = np.concatenate([np.zeros(len(alone) + 1, np.int64), np.cumsum(sizes)]).astype(np.int32)
+            none = np.arange(len(alone) + len(heads)) < len(alone)
+            more = pa.ListArray.from_arrays(pa.array(offsets), others, mask=pa.array(none))
+            kept = np.concatenate([alone, heads])
+            yield pa.RecordBatch.from_arrays([*(pa.array(column[kept]) for column in columns), more], [*names, "more"])
 
     rows = docs.where("doc_id IS NOT NULL").select(F.col("doc_id").cast("long"), "text")
-    return rows.mapInArrow(chunks, ", ".join(f"{name} long" for name in names))
-
-
-def _runs(copies: DataFrame) -> DataFrame:
-    """Join copies of a document that overlap or touch; ``first`` and ``last`` are those of the outer ones."""
-    in_order = Window.partitionBy("doc_id").orderBy("start", "end")
-    begins = F.coalesce(F.col("start") > F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1)), F.lit(True))
-    runs = copies.withColumn("begins", begins.cast("int")).withColumn("run", F.sum("begins").over(in_order))
-    return runs.groupBy("doc_id", "run").agg(
-        F.min("start").alias("start"),
-        F.max("end").alias("end"),
-        F.min("word").alias("word"),
-        F.max("end_word").alias("end_word"),
-        F.min_by("first", F.struct("start", "end")).alias("first"),
-        F.max_by("last", F.struct("start", "end")).alias("last"),
+    return rows.mapInArrow(cut, f"digest long, doc_id long, span long, reach long, more array<{PLACE}>")
+
+
+def _start(span: str) -> F.Column:
+    return F.shiftright(span, 32)
+
+
+def _end(span: str) -> F.Column:
+    return F.shiftright(span, 32) + F.col(span).bitwiseAND(_LOW)
+
+
+def copied_runs(seeds: DataFrame) -> DataFrame:
+    """Copied chunks in a row, as the places of the first and last seed (``head``, ``tail``) and of what they copy."""
+    own = F.struct("doc_id", "span", "reach")
+    source = F.first(own).over(Window.partitionBy("digest").orderBy("doc_id", "span"))
+    found = seeds.withColumn("source", source)
+    places = F.concat(F.array(own), F.coalesce("more", F.array().cast(f"array<{PLACE}>")))
+    copies = found.select("source", F.explode(places).alias("own")).where("own != source")
+    copies = copies.select(F.col("own.doc_id").alias("doc_id"), "own", "source", _end("own.span").alias("end"), _end("source.span").alias("source_end"))
+    in_order = Window.partitionBy("doc_id").orderBy("own.span")
+    follows = (
+        (F.lag("source.doc_id").over(in_order) == F.col("source.doc_id"))
+        & (F.lag("end").over(in_order) + 1 >= _start("own.span"))
+        & (F.lag("source_end").over(in_order) + 1 >= _start("source.span"))
+        & (F.lag("source.span").over(in_order) < F.col("source.span"))
     )
+    runs = copies.withColumn("begins", (~F.coalesce(follows, F.lit(False))).cast("int")).withColumn("run", F.sum("begins").over(in_order))
+    pair = F.struct("own", "source")
+    return runs.groupBy("doc_id", "run").agg(F.min_by(pair, "own.span").alias("head"), F.max_by(pair, "own.span").alias("tail"))
 
 
 def equal_before(a: bytes, b: bytes) -> tuple[int, int]:
-    """Words, and their bytes in ``a``, that end both texts. A full text's first word may be cut and doesn't count."""
-    x, y = (text.split()[len(text) == REACH :] for text in (a, b))
+    """Words, and their bytes in ``a``, that end both texts."""
+    x, y = a.split(), b.split()
     n = next((i for i, (v, w) in enumerate(zip(reversed(x), reversed(y), strict=False)) if v != w), min(len(x), len(y)))
     rest = a.rsplit(None, n)[:-n] if n else [a]
     return n, len(a[len(rest[0]) if rest else 0 :].lstrip())
 
 
 def equal_after(a: bytes, b: bytes) -> tuple[int, int]:
-    """Words, and their bytes in ``a`` with one white space after them, that begin both texts."""
-    x, y = (text.split()[: -1 if len(text) == REACH else None] for text in (a, b))
+    """Words, and their bytes in ``a``, that begin both texts."""
+    x, y = a.split(), b.split()
     n = next((i for i, (v, w) in enumerate(zip(x, y, strict=False)) if v != w), min(len(x), len(y)))
     rest = a.split(None, n)[n:] if n else [a]
-    end = len(a[: len(a) - len(rest[0]) if rest else len(a)].rstrip())
-    return n, min(end + 1, len(a)) if n else 0
+    return n, len(a[: len(a) - len(rest[0]) if rest else len(a)].rstrip())
 
 
 def _extended(runs: DataFrame, docs: DataFrame) -> DataFrame:
-    """Move both ends of copied chunks to where the text stops being equal to the earlier one."""
-    sides = [("doc_id", "start"), ("first.doc_id", "first.start"), ("doc_id", "last.start"), ("last.doc_id", "last.first_start")]
-    asked = [F.struct(F.lit(i).alias("side"), F.col(d).alias("d"), F.col(at).alias("at")) for i, (d, at) in enumerate(sides)]
-    kept = ["doc_id", "start", "end", "word", "end_word", "first_doc_id", "last_start", "last_word"]
+    """Exact ends and number of words of each run: from where to where its words equal those of the earlier text."""
+    ends = ("head.own", "head.source", "tail.own", "tail.source")
+    asked = [F.struct(F.lit(i).alias("side"), F.col(f"{end}.doc_id").alias("d"), F.col(f"{end}.span").alias("span"), F.col(f"{end}.reach").alias("reach")) for i, end in enumerate(ends)]
+    kept = ["doc_id", "run", "start", "tail_start", "source_id"]
     edges = runs.select(
-        *kept[:5],
-        F.col("first.doc_id").alias("first_doc_id"),
-        F.col("last.start").alias("last_start"),
-        F.col("last.word").alias("last_word"),
-        F.explode(F.array(*asked)).alias("edge"),
+        "doc_id", "run", _start("head.own.span").alias("start"), _start("tail.own.span").alias("tail_start"),
+        F.col("head.source.doc_id").alias("source_id"), F.explode(F.array(*asked)).alias("edge"),
     )
     texts = docs.where("doc_id IS NOT NULL").select(F.col("doc_id").cast("long").alias("text_id"), F.col("text").cast("binary").alias("text"))
-    begin = F.when(F.col("edge.side") < 2, F.greatest(F.col("edge.at") - REACH, F.lit(0))).otherwise(F.col("edge.at"))
-    length = F.when(F.col("edge.side") < 2, F.col("edge.at") - begin).otherwise(REACH)
-    near = F.substring("text", (begin + 1).cast("int"), length.cast("int"))
-    found = edges.join(texts, F.col("edge.d") == F.col("text_id")).select(*kept, F.col("edge.side").alias("side"), near.alias("near"))
-    found = found.groupBy(*kept).agg(*(F.min(F.when(F.col("side") == i, F.col("near"))).alias(f"near{i}") for i in range(4)))
+    at, back, ahead = _start("edge.span"), F.shiftright("edge.reach", 32), F.col("edge.reach").bitwiseAND(_LOW)
+    is_head = F.col("edge.side") < 2
+
+    def part(start: F.Column, length: F.Column) -> F.Column:
+        return F.substring("text", (start + 1).cast("int"), length.cast("int"))
+
+    near = F.when(is_head, part(at - back, back)).otherwise(part(at, ahead))
+    between = F.when(F.col("edge.side") == 0, F.regexp_count(part(at, F.col("tail_start") - at).cast("string"), F.lit(r"[^\x20\x09-\x0D]+")))
+    found = edges.join(texts, F.col("edge.d") == F.col("text_id")).select(*kept, F.col("edge.side").alias("side"), near.alias("near"), between.alias("between"))
+    sides = [F.min(F.when(F.col("side") == i, F.col("near"))).alias(f"near{i}") for i in range(4)]
+    found = found.groupBy(*kept).agg(F.max("between").cast("long").alias("between"), *sides)
+    names = ["doc_id", "start", "end", "words", "first_doc_id"]
 
     def extend(batches):
         for batch in batches:
-            rows = batch.to_pylist()
-            for row in rows:
-                words, size = equal_before(row["near0"], row["near1"])
-                row["start"], row["word"] = row["start"] - size, row["word"] - words
-                words, size = equal_after(row["near2"], row["near3"])
-                row["end"] = max(row["end"], row["last_start"] + size)
-                row["end_word"] = max(row["end_word"], row["last_word"] + words)
-            yield pa.RecordBatch.from_pylist(rows, pa.schema([(name, pa.int64()) for name in kept[:6]]))
+            rows = []
+            for row in batch.to_pylist():
+                before, size = equal_before(row["near0"], row["near1"])
+                after, length = equal_after(row["near2"], row["near3"])
+                rows.append((row["doc_id"], row["start"] - size, row["tail_start"] + length, before + row["between"] + after, row["source_id"]))
+            columns = zip(*rows, strict=True) if rows else [[]] * len(names)
+            yield pa.RecordBatch.from_arrays([pa.array(column, pa.int64()) for column in columns], names)
 
-    return found.mapInArrow(extend, ", ".join(f"{name} long" for name in kept[:6]))
+    return found.mapInArrow(extend, ", ".join(f"{name} long" for name in names))
 
 
 def repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
-    """Passages that occurred before, in the same or another document.
+    """Passages of ``min_words`` or more that occurred before, in the same or another document.
 
-    Returns ``doc_id``, ``start`` and ``end`` (bytes of the UTF-8 text), ``words``, and
-    ``first_doc_id``, the document in which the passage's beginning first occurred. The
-    first occurrence itself is not returned. Null and blank texts have no passages, and rows
-    without a ``doc_id`` take no part. Rows that repeat a ``doc_id`` count as one document.
-    Other columns are ignored.
+    Returns ``doc_id``, ``start`` and ``end`` (bytes of the UTF-8 text), ``words``, and ``first_doc_id``, the earlier
+    document that its chunks first occurred in and that its ends are compared with. The first occurrence itself is not returned. Passages of a document may overlap if they
+    come from different places; one that lies within another is left out. Null and blank texts have no passages, and rows without a
+    ``doc_id`` take no part. Rows that repeat a ``doc_id`` count as one document. Other columns are
+    ignored.
     """
-    chunks = document_chunks(docs)
-    place = F.struct("doc_id", "start")
-    firsts = chunks.groupBy("digest").agg(F.min(place).alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1")
-    copies = chunks.join(firsts.drop("n"), "digest").where(place > F.col("first"))
-    last = F.struct("start", "word", F.col("first.doc_id").alias("doc_id"), F.col("first.start").alias("first_start"))
-    exact = _extended(_runs(copies.withColumn("last", last)), docs)
-    passages = _runs(exact.withColumnRenamed("first_doc_id", "first").withColumn("last", F.lit(None)))
-    passages = passages.withColumn("words", F.col("end_word") - F.col("word")).where(F.col("words") >= min_words)
-    return passages.select("doc_id", "start", "end", "words", F.col("first").alias("first_doc_id"))
+    docs = docs.select("doc_id", "text")
+    passages = _extended(copied_runs(document_seeds(docs)), docs).where(F.col("words") >= min_words)
+    # From long to short among those that start together, so that what reaches no farther than an earlier one lies within it.
+    earlier = Window.partitionBy("doc_id").orderBy("start", F.desc("end"), "first_doc_id").rowsBetween(Window.unboundedPreceding, -1)
+    passages = passages.withColumn("covered", F.max("end").over(earlier))
+    return passages.where("covered IS NULL OR end > covered").drop("covered")
 
 
 def repeated_passages_job(spark: SparkSession, root: str) -> DataFrame:
