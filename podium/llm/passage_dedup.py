@@ -6,8 +6,8 @@ wherever it stands, text inserted before it moves no later cut, and no chunk is
 are words, so their length and the white space between them make no difference.
 
 Chunks are looked up by digest, short ones with those after them. What occurred before, in the order of
-document and place, is a copy. Copies in a row that follow each other in the earlier document too are
-one passage, which goes on to both sides as far as the words stay equal.
+document and place, is a copy. Copies in a row are one passage, also if their chunks first occurred in
+different documents, and go on to both sides as far as the words equal the earlier ones.
 """
 
 from __future__ import annotations
@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from podium.llm.texts import WHITE_SPACE, utf8, word_hashes
+from podium.llm.texts import WHITE_SPACE, WORD, utf8, word_hashes
 from podium.sources.tables import read_table
 
 # A copy is a repeated passage from this many words on.
@@ -29,7 +29,7 @@ WINDOW = 7
 # SEED_WORDS + WINDOW - 1 long, and the cuts up to WINDOW words before the end don't depend on what follows.
 SEED_WORDS = 5
 # Words compared on either side of copied chunks. Equal text that goes on for longer holds other copied chunks.
-REACH_WORDS = 32
+SOME_WORDS = r"^\s*+(?:\S++\s*+){0,32}+"
 
 _SPACE = np.isin(np.arange(256), list(WHITE_SPACE))
 _HALF = np.uint64(32)
@@ -66,10 +66,10 @@ def run_digests(words: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.n
 
 
 def _seeds(text: bytes) -> tuple[np.ndarray, ...]:
-    """Of each run of chunks to look up: digest, place and length in bytes, and bytes of the words around its start."""
+    """Of each run of chunks to look up: its digest, and its place and length in bytes, in 32 bits each."""
     words = word_hashes(text.split())
     if not len(words):
-        return (np.empty(0, np.int64),) * 3
+        return (np.empty(0, np.int64),) * 2
     space = np.concatenate([[True], _SPACE[np.frombuffer(text, np.uint8)], [True]])
     begins, closes = np.flatnonzero(space[:-1] & ~space[1:]), np.flatnonzero(~space[:-1] & space[1:])
     ends = chunk_ends(words)
@@ -77,29 +77,27 @@ def _seeds(text: bytes) -> tuple[np.ndarray, ...]:
     last = np.searchsorted(ends, starts + min(SEED_WORDS, len(words)))
     starts, last = starts[last < len(ends)], ends[last[last < len(ends)]]
     at = begins[starts]
-    back = at - begins[np.maximum(starts - REACH_WORDS, 0)]
-    ahead = closes[np.minimum(starts + REACH_WORDS, len(words)) - 1] - at
-    return run_digests(words, starts, last).view(np.int64), at << 32 | closes[last - 1] - at, back << 32 | ahead
+    return run_digests(words, starts, last).view(np.int64), at << 32 | closes[last - 1] - at
 
 
-PLACE = "struct<doc_id: bigint, span: bigint, reach: bigint>"
+
+PLACE = "struct<doc_id: bigint, span: bigint>"
 
 
 def document_seeds(docs: DataFrame) -> DataFrame:
     """Runs of chunks by ``digest``, each once for a batch of documents.
 
-    ``doc_id``, ``span`` (start and length in bytes, in 32 bits each) and ``reach`` (bytes of the words before and after
-    the start) are those of its first place in the batch, ``more`` has the others. So a run that very many
-    documents share is shuffled in few rows.
+    ``doc_id`` and ``span`` (start and length in bytes) are those of its first place in the batch, ``more`` has the
+    others. So a run that very many documents share is shuffled in few rows.
     """
-    names = ["digest", "doc_id", "span", "reach"]
+    names = ["digest", "doc_id", "span"]
 
     def cut(batches):
         for batch in batches:
             parts = [[np.empty(0, np.int64)] for _ in names]
             for doc_id, text in zip(batch["doc_id"].to_pylist(), utf8(batch["text"]), strict=True):
-                digest, span, reach = _seeds(text)
-                for part, column in zip(parts, (digest, np.full(len(digest), doc_id), span, reach), strict=True):
+                digest, span = _seeds(text)
+                for part, column in zip(parts, (digest, np.full(len(digest), doc_id), span), strict=True):
                     part.append(column)
             columns = [np.concatenate(part) for part in parts]
             order = np.argsort(columns[0])
@@ -119,7 +117,7 @@ def document_seeds(docs: DataFrame) -> DataFrame:
             yield pa.RecordBatch.from_arrays([*(pa.array(column[kept]) for column in columns), more], [*names, "more"])
 
     rows = docs.where("doc_id IS NOT NULL").select(F.col("doc_id").cast("long"), "text")
-    return rows.mapInArrow(cut, f"digest long, doc_id long, span long, reach long, more array<{PLACE}>")
+    return rows.mapInArrow(cut, f"digest long, doc_id long, span long, more array<{PLACE}>")
 
 
 def _start(span: str) -> F.Column:
@@ -132,22 +130,17 @@ def _end(span: str) -> F.Column:
 
 def copied_runs(seeds: DataFrame) -> DataFrame:
     """Copied chunks in a row, as the places of the first and last seed (``head``, ``tail``) and of what they copy."""
-    own = F.struct("doc_id", "span", "reach")
+    own = F.struct("doc_id", "span")
     source = F.first(own).over(Window.partitionBy("digest").orderBy("doc_id", "span"))
-    found = seeds.withColumn("source", source)
     places = F.concat(F.array(own), F.coalesce("more", F.array().cast(f"array<{PLACE}>")))
-    copies = found.select("source", F.explode(places).alias("own")).where("own != source")
-    copies = copies.select(F.col("own.doc_id").alias("doc_id"), "own", "source", _end("own.span").alias("end"), _end("source.span").alias("source_end"))
-    in_order = Window.partitionBy("doc_id").orderBy("own.span")
-    follows = (
-        (F.lag("source.doc_id").over(in_order) == F.col("source.doc_id"))
-        & (F.lag("end").over(in_order) + 1 >= _start("own.span"))
-        & (F.lag("source_end").over(in_order) + 1 >= _start("source.span"))
-        & (F.lag("source.span").over(in_order) < F.col("source.span"))
-    )
-    runs = copies.withColumn("begins", (~F.coalesce(follows, F.lit(False))).cast("int")).withColumn("run", F.sum("begins").over(in_order))
-    pair = F.struct("own", "source")
-    return runs.groupBy("doc_id", "run").agg(F.min_by(pair, "own.span").alias("head"), F.max_by(pair, "own.span").alias("tail"))
+    copies = seeds.withColumn("source", source).select("source", F.explode(places).alias("own")).where("own != source")
+    copies = copies.select("own.doc_id", "own.span", "source")
+    in_order = Window.partitionBy("doc_id").orderBy("span")
+    before = F.max(_end("span")).over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    begins = F.coalesce(_start("span") > before + 1, F.lit(True)).cast("int")
+    runs = copies.withColumn("begins", begins).withColumn("run", F.sum("begins").over(in_order))
+    pair = F.struct(own.alias("own"), "source")
+    return runs.groupBy("doc_id", "run").agg(F.min_by(pair, "span").alias("head"), F.max_by(pair, "span").alias("tail"))
 
 
 def equal_before(a: bytes, b: bytes) -> tuple[int, int]:
@@ -169,22 +162,19 @@ def equal_after(a: bytes, b: bytes) -> tuple[int, int]:
 def _extended(runs: DataFrame, docs: DataFrame) -> DataFrame:
     """Exact ends and number of words of each run: from where to where its words equal those of the earlier text."""
     ends = ("head.own", "head.source", "tail.own", "tail.source")
-    asked = [F.struct(F.lit(i).alias("side"), F.col(f"{end}.doc_id").alias("d"), F.col(f"{end}.span").alias("span"), F.col(f"{end}.reach").alias("reach")) for i, end in enumerate(ends)]
+    asked = [F.struct(F.lit(i).alias("side"), F.col(f"{end}.doc_id").alias("d"), _start(f"{end}.span").alias("at")) for i, end in enumerate(ends)]
     kept = ["doc_id", "run", "start", "tail_start", "source_id"]
     edges = runs.select(
         "doc_id", "run", _start("head.own.span").alias("start"), _start("tail.own.span").alias("tail_start"),
         F.col("head.source.doc_id").alias("source_id"), F.explode(F.array(*asked)).alias("edge"),
     )
     texts = docs.where("doc_id IS NOT NULL").select(F.col("doc_id").cast("long").alias("text_id"), F.col("text").cast("binary").alias("text"))
-    at, back, ahead = _start("edge.span"), F.shiftright("edge.reach", 32), F.col("edge.reach").bitwiseAND(_LOW)
-    is_head = F.col("edge.side") < 2
-
-    def part(start: F.Column, length: F.Column) -> F.Column:
-        return F.substring("text", (start + 1).cast("int"), length.cast("int"))
-
-    near = F.when(is_head, part(at - back, back)).otherwise(part(at, ahead))
-    between = F.when(F.col("edge.side") == 0, F.regexp_count(part(at, F.col("tail_start") - at).cast("string"), F.lit(r"[^\x20\x09-\x0D]+")))
-    found = edges.join(texts, F.col("edge.d") == F.col("text_id")).select(*kept, F.col("edge.side").alias("side"), near.alias("near"), between.alias("between"))
+    ahead = F.substring("text", (F.col("edge.at") + 1).cast("int"), 2**31 - 1).cast("string")
+    back = F.reverse(F.substring("text", 1, F.col("edge.at").cast("int")).cast("string"))
+    near = F.when(F.col("edge.side") < 2, F.reverse(F.regexp_extract(back, SOME_WORDS, 0))).otherwise(F.regexp_extract(ahead, SOME_WORDS, 0))
+    within = F.substring("text", (F.col("edge.at") + 1).cast("int"), (F.col("tail_start") - F.col("edge.at")).cast("int"))
+    between = F.when(F.col("edge.side") == 0, F.regexp_count(within.cast("string"), F.lit(WORD)))
+    found = edges.join(texts, F.col("edge.d") == F.col("text_id")).select(*kept, F.col("edge.side").alias("side"), near.cast("binary").alias("near"), between.alias("between"))
     sides = [F.min(F.when(F.col("side") == i, F.col("near"))).alias(f"near{i}") for i in range(4)]
     found = found.groupBy(*kept).agg(F.max("between").cast("long").alias("between"), *sides)
     names = ["doc_id", "start", "end", "words", "first_doc_id"]

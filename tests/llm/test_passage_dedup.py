@@ -55,7 +55,7 @@ def covered(docs, n):
 @pytest.mark.parametrize("length", [1, 2, 7, 60])
 def test_equals_comparing_all_runs_of_words(make_docs, length):
     rng = random.Random(length)
-    letters = [chr(c) for c in range(0x4E00, 0x4E00 + 3000)] if length == 1 else [chr(c) for c in range(33, 127)]
+    letters = [chr(c) for c in range(0x4E00, 0x4E00 + 20_000)] if length == 1 else [chr(c) for c in range(33, 127)]
 
     def words(n):
         return ["".join(rng.choices(letters, k=length)) for _ in range(n)]
