@@ -18,16 +18,19 @@ from podium.operators.joins import join_measured
 from podium.session import ensure_checkpoint_dir
 from podium.sources.tables import read_table
 
-# A line on more than this share of a site's pages is boilerplate. Footers of a single section
-# or licence notices stand on one page in a hundred, so the share is well below that.
-MAX_SHARE = 0.002
+# A line on more than this share of a site's pages is boilerplate. The share decides from
+# MIN_PAGES / MAX_SHARE = 500 pages on; on smaller sites a line must still stand on more than MIN_PAGES - 1.
+MAX_SHARE = 0.01
 # Pages that must hold a line before its share means anything.
 MIN_PAGES = 5
+# Pages whose fingerprints differ in no more bits are copies. It costs no more to find than two bits do.
+COPY_BITS = 3
 
 
 def _key(line: Column) -> Column:
     """Digest of a line without outer white space; null for a blank one."""
-    return F.xxhash64(F.nullif(F.btrim(line, F.lit(WHITE_SPACE.decode())), F.lit("")))
+    own = F.btrim(line, F.lit(WHITE_SPACE.decode()))
+    return F.when(own != "", F.xxhash64(own))
 
 
 def _lines(text: Column) -> Column:
@@ -39,11 +42,11 @@ def boilerplate(pages: DataFrame, site: str, text: str, max_share: float, min_pa
 
     Their number is at most the mean number of different lines on a page, divided by ``max_share``.
     """
-    digests = F.array_distinct(F.transform(F.filter(_lines(F.col(text)), lambda x: F.length(F.trim(x)) > 0), _key))
+    digests = F.array_distinct(F.array_compact(F.transform(_lines(F.col(text)), _key)))
     named = pages.where(F.col(site).isNotNull())
     named = named.select(F.col(site).alias("site"), fingerprints(text).alias("fingerprint"), digests.alias("lines")).checkpoint()
     prints = named.select("fingerprint", F.col("fingerprint").alias("first_id")).distinct()
-    linked = connected_components(near_pairs(prints))
+    linked = connected_components(near_pairs(prints, COPY_BITS))
     named = join_measured(named, linked, named["fingerprint"] == linked["node"])
     named = named.select("site", F.coalesce("component", "fingerprint").alias("page"), "lines")
     totals = named.select("site", "page").distinct().groupBy("site").agg(F.count(F.lit(1)).alias("pages"))
@@ -69,20 +72,17 @@ def drop_boilerplate(
     ``dropped_lines`` is replaced.
     """
     ensure_checkpoint_dir(pages.sparkSession)
-    frames = boilerplate(pages, site, text, max_share, min_pages).checkpoint().toDF("_site", "_lines")
-    joined = join_measured(pages, frames, pages[site] == frames["_site"])
-    lines = _lines(F.col(text))
-    own = F.filter(lines, lambda x: ~F.array_contains("_lines", _key(x)))
-    joined = joined.withColumn("_own", F.when(F.col("_lines").isNotNull(), own))
-    left = F.array_join("_own", "\n")
-    framed = (F.size("_own") < F.size(lines)) & (F.length(F.trim(F.translate(left, "\n", ""))) > 0)
-    framed = F.coalesce(framed, F.lit(False))
-    return joined.withColumns(
-        {
-            "dropped_lines": F.when(framed, F.size(lines) - F.size("_own")).otherwise(0),
-            text: F.when(framed, left).otherwise(F.col(text)),
-        }
-    ).drop("_site", "_lines", "_own")
+    frames = boilerplate(pages, site, text, max_share, min_pages).checkpoint()
+    # Columns of the input stay within ``page``, where their names can't clash.
+    rows = pages.select(F.struct(*[pages[name] for name in pages.columns]).alias("page"))
+    rows = join_measured(rows, frames, rows["page"][site] == frames["site"])
+    own = _lines(F.col("page")[text])
+    rows = rows.select("page", own.alias("all"), F.filter(own, lambda x: ~F.coalesce(F.array_contains("lines", _key(x)), F.lit(False))).alias("kept"))
+    framed = F.coalesce((F.size("kept") < F.size("all")) & F.exists("kept", lambda x: _key(x).isNotNull()), F.lit(False))
+    new = {text: F.when(framed, F.array_join("kept", "\n")).otherwise(F.col("page")[text])}
+    dropped = F.when(framed, F.size("all") - F.size("kept")).otherwise(0)
+    others = [name for name in pages.columns if name != "dropped_lines"]
+    return rows.select(*[new.get(name, F.col("page")[name]).alias(name) for name in others], dropped.alias("dropped_lines"))
 
 
 def documents_without_boilerplate_job(spark: SparkSession, root: str) -> DataFrame:

@@ -28,8 +28,10 @@ WINDOW = 7
 # holds such a run that is cut alike in both documents: it begins within WINDOW words, is at most
 # SEED_WORDS + WINDOW - 1 long, and the cuts up to WINDOW words before the end don't depend on what follows.
 SEED_WORDS = 5
-# Words compared on either side of copied chunks. Equal text that goes on for longer holds other copied chunks.
-SOME_WORDS = r"^\s*+(?:\S++\s*+){0,32}+"
+# Words compared before the first copied run of chunks, and from where the last begins. Within WINDOW words of either
+# end of a passage cuts may differ, so its first copied run begins up to two windows after its start, and its last
+# up to three windows and a seed before its end.
+BEFORE, AFTER = (rf"^\s*+(?:\S++\s*+){{0,{n}}}+" for n in (2 * WINDOW + 1, SEED_WORDS + 3 * WINDOW + 1))
 
 _SPACE = np.isin(np.arange(256), list(WHITE_SPACE))
 _HALF = np.uint64(32)
@@ -171,7 +173,7 @@ def _extended(runs: DataFrame, docs: DataFrame) -> DataFrame:
     texts = docs.where("doc_id IS NOT NULL").select(F.col("doc_id").cast("long").alias("text_id"), F.col("text").cast("binary").alias("text"))
     ahead = F.substring("text", (F.col("edge.at") + 1).cast("int"), 2**31 - 1).cast("string")
     back = F.reverse(F.substring("text", 1, F.col("edge.at").cast("int")).cast("string"))
-    near = F.when(F.col("edge.side") < 2, F.reverse(F.regexp_extract(back, SOME_WORDS, 0))).otherwise(F.regexp_extract(ahead, SOME_WORDS, 0))
+    near = F.when(F.col("edge.side") < 2, F.reverse(F.regexp_extract(back, BEFORE, 0))).otherwise(F.regexp_extract(ahead, AFTER, 0))
     within = F.substring("text", (F.col("edge.at") + 1).cast("int"), (F.col("tail_start") - F.col("edge.at")).cast("int"))
     between = F.when(F.col("edge.side") == 0, F.regexp_count(within.cast("string"), F.lit(WORD)))
     found = edges.join(texts, F.col("edge.d") == F.col("text_id")).select(*kept, F.col("edge.side").alias("side"), near.cast("binary").alias("near"), between.alias("between"))
