@@ -28,8 +28,8 @@ SORTED_ROWS = 4096
 
 
 def quality_weight(text: Column) -> Column:
-    """From 0.05 to 1: lower the more of a text is neither letters nor white space."""
-    odd = F.regexp_count(text, F.lit(r"[^\p{L}\s]")) / F.greatest(F.length(text), F.lit(1))
+    """From 0.05 to 1: lower the more of a text is neither letters, with their marks, nor white space."""
+    odd = F.regexp_count(text, F.lit(r"[^\p{L}\p{M}\s]")) / F.greatest(F.length(text), F.lit(1))
     return F.coalesce(F.greatest(F.lit(0.05), 1 - 4 * odd), F.lit(0.05))
 
 

@@ -2,8 +2,9 @@
 
 Fixed rules reject texts that are too short or repeat themselves. The other limits come
 from the corpus: for every measure, a quantile sketch per language and source gives the
-quartiles, and a document far outside them is rejected. Sketches merge, so a group with
-few documents takes the quartiles of its whole language.
+quartiles, and a document far outside them is rejected. A sketch is a histogram of rounded
+values, so sketches merge, and the same documents always give the same limits. The fewer
+documents a group has, the more its quartiles lean towards those of its language.
 """
 
 from __future__ import annotations
@@ -26,8 +27,10 @@ MAX_REPEAT_PERCENT = 30
 SPREADS = 4.0
 # The measures with adaptive limits, and the least quartile distance assumed for each.
 MEASURES = {"symbols_per_word": 0.05, "dup_line_share": 0.1, "word_length": 0.25}
-# Groups with fewer documents than this take the limits of their language.
-MIN_GROUP = 50
+# The quartiles of a language weigh as much as so many documents of a group.
+LANGUAGE_WEIGHT = 10
+# Sketches hold values to three decimals, larger ones as this one, which bounds their size.
+LARGEST = 1000.0
 
 _NOT_IN_WORDS = WHITE_SPACE + bytes(range(0x80, 0xC0))  # white space, and all but the first byte of a character
 _COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_lines")
@@ -90,23 +93,20 @@ def _measures(counts: Column) -> dict[str, Column]:
 
 
 def adaptive_limits(measured: DataFrame) -> DataFrame:
-    """Lowest and highest accepted value of each measure, per ``lang`` and ``source``."""
-    names = list(MEASURES)
-    groups = measured.groupBy("lang", "source").agg(
-        F.count(F.lit(1)).alias("n"), *[F.kll_sketch_agg_double(name).alias(name) for name in names]
-    )
-    groups = groups.checkpoint()
-    languages = groups.groupBy(F.col("lang").alias("_lang"))
-    languages = languages.agg(*[F.kll_merge_agg_double(name).alias(f"all_{name}") for name in names])
-    both = groups.join(languages, groups["lang"].eqNullSafe(languages["_lang"]))
-    limits = []
-    for name, least in MEASURES.items():
-        sketch = F.when(F.col("n") >= MIN_GROUP, F.col(name)).otherwise(F.col(f"all_{name}"))
-        known = F.kll_sketch_get_n_double(sketch) > 0
-        low, high = (F.when(known, F.kll_sketch_get_quantile_double(sketch, F.lit(q))) for q in (0.25, 0.75))
-        reach = SPREADS * F.greatest(high - low, F.lit(least))
-        limits.append(F.struct((low - reach).alias("low"), (high + reach).alias("high")).alias(name))
-    return both.select("lang", "source", F.struct(*limits).alias("limits"))
+    """``limits`` per ``lang`` and ``source``: the lowest and highest accepted value of each measure."""
+    values = F.array(*[F.struct(F.lit(name).alias("name"), F.round(F.least(name, F.lit(LARGEST)), 3).alias("value")) for name in MEASURES])
+    sketches = measured.select("lang", "source", F.explode(values).alias("m")).select("lang", "source", "m.*").where("value IS NOT NULL")
+    sketches = sketches.groupBy("lang", "source", "name", "value").agg(F.count(F.lit(1)).alias("n")).checkpoint()
+    quartiles = F.percentile("value", [0.25, 0.75], F.col("n"))
+    groups = sketches.groupBy("lang", "source", "name").agg(quartiles.alias("own"), F.sum("n").alias("n"))
+    languages = sketches.groupBy(F.col("lang").alias("of"), F.col("name").alias("of_name")).agg(quartiles.alias("all"))
+    both = groups.join(languages, groups["lang"].eqNullSafe(languages["of"]) & (groups["name"] == languages["of_name"]))
+    low, high = ((F.col("own")[i] * F.col("n") + F.col("all")[i] * LANGUAGE_WEIGHT) / (F.col("n") + LANGUAGE_WEIGHT) for i in (0, 1))
+    least = F.element_at(F.create_map(*[F.lit(x) for pair in MEASURES.items() for x in pair]), F.col("name"))
+    both = both.select("lang", "source", "name", low.alias("low"), high.alias("high"), (SPREADS * F.greatest(high - low, least)).alias("reach"))
+    limit = F.struct((F.col("low") - F.col("reach")).alias("low"), (F.col("high") + F.col("reach")).alias("high"))
+    limits = [F.max(F.when(F.col("name") == name, limit)).alias(name) for name in MEASURES]
+    return both.groupBy("lang", "source").agg(F.struct(*limits).alias("limits"))
 
 
 def judge_documents(docs: DataFrame, text: str = "text") -> DataFrame:
@@ -120,17 +120,20 @@ def judge_documents(docs: DataFrame, text: str = "text") -> DataFrame:
     ensure_checkpoint_dir(docs.sparkSession)
     measured = docs.select("lang", "source", text_counts(text).alias("c"))
     limits = adaptive_limits(measured.select("lang", "source", *[v.alias(k) for k, v in _measures(F.col("c")).items()]))
-    limits = limits.checkpoint().toDF("_lang", "_source", "_limits")
-    same = docs["lang"].eqNullSafe(limits["_lang"]) & docs["source"].eqNullSafe(limits["_source"])
-    judged = join_measured(docs.withColumn("quality", text_counts(text)), limits, same)
-    c = F.col("quality")
+    limits = limits.checkpoint()
+    # Columns of the input stay within ``page``, where their names can't clash.
+    names = [name for name in docs.columns if name != "quality"]
+    rows = docs.select(F.struct(*[docs[name] for name in names]).alias("page"), text_counts(text).alias("c"))
+    same = rows["page"]["lang"].eqNullSafe(limits["lang"]) & rows["page"]["source"].eqNullSafe(limits["source"])
+    judged = join_measured(rows, limits, same)
+    c = F.col("c")
     failed = (c["n_words"] < MIN_WORDS) | (100 * c["n_repeat_words"] > MAX_REPEAT_PERCENT * c["n_words"])
     usual = F.lit(True)
     for name, value in _measures(c).items():
-        limit = F.col("_limits")[name]
+        limit = F.col("limits")[name]
         usual = usual & F.coalesce(value.between(limit["low"], limit["high"]), F.lit(True))
-    verdicts = F.struct("quality.*", failed.alias("base_failed"), (~failed & usual).alias("kept"))
-    return judged.withColumn("quality", verdicts).drop("_lang", "_source", "_limits")
+    verdicts = F.struct("c.*", failed.alias("base_failed"), (~failed & usual).alias("kept"))
+    return judged.select(*[F.col("page")[name].alias(name) for name in names], verdicts.alias("quality"))
 
 
 def keep_good_documents(docs: DataFrame) -> DataFrame:

@@ -2,8 +2,9 @@ import random
 from collections import Counter, defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
-from podium.llm.mixing import mix_counts, mix_documents, source_targets
+from podium.llm.mixing import mix_counts, mix_documents, quality_weight, source_targets
 
 
 def plain_targets(sizes):
@@ -64,3 +65,9 @@ def test_better_texts_come_first(make_docs):
 def test_empty_table(make_docs):
     assert mix_counts(make_docs([])).count() == 0
     assert mix_documents(make_docs([])).count() == 0
+
+
+def test_marks_of_letters_are_no_signs(spark):
+    texts = [("यह एक साफ हिन्दी वाक्य है",), ("นี่คือประโยคที่ดี",), ("a clean sentence",), ("#$ % & 12",)]
+    found = [r[0] for r in spark.createDataFrame(texts, "t string").select(quality_weight(F.col("t"))).collect()]
+    assert found == [1.0, 1.0, 1.0, 0.05]

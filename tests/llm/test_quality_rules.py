@@ -1,6 +1,8 @@
 import random
 import re
 
+from pyspark.sql import functions as F
+
 from podium.llm.quality_rules import judge_documents, keep_good_documents, measure_text, repeated_words
 
 
@@ -45,5 +47,14 @@ def test_limits_follow_the_corpus(make_docs):
     assert judged[101]["base_failed"] and judged[103]["base_failed"] and not judged[100]["base_failed"]
 
 
+def test_limits_are_repeatable_and_names_may_clash(make_docs):
+    docs = make_docs([(i, good(i) + " #" * (i % 40), "en", "ab"[i % 2]) for i in range(600)])
+    docs = docs.withColumns({name: F.lit(name) for name in ("page", "c", "limits", "_limits", "quality")})
+    found = [judge_documents(docs.repartition(n)) for n in (2, 7)]
+    assert found[0].columns == docs.columns
+    one, two = (sorted((r["doc_id"], r["quality"]["kept"], r["limits"]) for r in df.collect()) for df in found)
+    assert one == two
+
+
 def test_empty_table(make_docs):
     assert judge_documents(make_docs([])).count() == 0
