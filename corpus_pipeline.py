@@ -2,8 +2,8 @@
 
 Each stage takes the documents that its predecessor kept and returns those that go on, with
 the same columns; the last returns the layout of the training sequences. ``run`` stores
-every stage's result before the next one reads it, so a failed stage can start again from
-the last stored one.
+every stage's result before the next one reads it. Given the folder of a run that stopped, it goes
+on after the last stored stage.
 """
 
 from __future__ import annotations
@@ -16,6 +16,7 @@ from podium.llm.near_duplicates import keep_first_of_groups
 from podium.llm.packing import pack_documents
 from podium.llm.quality_rules import keep_good_documents
 from podium.session import run_dir
+from podium.sources.lakehouse import read_written
 from podium.sources.tables import read_table
 
 
@@ -53,12 +54,18 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the stored documents."""
+def run(spark: SparkSession, sf_dir: str, folder: str | None = None) -> DataFrame:
+    """Apply all stages to the stored documents.
+
+    Results go to ``folder``, or to a new one if none is given; stages whose results are there already are skipped.
+    """
     docs = read_table(spark, sf_dir, "documents")
-    folder = run_dir(spark, "corpus")
+    folder = folder or run_dir(spark, "corpus")
     for number, (_, stage) in enumerate(STAGES):
         path = f"{folder}/{number}"
-        stage(spark, docs, sf_dir).write.parquet(path)
-        docs = spark.read.parquet(path)
+        stored = read_written(spark, path)
+        if stored is None:
+            stage(spark, docs, sf_dir).write.mode("overwrite").parquet(path)
+            stored = spark.read.parquet(path)
+        docs = stored
     return docs

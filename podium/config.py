@@ -37,10 +37,6 @@ RESULT_REQUIRED = ("athlete_id", "sport")
 EVENT_YEAR_RANGE = (1896, 2030)
 MEDALS = ("Gold", "Silver", "Bronze")
 
-# Landing columns of the two bronze loads, in file order.
-ATHLETE_LANDING_COLUMNS = ("athlete_id", "name", "sex", "country_noc", "height", "weight", "sport", "age")
-RESULT_LANDING_COLUMNS = ("result_id", "athlete_id", "sport", "medal", "timestamp", "event_year", "season")
-
 # Gold marts, in publishing order.
 GOLD_TABLES = (
     "athlete_performance_summary",
@@ -50,7 +46,6 @@ GOLD_TABLES = (
     "physical_attributes_analysis",
     "overall_summary",
 )
-SILVER_TABLES = ("athlete_bio", "athlete_event_results")
 DATASET_NAME = "athlete_results"
 
 # Data-quality threshold on the non-NULL share of a column.
