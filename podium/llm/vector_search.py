@@ -1,33 +1,46 @@
 """Exact search for the vectors with the highest inner product, with ball trees over shards.
 
-Vectors are dealt into shards of bounded size and queries into blocks of bounded size.
-Every query first searches the shard that it lies in; its k-th best score there is a
-floor that any better result must reach. Then every block of queries meets every shard
-with those floors. A shard's ball tree is walked from the node with the highest bound
-(inner product with the ball's centre plus the query's length times the radius), and ends
-when no bound reaches the query's current k-th score.
+Vectors are gathered by nearness into cells, and cells into shards of bounded size. Each
+cell is a ball, so its centre and radius bound the inner product of a query with all of its
+vectors. Every query first searches one shard of the cell with the highest bound; its k-th
+best score there is a floor that any better result must reach. Then it visits only the
+shards of cells whose bound reaches the floor. A shard's ball tree is built once for all of
+its queries. It is walked from the node with the highest bound, and a walk ends when no
+bound reaches the query's current k-th score.
 """
 
 from __future__ import annotations
 
 import heapq
 import math
+from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from podium.llm.vectors import is_finite, matrix, on_grid
 from podium.session import ensure_checkpoint_dir
 from podium.sources.tables import read_table
 
 LEAF_ROWS = 128
-# Rows of a shard and of a block of queries: what one task holds at a time.
+# Rows of a shard: what one task holds at a time, beside a batch of queries.
 SHARD_ROWS = 16_384
-BLOCK_ROWS = 4_096
+# Every task knows the centres of all cells, so their number is bounded; larger cells have more shards.
+MAX_CELLS = 512
 NO_FLOOR = -(2**63)
 
 
+def highest_products(queries: np.ndarray, centers: np.ndarray, radii: np.ndarray) -> np.ndarray:
+    """For each query and ball, at least the highest inner product with any vector in the ball."""
+    queries = queries.astype(np.float64)
+    lengths = np.linalg.norm(queries, axis=1)[:, None]
+    rounding = 1e-9 * lengths * (np.linalg.norm(centers, axis=1) + radii) + 1e-6
+    return queries @ centers.T + lengths * radii + rounding
+
+
 class BallTree:
     """Nested balls around integer vectors; the rows of a ball are contiguous."""
 
@@ -56,13 +69,6 @@ class BallTree:
         self.ids, self.vectors = ids[order], vectors[order]
         self.centers, self.radii = np.array(centers), np.array(radii)
 
-    def bounds(self, queries: np.ndarray) -> np.ndarray:
-        """For each query and node, at least the highest inner product within the node."""
-        queries = queries.astype(np.float64)
-        reach = np.linalg.norm(queries, axis=1)[:, None] * self.radii
-        inner = queries @ self.centers.T
-        return inner + reach + 1e-9 * (np.abs(inner) + reach) + 1e-6
-
     def search(self, query_id: int, query: np.ndarray, bounds: np.ndarray, k: int, floor: int):
         """The ids and scores of the k best vectors that reach the floor, but for the query's own."""
         ids, scores, least = np.empty(0, self.ids.dtype), np.empty(0, np.int64), floor
@@ -87,36 +93,76 @@ class BallTree:
         return ids, scores
 
 
-def _matrix(column: pa.ChunkedArray, width: int) -> np.ndarray:
-    """Lists of integers as rows of a matrix, short ones filled with zeros."""
-    lists = column.combine_chunks()
-    sizes = np.asarray(lists.value_lengths())
-    out = np.zeros((len(lists), width), np.int64)
-    out[np.arange(width) < sizes[:, None]] = np.asarray(lists.flatten())
-    return out
+def nearest_center(points: np.ndarray, centers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each point the number of its nearest centre and the distance to it."""
+    points = points.astype(np.float64)
+    cell = ((centers**2).sum(axis=1) - 2 * points @ centers.T).argmin(axis=1)
+    return cell, np.linalg.norm(points - centers[cell], axis=1)
+
+
+@dataclass
+class Cells:
+    """Balls that hold all vectors; cell ``i`` has ``shards[i]`` shards, numbered on from ``first[i]``."""
+
+    centers: np.ndarray
+    radii: np.ndarray
+    shards: np.ndarray
 
+    @property
+    def first(self) -> np.ndarray:
+        return np.cumsum(self.shards) - self.shards
 
-def _width(*columns: pa.ChunkedArray) -> int:
-    return max([1, *(n for c in columns for n in c.combine_chunks().value_lengths().to_pylist())])
+    def visits(self, ids: np.ndarray, queries: np.ndarray, floors: np.ndarray) -> tuple[np.ndarray, list[np.ndarray]]:
+        """For each query the shard to search first, and all others that may hold a vector reaching its floor."""
+        bounds = np.where(self.shards > 0, highest_products(queries, self.centers, self.radii), -np.inf)
+        best = bounds.argmax(axis=1)
+        start = self.first[best] + ids % np.maximum(self.shards[best], 1)
+        cell_of_shard = np.repeat(np.arange(len(self.shards)), self.shards)
+        reached = [np.flatnonzero(near[cell_of_shard]) for near in bounds >= floors[:, None]]
+        return start, [shards[shards != own] for shards, own in zip(reached, start, strict=True)]
 
 
-def _search(vectors: pa.Table, queries: pa.Table, k: int) -> pa.Table:
-    """The best vectors of one shard for each query; floors come with the queries."""
-    found_queries, found_ids, found_scores = [], [], []
-    if vectors.num_rows and queries.num_rows:
-        width = _width(vectors["vector"], queries["vector"])
-        rows, asked = _matrix(vectors["vector"], width), _matrix(queries["vector"], width)
-        if float(np.abs(rows).max()) * float(np.abs(asked).max()) * width < 2**53:
-            rows, asked = rows.astype(np.float64), asked.astype(np.float64)  # exact, and faster
-        tree = BallTree(np.asarray(vectors["id"]), rows)
-        bounds = tree.bounds(asked)
-        for i, (query_id, floor) in enumerate(zip(queries["id"].to_pylist(), queries["floor"].to_pylist(), strict=True)):
-            ids, scores = tree.search(query_id, asked[i], bounds[i], k, floor)
-            found_queries.append(np.full(len(ids), query_id, np.int64))
-            found_ids.append(ids)
-            found_scores.append(scores)
-    joined = [np.concatenate([np.empty(0, np.int64), *x]) for x in (found_queries, found_ids, found_scores)]
-    return pa.table(dict(zip(("query_id", "vec_id", "score"), joined, strict=True)))
+def _runs(batch: pa.RecordBatch) -> Iterator[tuple[int, bool, pa.RecordBatch]]:
+    """The batch cut where the shard changes or its queries begin."""
+    shard, asks = np.asarray(batch["shard"]), batch["asks"].to_numpy(zero_copy_only=False)
+    cuts = np.flatnonzero((np.diff(shard) != 0) | (asks[1:] != asks[:-1])) + 1
+    for start, end in zip([0, *cuts], [*cuts, len(shard)], strict=True):
+        if end > start:
+            yield int(shard[start]), bool(asks[start]), batch.slice(start, end - start)
+
+
+def _search(vectors: DataFrame, queries: DataFrame, k: int, width: int, number: type) -> DataFrame:
+    """The best vectors for each query in the shard that it visits.
+
+    A task reads one shard after the other, the vectors before the queries, so it holds one
+    shard and a batch of queries however many queries visit.
+    """
+
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        shard, held, tree = None, [], None
+        for batch in batches:
+            for visited, asks, rows in _runs(batch):
+                if visited != shard:
+                    shard, held, tree = visited, [], None
+                ids, points = np.asarray(rows["id"]), matrix(rows["vector"], width).astype(number)
+                if not asks:
+                    held.append((ids, points))
+                    continue
+                if not held:
+                    continue
+                tree = tree or BallTree(*(np.concatenate(x) for x in zip(*held, strict=True)))
+                bounds = highest_products(points, tree.centers, tree.radii)
+                floors = np.asarray(rows["floor"])
+                for i, query_id in enumerate(ids):
+                    found, scores = tree.search(query_id, points[i], bounds[i], k, int(floors[i]))
+                    if len(found):
+                        asked = np.full(len(found), query_id)
+                        yield pa.RecordBatch.from_arrays([pa.array(x) for x in (asked, found, scores)], ["query_id", "vec_id", "score"])
+
+    shelved = vectors.select("shard", F.lit(False).alias("asks"), "id", "vector", F.lit(NO_FLOOR).alias("floor"))
+    asked = queries.select("shard", F.lit(True).alias("asks"), "id", "vector", "floor")
+    in_order = shelved.unionByName(asked).repartition("shard").sortWithinPartitions("shard", "asks")
+    return in_order.mapInArrow(search, "query_id long, vec_id long, score long")
 
 
 def top_k(vectors: DataFrame, is_query: Column, k: int = 10, shard_rows: int = SHARD_ROWS) -> DataFrame:
@@ -129,34 +175,53 @@ def top_k(vectors: DataFrame, is_query: Column, k: int = 10, shard_rows: int = S
     an id are results each, but never of that id itself; as a query they ask once, with the
     smallest vector. Other columns are ignored.
     """
-    ensure_checkpoint_dir(vectors.sparkSession)
+    spark = vectors.sparkSession
+    ensure_checkpoint_dir(spark)
     whole = F.col("id").isNotNull() & F.col("vector").isNotNull() & ~F.exists("vector", lambda x: x.isNull())
     rows = vectors.withColumn("asked", F.coalesce(is_query, F.lit(False))).where(whole)
     rows = rows.select(F.col("id").cast("long"), F.col("vector").cast("array<long>"), "asked")
-    n, n_queries = rows.agg(F.count(F.lit(1)), F.count_if("asked")).first()
-    shards, blocks = max(1, math.ceil(n / shard_rows)), max(1, math.ceil(n_queries / BLOCK_ROWS))
-    shard = F.pmod(F.xxhash64("id"), F.lit(shards)).cast("int")
-    asking = rows.where("asked").groupBy(F.col("id").alias("id")).agg(F.min("vector").alias("vector"))
-    rows = rows.select("id", "vector", shard.alias("shard"))
-    kind = "query_id long, vec_id long, score long"
-
-    def search(shard: pa.Table, queries: pa.Table) -> pa.Table:
-        return _search(shard, queries, k)
-
-    at_home = asking.withColumns({"shard": shard, "floor": F.lit(NO_FLOOR)})
-    home = rows.groupBy("shard").cogroup(at_home.groupBy("shard")).applyInArrow(search, kind)
-    floors = home.groupBy(F.col("query_id").alias("id")).agg(F.count(F.lit(1)).alias("n"), F.min("score").alias("least"))
-    floors = floors.where(F.col("n") >= k).select("id", F.col("least").alias("floor"))
-    queries = asking.join(floors, "id", "left")
-    queries = queries.select(
-        F.col("id").alias("id"),
-        F.col("vector").alias("vector"),
-        F.coalesce("floor", F.lit(NO_FLOOR)).alias("floor"),
-        F.pmod(F.xxhash64("id", F.lit(1)), F.lit(blocks)).cast("int").alias("block"),
-        F.explode(F.sequence(F.lit(0), F.lit(shards - 1))).alias("shard"),
-    )
-    shelves = rows.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
-    found = shelves.groupBy("shard", "block").cogroup(queries.groupBy("shard", "block")).applyInArrow(search, kind)
+    largest = F.array_max(F.transform("vector", lambda x: F.abs(x.cast("double"))))
+    n, width, largest = rows.agg(F.count(F.lit(1)), F.max(F.size("vector")), F.max(largest)).first()
+    width = max(1, width or 0)
+    # Doubles are faster, and exact as long as every sum is a whole number below 2^53.
+    number = np.float64 if (largest or 0) ** 2 * width < 2**53 else np.int64
+
+    n_cells = min(MAX_CELLS, max(1, math.ceil(n / shard_rows)))
+    chosen = rows.orderBy(F.xxhash64("id"), "vector").select("vector").limit(n_cells).toArrow()["vector"].combine_chunks()
+    centers = matrix(chosen, width).astype(np.float64) if len(chosen) else np.zeros((1, width))
+
+    def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            cell, apart = nearest_center(matrix(batch["vector"], width), centers)
+            yield batch.append_column("cell", pa.array(cell, pa.int32())).append_column("apart", pa.array(apart))
+
+    placed = rows.mapInArrow(gather, "id long, vector array<long>, asked boolean, cell int, apart double")
+    placed = placed.withColumn("row", F.monotonically_increasing_id()).checkpoint()
+    cells = Cells(centers, np.zeros(len(centers)), np.zeros(len(centers), np.int64))
+    for cell, held, radius in placed.groupBy("cell").agg(F.count(F.lit(1)), F.max("apart")).collect():
+        cells.radii[cell], cells.shards[cell] = radius, math.ceil(held / shard_rows)
+    numbers = list(zip(range(len(centers)), cells.first.tolist(), cells.shards.tolist(), strict=True))
+    numbers = F.broadcast(spark.createDataFrame(numbers, "cell int, first long, shards long"))
+    # Rows are dealt to a cell's shards in turn, so copies of one vector or id spread too.
+    shelved = placed.join(numbers, "cell").select("id", "vector", (F.col("first") + F.col("row") % F.col("shards")).alias("shard"))
+
+    def visit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ids, floors = np.asarray(batch["id"]), np.asarray(batch["floor"])
+            start, others = cells.visits(ids, matrix(batch["vector"], width), floors)
+            batch = batch.append_column("start", pa.array(start, pa.int64()))
+            yield batch.append_column("others", pa.array(others, pa.list_(pa.int64())))
+
+    visits = "id long, vector array<long>, floor long, start long, others array<long>"
+    asking = placed.where("asked").groupBy("id").agg(F.min("vector").alias("vector"))
+    starts = asking.withColumn("floor", F.lit(2**63 - 1)).mapInArrow(visit, visits)  # so high that no other shard is listed
+    starts = starts.select("id", "vector", F.lit(NO_FLOOR).alias("floor"), F.col("start").alias("shard"))
+    at_start = _search(shelved, starts, k, width, number).checkpoint()
+    floors = at_start.groupBy(F.col("query_id").alias("id")).agg(F.count(F.lit(1)).alias("n"), F.min("score").alias("least"))
+    floor = F.coalesce(F.when(F.col("n") >= k, F.col("least")), F.lit(NO_FLOOR)).alias("floor")
+    others = asking.join(floors, "id", "left").select("id", "vector", floor).mapInArrow(visit, visits)
+    others = others.select("id", "vector", "floor", F.explode("others").alias("shard"))
+    found = at_start.unionByName(_search(shelved, others, k, width, number))
     by_score = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     ranked = found.withColumn("rank", F.row_number().over(by_score)).where(F.col("rank") <= k)
     return ranked.select("query_id", "rank", "vec_id", "score")
@@ -165,7 +230,5 @@ def top_k(vectors: DataFrame, is_query: Column, k: int = 10, shard_rows: int = S
 def nearest_embeddings_job(spark: SparkSession, root: str) -> DataFrame:
     """The ten embeddings most similar to every hundredth one, on a scale of 1/1024."""
     rows = read_table(spark, root, "embeddings", ["vec_id", "embedding"])
-    finite = ~F.exists("embedding", lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == float("inf")))
-    whole = F.transform("embedding", lambda x: F.floor(x.cast("double") * 1024))
-    vectors = rows.where(finite).select(F.col("vec_id").alias("id"), whole.alias("vector"))
+    vectors = rows.where(is_finite("embedding")).select(F.col("vec_id").alias("id"), on_grid("embedding", 1024).alias("vector"))
     return top_k(vectors, F.col("id") % 100 == 0)

@@ -1,8 +1,9 @@
 import random
 
+import numpy as np
 from pyspark.sql import functions as F
 
-from podium.llm.vector_search import top_k
+from podium.llm.vector_search import Cells, nearest_center, top_k
 
 
 def every_pair(rows, k):
@@ -44,3 +45,34 @@ def test_repeated_queries_ask_once(spark):
     got = found(spark, repeated, shard_rows=5)
     assert got[10] == wanted[10]
     assert [score for _, score in got[0]] == [1] * 4
+
+
+def clusters(rng):
+    """Twenty groups of vectors, each around a far-off point of its own."""
+    middles = [[rng.randint(-900, 900) for _ in range(6)] for _ in range(20)]
+    return [(i, [x + rng.randint(-9, 9) for x in middles[i % 20]]) for i in range(2000)]
+
+
+def test_clustered_vectors_skip_shards():
+    rows = clusters(random.Random(3))
+    ids, points = np.array([i for i, _ in rows]), np.array([v for _, v in rows], float)
+    centers = points[:20]
+    cell, apart = nearest_center(points, centers)
+    cells = Cells(centers, np.array([apart[cell == c].max() for c in range(20)]), np.full(20, 3))
+    tenth_best = np.sort(points @ points.T, axis=1)[:, -11].astype(np.int64)
+    start, others = cells.visits(ids, points, tenth_best)
+    visited = [{own, *more} for own, more in zip(start, others)]
+    assert sum(map(len, visited)) < len(rows) * 60 / 5
+    for query, shards in enumerate(visited):  # no shard that holds one of the best is left out
+        best = np.flatnonzero(points @ points[query] >= tenth_best[query])
+        assert {shard for c in cell[best] for shard in range(3 * c, 3 * c + 3)} <= shards
+
+
+def test_clustered_vectors_same_as_comparing_every_pair(spark):
+    rows = clusters(random.Random(4))
+    assert found(spark, [(*row, "") for row in rows], shard_rows=90) == every_pair(rows, 4)
+
+
+def test_one_vector_that_fills_most_rows(spark):
+    rows = [(i, [3, 4]) for i in range(300)] + [(i, [i % 9, 1]) for i in range(300, 400)]
+    assert found(spark, [(*row, "") for row in rows], shard_rows=40) == every_pair(rows, 4)
