@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from podium.llm import language_model
-from podium.llm.language_model import score_texts
+from podium.llm.language_model import score_texts, training_statistics
 from podium.llm.quality_model import score_documents
 from podium.llm.texts import in_fold
 
@@ -31,15 +31,24 @@ def test_language_model(make_docs, monkeypatch, block_bytes):
     tokens = [((text or "").lower().split() + [None], held_out(i)) for i, text in rows]
     words = Counter(w for text, out in tokens if not out for w in text)
     pairs = Counter(p for text, out in tokens if not out for p in zip([None, *text], text))
-    n, v = sum(words.values()), len(words)
+    triples = Counter(t for text, out in tokens if not out for t in zip([None, *text], text, text[1:]))
+    learnt = training_statistics(docs.select("text", (~in_fold(F.col("doc_id"), 5, 1)).alias("learn")))
+    assert learnt[:2] == (n := sum(words.values()), v := len(words))
+
+    def mixed(law, context, together, shorter):
+        back = min(law.first * context**-law.decay, 0.99) if context else 1
+        return (1 - back) * together / max(context, 1) + back * shorter
 
     def expected(text):
         base = model = 0
-        for before, word in zip([None, *text], text):
-            alone, c = (words[word] + 0.5) / (n + 0.5 * (v + 1)), words[before]
-            back = 0.97 * c**-0.1 if c else 1
+        for i, (before, word) in enumerate(zip([None, *text], text)):
+            alone = (words[word] + 0.5) / (n + 0.5 * (v + 1))
+            likely = mixed(learnt.after_word, words[before], pairs[before, word], alone)
+            if i:
+                pair = ([None, *text][i - 1], before)
+                likely = mixed(learnt.after_pair, pairs[pair], triples[*pair, word], likely)
             base += math.log10(alone)
-            model += math.log10((1 - back) * pairs[before, word] / max(c, 1) + back * alone)
+            model += math.log10(likely)
         return len(text), sum(words[w] > 0 for w in text), n, pytest.approx(base), pytest.approx(model)
 
     assert len(found) == len(rows)
@@ -50,6 +59,25 @@ def test_language_model(make_docs, monkeypatch, block_bytes):
     assert sum(r["score"] for r in away) > 0.95 * sum(r["base_score"] for r in away)
 
 
+def test_backoff_is_learnt_from_new_successors(make_docs):
+    texts = [chain(i).lower() for i in range(100)]
+    docs = make_docs(list(enumerate(texts))).coalesce(1).withColumn("learn", F.lit(True))
+    split = [[None, *text.split(), None] for text in texts]
+    pairs = Counter(p for text in split for p in zip(text, text[1:]))
+    triples = Counter(t for text in split for t in zip(text, text[1:], text[2:]))
+    learnt = training_statistics(docs)
+    for grams, law in ((pairs, learnt.after_word), (triples, learnt.after_pair)):
+        seen, new, tokens = Counter(), Counter(), Counter()
+        for gram, n in grams.items():
+            seen[gram[:-1]] += n
+        for gram, n in grams.items():
+            if size := (seen[gram[:-1]] - 1).bit_length():
+                tokens[size - 1] += n
+                new[size - 1] += n == 1
+        assert law == pytest.approx(language_model.fit_backoff(new, tokens))
+        assert 0 < law.first and 0 <= law.decay < 1.5
+
+
 def test_language_model_without_training_texts(make_docs):
     row = score_texts(make_docs([(1, "a b")]), F.lit(False)).first()
     assert row["n_known"] == 0 and row["score"] == pytest.approx(0)
