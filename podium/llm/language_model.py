@@ -286,7 +286,7 @@ def score_texts(docs: DataFrame, learn: Column, key: str = "doc_id", text: str =
 
     rows = rows.repartition(tasks, "block")
     asked = rows.groupBy("block").applyInArrow(ask, "block long, range long, keys binary, counts binary")
-    answers = asked.groupBy("range").applyInArrow(_summed, "block long, range long, totals binary").repartition(tasks, "block")
+    answers = asked.repartition(tasks, "range").groupBy("range").applyInArrow(_summed, "block long, range long, totals binary").repartition(tasks, "block")
     kind = f"id {id_type}, n_tokens long, n_known long, train_tokens long, base_score double, score double"
     scored = rows.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(score, kind)
     return scored.withColumnRenamed("id", key)

@@ -124,9 +124,12 @@ def mix_documents(docs: DataFrame) -> DataFrame:
     """The mix itself: each document as many times as it is taken, with its columns as they were."""
     ensure_checkpoint_dir(docs.sparkSession)
     plan = sampling_plan(_small(docs)).select("_source", F.struct("epochs", "last", "first").alias("_plan"))
-    mixed = join_measured(_drawn(docs), plan, docs["source"].eqNullSafe(plan["_source"]))
+    # Columns of the input stay within ``page``, where their names can't clash.
+    page = F.struct(*[docs[name] for name in docs.columns]).alias("page")
+    drawn = _drawn(docs.select("doc_id", "source", "text", page)).select("source", "page", "_draw")
+    mixed = join_measured(drawn, plan, drawn["source"].eqNullSafe(plan["_source"]))
     times = _times(F.col("_draw.order"), "_plan.")
-    return mixed.withColumn("_copy", F.explode(F.array_repeat(F.lit(1), times))).select(*docs.columns)
+    return mixed.withColumn("_copy", F.explode(F.array_repeat(F.lit(1), times))).select("page.*")
 
 
 def document_mix_job(spark: SparkSession, root: str) -> DataFrame:

@@ -71,3 +71,14 @@ def test_marks_of_letters_are_no_signs(spark):
     texts = [("यह एक साफ हिन्दी वाक्य है",), ("นี่คือประโยคที่ดี",), ("a clean sentence",), ("#$ % & 12",)]
     found = [r[0] for r in spark.createDataFrame(texts, "t string").select(quality_weight(F.col("t"))).collect()]
     assert found == [1.0, 1.0, 1.0, 0.05]
+
+
+def test_columns_of_the_mix_stay_as_they_were(make_docs):
+    own = ["_draw", "_plan", "_copy", "_source", "page", "size"]
+    docs = make_docs([(i, "some words " * (i % 5), "en", "ab"[i % 2]) for i in range(40)])
+    docs = docs.withColumns({name: F.concat(F.lit(name), F.col("doc_id").cast("string")) for name in own})
+    mixed = mix_documents(docs)
+    assert mixed.columns == docs.columns
+    rows = {tuple(row) for row in docs.collect()}
+    found = [tuple(row) for row in mixed.collect()]
+    assert found and set(found) <= rows
