@@ -21,7 +21,7 @@ from xxhash import xxh64_digest
 
 from podium.llm.components import connected_components
 from podium.llm.texts import utf8
-from podium.operators.joins import join_measured
+from podium.operators.joins import join_measured, shuffled_join
 from podium.session import ensure_checkpoint_dir
 from podium.sources.tables import read_table
 
@@ -96,7 +96,7 @@ def near_pairs(prints: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
     apart = a.bitwiseXOR(b)
     # A pair near in both halves meets at two anchors; it counts in the upper half.
     once = (F.col("anchor") % 2 == 0) == (F.bit_count(F.shiftrightunsigned(apart, 32)) <= near)
-    pairs = homes.join(reached, "anchor").where((a < b) & (F.bit_count(apart) <= max_bits) & once)
+    pairs = shuffled_join(homes, reached, "anchor").where((a < b) & (F.bit_count(apart) <= max_bits) & once)
     return pairs.select(F.col("a.first_id").alias("a"), F.col("b.first_id").alias("b"))
 
 

@@ -62,3 +62,9 @@ def test_groups_of_documents(make_docs):
 def test_empty_table(make_docs):
     assert near_duplicate_groups(make_docs([])).count() == 0
     assert keep_first_of_groups(make_docs([])).count() == 0
+
+
+def test_fingerprints_at_their_anchors_are_not_broadcast(spark):
+    prints = spark.range(100).selectExpr("id AS fingerprint", "id AS first_id")
+    plan = near_pairs(prints)._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
