@@ -5,8 +5,10 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
+from podium.operators.joins import hot_key_splits
 from podium.plans import gold, lakehouse, quality, reports, silver
 from podium.sources.tables import read_table
+from podium.sources.topics import read_topic_log
 from podium.streaming import leaderboards, medal_stats, messages, profiles
 
 
@@ -75,3 +77,11 @@ def test_daily_refresh_twice_gives_the_same_tables(spark, sf001):
     assert first == second and len(first) == 10
     for n in gold.MARTS:
         assert sorted(spark.read.parquet(f"{lake}/gold/{n}").collect(), key=repr) == marts[n]
+
+
+@pytest.mark.parametrize("hot_rows", [1, 2_000_000])
+def test_messages_are_not_broadcast_to_a_large_athlete_table(spark, sf001, hot_rows):
+    rows = messages.medal_rows(messages.decode_medal_messages(read_topic_log(spark, sf001, "medal_messages")))
+    hot = hot_key_splits(rows, "athlete_id", hot_rows)
+    plan = _plan(medal_stats.enrich_with_athletes(rows, read_table(spark, sf001, "athlete_dim"), broadcast_max_bytes=0, hot=hot))
+    assert "SortMergeJoin [athlete_id" in plan and "BuildLeft" not in plan
