@@ -143,6 +143,13 @@ def test_sample_is_repeatable_and_drawn_from_qualifying_rows(spark, sf001):
     assert everything == raw.where(F.col("medal").isNotNull() & (F.col("medal") != "nan")).count()
 
 
+def test_fields_of_a_message_are_read_once(spark, sf001):
+    """Conditions on decoded fields use what was read, instead of reading the message again for each."""
+    rows = medal_stats.medal_rows(medal_stats.decode_medal_messages(read_topic_log(spark, sf001, "medal_messages")))
+    plan = rows.where("athlete_id IS NOT NULL AND event_time IS NOT NULL")._jdf.queryExecution().optimizedPlan().toString()
+    assert [plan.count(f"$.{name}, StringType") for name in ("sport", "medal", "timestamp")] == [1, 1, 1]
+
+
 def test_stream_of_topic_equals_batch_enrichment(spark, sf001):
     batch = medal_stats.medal_messages_enriched_job(spark, sf001)
     base = tempfile.mkdtemp(prefix="stream-enrich-")
